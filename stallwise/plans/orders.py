@@ -275,24 +275,27 @@ SELECT o.order_num, o.order_date, o.status, o.client_id, o.store_id, c.first_nam
 FROM shop_order o LEFT JOIN client c ON c.client_id = o.client_id LEFT JOIN store s ON s.store_id = o.store_id
 """
 
-_ITEMS_TEXT_SQL = f"""
-SELECT order_num, string_agg(CAST(item_id AS VARCHAR) || '|' || product_code || '|' || description || '|'
-       || CAST(quantity AS VARCHAR) || '|' || CAST(price AS VARCHAR), ';' ORDER BY item_id) AS items
+_ITEMS_SQL = f"""
+SELECT order_num, list({{'item_id': item_id, 'product_code': product_code, 'description': description,
+                         'quantity': quantity, 'price': price}} ORDER BY item_id) AS items
 FROM ({_LISTED_SQL}) x GROUP BY order_num
 """
 
+_NO_ITEMS = ("CAST([] AS STRUCT(item_id BIGINT, product_code VARCHAR, description VARCHAR, quantity INTEGER, "
+             "price DECIMAL(10,2))[])")
+
 CLIENT_ORDERS_SQL = f"""
 SELECT o.order_num, o.client_id, o.store_id, o.order_date, o.status, s.name AS store_name,
-       coalesce(i.items, '') AS items
-FROM shop_order o JOIN store s ON s.store_id = o.store_id LEFT JOIN ({_ITEMS_TEXT_SQL}) i ON i.order_num = o.order_num
+       coalesce(i.items, {_NO_ITEMS}) AS items
+FROM shop_order o JOIN store s ON s.store_id = o.store_id LEFT JOIN ({_ITEMS_SQL}) i ON i.order_num = o.order_num
 WHERE o.client_id IS NOT NULL
 """
 
 STORE_ORDERS_SQL = f"""
 SELECT o.order_num, o.store_id, o.client_id, o.order_date, o.status, c.first_name, c.last_name,
-       coalesce(i.items, '') AS items
+       coalesce(i.items, {_NO_ITEMS}) AS items
 FROM shop_order o JOIN client c ON c.client_id = o.client_id
-LEFT JOIN ({_ITEMS_TEXT_SQL}) i ON i.order_num = o.order_num
+LEFT JOIN ({_ITEMS_SQL}) i ON i.order_num = o.order_num
 WHERE o.store_id IS NOT NULL
 """
 

@@ -238,8 +238,8 @@ FROM permissions m LEFT JOIN personal p ON p.id = m.personal_id
 """
 
 STAFF_ROLES_SQL = """
-SELECT p.id, coalesce(array_to_string(t.types, ','), '') AS types, coalesce(list_contains(t.types, 'MANAGER'), false)
-  AS is_manager
+SELECT p.id, coalesce(t.types, CAST([] AS VARCHAR[])) AS types,
+       coalesce(list_contains(t.types, 'MANAGER'), false) AS is_manager
 FROM personal p LEFT JOIN (SELECT personal_id, list_sort(list(DISTINCT type)) AS types FROM permissions
                            WHERE type IS NOT NULL GROUP BY personal_id) t ON t.personal_id = p.id
 """
@@ -251,7 +251,7 @@ FROM personal p LEFT JOIN permissions m ON m.personal_id = p.id WHERE p.id <> '0
 """
 
 DUPLICATE_CLIENT_EMAILS_SQL = """
-SELECT email_norm, count(*) AS clients, array_to_string(list_sort(list(client_id)), ',') AS client_ids
+SELECT email_norm, count(*) AS clients, list_sort(list(client_id)) AS client_ids
 FROM (SELECT client_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_norm FROM client) c
 GROUP BY email_norm HAVING count(*) >= 2
 """

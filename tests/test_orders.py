@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from stallwise.plans import orders
 from tests.oracle import assert_same
@@ -28,20 +27,13 @@ def test_matches_sql(spark, sf001, odd, fn, sql):
         assert_same(fn(spark, folder), folder, sql)
 
 
-def _items_text(df):
-    text = F.array_join(F.transform("items", lambda x: F.concat_ws(
-        "|", x.item_id.cast("string"), x.product_code, x.description, x.quantity.cast("string"),
-        x.price.cast("string"))), ";")
-    return df.withColumn("items", text)
-
-
 @pytest.mark.parametrize("fn,sql", [(orders.client_orders, orders.CLIENT_ORDERS_SQL),
                                     (orders.store_orders, orders.STORE_ORDERS_SQL)])
 def test_nested_items(spark, sf001, odd, fn, sql):
     for folder in (sf001, odd):
         df = fn(spark, folder)
         assert df.schema["items"].dataType == orders.ITEM_TYPE
-        assert_same(_items_text(df), folder, sql)
+        assert_same(df, folder, sql)
 
 
 def test_owner_scope_non_owner_is_empty(spark, sf001):

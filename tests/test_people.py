@@ -24,15 +24,12 @@ def test_matches_sql(spark, sf001, odd, fn, sql):
 
 def test_staff_roles(spark, sf001, odd):
     for folder in (sf001, odd):
-        df = people.staff_roles(spark, folder).withColumn("types", F.array_join("types", ","))
-        assert_same(df, folder, people.STAFF_ROLES_SQL)
+        assert_same(people.staff_roles(spark, folder), folder, people.STAFF_ROLES_SQL)
 
 
 def test_duplicate_client_emails(spark, sf001, odd):
     for folder in (sf001, odd):
-        df = people.duplicate_client_emails(spark, folder).withColumn(
-            "client_ids", F.array_join(F.transform("client_ids", lambda x: x.cast("string")), ","))
-        assert_same(df, folder, people.DUPLICATE_CLIENT_EMAILS_SQL)
+        assert_same(people.duplicate_client_emails(spark, folder), folder, people.DUPLICATE_CLIENT_EMAILS_SQL)
 
 
 def test_attempt_email_shapes(spark):
