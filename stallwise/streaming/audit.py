@@ -30,7 +30,9 @@ def start_audit_stream(spark: SparkSession, source: str, out: str, checkpoint: s
                        available_now: bool = True) -> StreamingQuery:
     """Append audit rows to Parquet at ``out``, partitioned by day. The file
     sink and the checkpoint make the output exactly once across restarts."""
-    writer = (audit_rows(spark, source).writeStream.format("parquet").partitionBy("day")
+    # One writer per day within a micro-batch: rows are shuffled by day before
+    # the sink, so each batch adds one file per day instead of one per task and day.
+    writer = (audit_rows(spark, source).repartition("day").writeStream.format("parquet").partitionBy("day")
               .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -1,11 +1,11 @@
 """Registration attempts over the audit log as a stream.
 
 * ``registration_expiry``: every attempt is confirmed when a success for the
-  same e-mail comes within 30 s (inclusive), else it expires. A stateful
-  operator per e-mail keeps the pending attempts and the recent successes and
-  decides an attempt once the watermark has passed its deadline, so each
-  decision is emitted once and is final (late rows up to the watermark delay
-  still count).
+  same e-mail comes within 30 s (inclusive), else it expires. A stream-stream
+  left outer join on (e-mail, time bucket) with the 30 s range condition keeps
+  both sides as state until the watermark passes; an unmatched attempt is
+  emitted once, after its deadline (late rows up to the watermark delay still
+  count).
 * ``expiry_counts``: expired attempts per 10-second window of expiry time,
   chained on the decisions; each window is emitted once, when it is closed.
 * ``latest_registration_attempt``: per e-mail the newest attempt and the
@@ -14,14 +14,10 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stallwise.plans.analytics import CONFIRM_SECONDS, normalised
 from stallwise.plans.people import ATTEMPT_ACTIONS, attempt_email
@@ -49,7 +45,6 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("log_id", T.LongType()),
     T.StructField("attempt_at", T.TimestampType()), T.StructField("attempts", T.LongType())])
 
-_STATE_SCHEMA = "pending string, successes string"
 
 
 def _audit_events(spark: SparkSession, source: str, folder: str | None, late_limit: str) -> DataFrame:
@@ -63,85 +58,61 @@ def _audit_events(spark: SparkSession, source: str, folder: str | None, late_lim
             .filter(before_end("created_at")))
 
 
-def _micros(s: pd.Series) -> list[int]:
-    return [int(x) for x in pd.to_datetime(s, utc=True).dt.as_unit("us").astype("int64")]
-
-
-def _timestamps(us: list[int]) -> pd.Series:
-    return pd.to_datetime(pd.Series(us, dtype="int64"), unit="us", utc=True)
-
-
-def confirm_within(within_seconds: int):
-    """The per-e-mail state function: attempts wait until the watermark passes
-    attempt_at + limit, then take the earliest success in [attempt_at,
-    attempt_at + limit]. Successes are kept while a pending or future attempt
-    could still use them."""
-    within = within_seconds * 1_000_000
-
-    def decide(key, batches, state):
-        pending, successes = [], []
-        if state.exists:
-            p, s = state.get
-            pending, successes = json.loads(p), json.loads(s)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            is_attempt = pdf["kind"] == "a"
-            pending += [[int(i), t] for i, t in zip(pdf.loc[is_attempt, "log_id"],
-                                                    _micros(pdf.loc[is_attempt, "ts"]))]
-            successes += _micros(pdf.loc[~is_attempt, "ts"])
-        watermark = max(state.getCurrentWatermarkMs(), 0) * 1000
-        successes.sort()
-        done, waiting = [], []
-        for log_id, at in pending:
-            if watermark > at + within:
-                hit = next((s for s in successes if at <= s <= at + within), None)
-                done.append((log_id, at, hit))
-            else:
-                waiting.append([log_id, at])
-        floor = min([watermark] + [at for _, at in waiting])
-        successes = [s for s in successes if s >= floor]
-        if waiting or successes:
-            state.update((json.dumps(waiting), json.dumps(successes)))
-            due = min([at + within for _, at in waiting] + [s + 1 for s in successes])
-            state.setTimeoutTimestamp(max(due // 1000, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        if done:
-            yield pd.DataFrame({
-                "log_id": pd.Series([d[0] for d in done], dtype="int64"),
-                "email": [key[0]] * len(done),
-                "attempt_at": _timestamps([d[1] for d in done]),
-                "confirmed": [d[2] is not None for d in done],
-                "confirmed_at": pd.to_datetime(pd.Series([d[2] for d in done], dtype="Int64"), unit="us", utc=True),
-            })
-
-    return decide
-
-
-def registration_decisions(spark: SparkSession, source: str, folder: str | None = None,
-                           within_seconds: int = CONFIRM_SECONDS, late_limit: str = LATE_LIMIT) -> DataFrame:
-    """Streaming DataFrame of final decisions, one row per attempt."""
+MATCH_SCHEMA = T.StructType([
+    T.StructField("log_id", T.LongType()), T.StructField("email", T.StringType()),
+    T.StructField("attempt_at", T.TimestampType()), T.StructField("success_at", T.TimestampType())])
+
+
+def _bucket(ts: str, width_us: int):
+    return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("bigint")
+
+
+def registration_matches(spark: SparkSession, source: str, folder: str | None = None,
+                         within_seconds: int = CONFIRM_SECONDS, late_limit: str = LATE_LIMIT) -> DataFrame:
+    """Streaming left outer join of registration attempts with client
+    registration successes of the same (trimmed, lower-cased) e-mail at most
+    ``within_seconds`` later: (log_id, email, attempt_at, success_at).
+
+    An attempt meets a success only when both fall in the same time bucket as
+    wide as the limit (each success is offered to its own bucket and the one
+    before), so join state is compared per (e-mail, bucket), never across all
+    of a busy e-mail's rows. An attempt without a success is emitted once,
+    with a null success_at, when the watermark has passed its deadline; an
+    attempt with several successes yields one row per success."""
+    width = within_seconds * 1_000_000
     events = _audit_events(spark, source, folder, late_limit)
     attempts = (events.filter(F.col("action").isin(*ATTEMPT_ACTIONS))
-                .select(F.lit("a").alias("kind"), normalised(attempt_email(F.col("action"), F.col("details")))
-                        .alias("email"), "log_id", F.col("created_at").alias("ts")))
+                .select("log_id", normalised(attempt_email(F.col("action"), F.col("details"))).alias("email"),
+                        F.col("created_at").alias("attempt_at"))
+                .withColumn("bucket", _bucket("attempt_at", width)))
     clients = shop_tables(spark, source).client.select(F.col("client_id").cast("string").alias("resource_id"),
-                                                       normalised(F.col("email")).alias("email"))
+                                                       normalised(F.col("email")).alias("s_email"))
     successes = (events.filter((F.col("action") == "REGISTER_SUCCESS") & (F.col("resource_type") == "client"))
-                 .join(clients, "resource_id").filter(F.col("email").isNotNull())
-                 .select(F.lit("s").alias("kind"), "email", "log_id", F.col("created_at").alias("ts")))
-    return (attempts.unionByName(successes)
-            .groupBy("email")
-            .applyInPandasWithState(confirm_within(within_seconds), OUTCOME_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+                 .join(clients, "resource_id").filter(F.col("s_email").isNotNull())
+                 .select("s_email", F.col("created_at").alias("success_at"))
+                 .withColumn("s_bucket", F.explode(F.array(_bucket("success_at", width),
+                                                           _bucket("success_at", width) - 1))))
+    limit = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")  # a literal, so the join sees a time bound
+    on = ((F.col("email") == F.col("s_email")) & (F.col("bucket") == F.col("s_bucket"))
+          & (F.col("success_at") >= F.col("attempt_at")) & (F.col("success_at") <= F.col("attempt_at") + limit))
+    return attempts.join(successes, on, "leftOuter").select("log_id", "email", "attempt_at", "success_at")
+
+
+def read_decisions(spark: SparkSession, matches: str) -> DataFrame:
+    """One row per attempt from the exactly-once matches table: the earliest
+    success is its confirmation."""
+    return (spark.read.schema(MATCH_SCHEMA).parquet(matches)
+            .groupBy("log_id", "email", "attempt_at").agg(F.min("success_at").alias("confirmed_at"))
+            .select("log_id", "email", "attempt_at", F.col("confirmed_at").isNotNull().alias("confirmed"),
+                    "confirmed_at"))
 
 
 def start_registration_expiry(spark: SparkSession, source: str, out: str, checkpoint: str,
                               finite_input_folder: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Write the decisions to a Parquet table at ``out`` (exactly once, via the
-    checkpoint)."""
-    writer = (registration_decisions(spark, source, finite_input_folder).writeStream.format("parquet")
+    """Write the attempt/success matches to a Parquet table at ``out``
+    (exactly once, via the checkpoint); ``read_decisions`` gives one row per
+    attempt."""
+    writer = (registration_matches(spark, source, finite_input_folder).writeStream.format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -152,17 +123,18 @@ def registration_expiry(spark: SparkSession, source: str) -> DataFrame:
     confirmed (with the success time) or expired."""
     run = run_folder(spark, "registration_expiry")
     start_registration_expiry(spark, source, f"{run}/out", f"{run}/checkpoint", run).awaitTermination()
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(f"{run}/out")
+    return read_decisions(spark, f"{run}/out")
 
 
 def expiry_windows(spark: SparkSession, outcomes: str, folder: str | None = None,
                    within_seconds: int = CONFIRM_SECONDS, window: str = "10 seconds",
                    late_limit: str = LATE_LIMIT) -> DataFrame:
     """Streaming count of expired attempts per epoch-aligned window of expiry
-    time (attempt + limit), read from the decisions table."""
+    time (attempt + limit), read from the matches table, where an expired
+    attempt is the one row with no success."""
     expiry = F.col("attempt_at") + F.make_dt_interval(secs=F.lit(within_seconds))
-    stream = (spark.readStream.schema(OUTCOME_SCHEMA).parquet(outcomes)
-              .filter(~F.col("confirmed")).select(expiry.alias("expiry_at")))
+    stream = (spark.readStream.schema(MATCH_SCHEMA).parquet(outcomes)
+              .filter(F.col("success_at").isNull()).select(expiry.alias("expiry_at")))
     if folder is not None:
         stream = with_end_of_input(stream, "expiry_at", folder)
     expired = stream.withWatermark("expiry_at", late_limit).filter(before_end("expiry_at"))
