@@ -9,7 +9,7 @@ aggregate, and new rows add their rank inside the scope. Ranks come from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallwise.functions.columns import code_number, last_digits, rows, zero_pad
@@ -134,7 +134,8 @@ def assign_employee_ids(personal: DataFrame, registrations: DataFrame) -> DataFr
             .join(stores, "store_id", "left_semi").filter(F.col("number").isNotNull()).distinct())
     free = (stores.select("store_id", F.explode(F.sequence(F.lit(1), F.lit(MAX_STAFF_NUMBER))).alias("number"))
             .join(used, ["store_id", "number"], "left_anti"))
-    free_ranked = rank_within(free, ["store_id"], [F.col("number").asc()], "registration")
+    # At most 999 free numbers per store: a plain window per store is bounded.
+    free_ranked = free.withColumn("registration", F.row_number().over(Window.partitionBy("store_id").orderBy("number")))
     return (registrations.select("store_id", F.col("registration").cast("int").alias("registration"))
             .join(free_ranked, ["store_id", "registration"], "left")
             .select("store_id", "registration",

@@ -13,7 +13,7 @@ changed tables as complete new versions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,8 +76,11 @@ def _taken_emails(t: ShopTables) -> DataFrame:
 
 
 def _first_in_batch(df: DataFrame, key: Column, order: list[Column], flag: str) -> DataFrame:
-    """Flag rows whose ``key`` already came earlier in the same batch."""
-    return (rank_within(df.withColumn("_dupkey", key), ["_dupkey"], order, "_k")
+    """Flag rows whose ``key`` already came earlier in the same batch. The
+    group is one key's submissions (a repeated e-mail), so a window per key
+    stays small."""
+    w = Window.partitionBy("_dupkey").orderBy(*order)
+    return (df.withColumn("_dupkey", key).withColumn("_k", F.row_number().over(w))
             .withColumn(flag, F.col("_k") > 1).drop("_k", "_dupkey"))
 
 

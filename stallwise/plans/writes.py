@@ -37,10 +37,11 @@ def ensure_general_category(spark: SparkSession, source: str | ShopTables, out:
     cat = t.category
     renamed = cat.withColumn("name", F.when(F.col("category_id") == GENERAL_CATEGORY_ID, F.lit("General"))
                              .otherwise(F.col("name")))
+    present = cat.filter(F.col("category_id") == GENERAL_CATEGORY_ID).agg(F.count(F.lit(1))).scalar()
     missing = (spark.range(1).select(F.lit(GENERAL_CATEGORY_ID).cast("bigint").alias("category_id"),
                                      F.lit("General").alias("name"), F.lit("Default category").alias("description"),
                                      F.lit(None).cast("bigint").alias("parent_category_id"))
-               .join(cat.select("category_id"), "category_id", "left_anti"))
+               .filter(present == 0))
     result = _conform(renamed.unionByName(missing), "category")
     if out:
         store = TableStore(spark, out)

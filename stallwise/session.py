@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins from runtime sizes (a side
@@ -49,21 +47,19 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables, registered
+    as the context's checkpoint folder.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    ``fallback`` is used only when the setting is unset (tests), and is then
-    recorded on the session so later jobs agree.
+    When it is unset the streaming checkpoint root is used, else a folder in
+    the warehouse (shared storage on a cluster, a local folder in local mode).
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if not fallback:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    if "://" not in fallback:
-        os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    folder = None
+    for key in ("spark.checkpoint.dir", "spark.sql.streaming.checkpointLocation"):
+        folder = folder or spark.conf.get(key, None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stallwise"
+    folder = folder.rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{folder}/rdd")
+    return folder

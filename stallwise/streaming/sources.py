@@ -20,19 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stallwise.session import checkpoint_dir
 from stallwise.sources.schemas import SCHEMAS
 
 END_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints: ``spark.checkpoint.dir``,
-    else the streaming checkpoint root, else a folder inside the warehouse."""
-    for key in ("spark.checkpoint.dir", "spark.sql.streaming.checkpointLocation"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stallwise"
+    """The cluster's shared folder for checkpoints (see ``checkpoint_dir``)."""
+    return checkpoint_dir(spark)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
