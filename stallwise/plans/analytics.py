@@ -364,7 +364,7 @@ def change_log(spark: SparkSession, source: str | ShopTables) -> DataFrame:
                     "action", F.col("user_id").alias("changed_by"), F.col("created_at").alias("changed_at")))
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
+# SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.
 
 ADMIN_TOTALS_SQL = """
 SELECT (SELECT count(*) FROM client) + (SELECT count(*) FROM personal) AS users,

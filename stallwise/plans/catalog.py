@@ -214,7 +214,7 @@ def category_tree_paths(spark: SparkSession, source: str | ShopTables) -> DataFr
     return spark.sql(CATEGORY_WALK_SQL, category=category)
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
+# SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.
 
 CATALOG_SQL = """
 SELECT p.code, p.description, p.price, p.availability, p.category_id, p.store_id,

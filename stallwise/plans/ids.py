@@ -165,7 +165,7 @@ def max_codes(spark: SparkSession, source: str | ShopTables) -> DataFrame:
     return store_max_numbers(shop_tables(spark, source).product)
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
+# SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.
 
 SEQUENCE_COUNTS_SQL = """
 SELECT 'order' AS kind, store_id, CAST(year(order_date) AS INT) AS year, CAST(NULL AS INT) AS month, count(*) AS n

@@ -252,7 +252,7 @@ def owner_scope(spark: SparkSession, source: str | ShopTables, person_id: str =
     return scope_to_owner(t.shop_order.select("order_num", "store_id"), t, person_id)
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
+# SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.
 
 _LISTED_SQL = """
 SELECT i.item_id, i.order_num, i.product_code, i.quantity, i.price, p.description

@@ -174,7 +174,7 @@ def employee_activity(spark: SparkSession, source: str | ShopTables) -> DataFram
             .groupBy("user_id", "action").agg(rows().alias("n"), F.max("created_at").alias("last_at")))
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
+# SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.
 
 _BOSS_SQL = "SELECT DISTINCT personal_id FROM permissions WHERE type = 'BOSS'"
 

@@ -169,7 +169,7 @@ def status_values_check(spark: SparkSession, source: str | ShopTables) -> DataFr
 def password_policy_check(submissions: DataFrame, key: str = "submission_id") -> DataFrame:
     """Check submitted passwords against the policy (8+ characters with lower,
     upper, digit and one of @$!%*?&, nothing else) and the confirmation.
-    Input columns: ``key``, password, confirm_password. Only the verdict is
+    Input columns: ``key``, password, confirm_password. Only the outcome is
     returned; the password never leaves this function."""
     pw, confirm = F.col("password"), F.col("confirm_password")
     reason = (F.when(blank(pw), "missing")
@@ -178,7 +178,7 @@ def password_policy_check(submissions: DataFrame, key: str = "submission_id") ->
     return submissions.select(key, reason.alias("reason")).withColumn("ok", F.col("reason").isNull())
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
+# SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.
 
 REQUIRED_FIELDS_CHECK_SQL = """
 SELECT * FROM (

@@ -269,7 +269,7 @@ def register_clients(t: ShopTables, regs: DataFrame, now: str) -> dict[str, Data
             "client": client, "delivery_address": address, "users": users}
 
 
-def _staff_checks() -> list[tuple[str, Column]]:
+def _staff_rules() -> list[tuple[str, Column]]:
     return [("missing", blank("first_name") | blank("last_name") | blank("ssn") | blank("email")),
             ("email format", ~F.col("email").rlike(EMAIL_PATTERN)),
             ("ssn format", ~F.col("ssn").rlike(SSN_PATTERN)),
@@ -299,7 +299,7 @@ def register_stores(t: ShopTables, regs: DataFrame, now: str) -> dict[str, DataF
     checked = cand.withColumn("reason", first_failure(
         [("missing", blank("store_name") | blank("store_address") | blank("store_email") | F.col("founding_date").isNull()
           | blank("signature"))]
-        + _staff_checks()
+        + _staff_rules()
         + [("store email", ~F.col("store_email").rlike(EMAIL_PATTERN) | F.col("_store_taken").isNotNull()),
            ("founding date", F.col("founding_date") > today)]))
     accepted, rejected = _split(checked)
@@ -337,7 +337,7 @@ def register_employees(t: ShopTables, regs: DataFrame, now: str) -> dict[str, Da
     stores = t.store.select("store_id", F.lit(True).alias("_store"))
     cand = _staff_candidates(t, regs).join(stores, "store_id", "left")
     checked = cand.withColumn("reason", first_failure(
-        [("store", F.col("_store").isNull())] + _staff_checks() + [("missing", F.col("date_of_hire").isNull())]))
+        [("store", F.col("_store").isNull())] + _staff_rules() + [("missing", F.col("date_of_hire").isNull())]))
     accepted, rejected = _split(checked)
     ranked = rank_within(accepted, ["store_id"], [F.col("submitted_at"), F.col("submission_id")], "registration")
     ids = assign_employee_ids(t.personal.select("id"), ranked.select("store_id", "registration"))

@@ -225,7 +225,7 @@ def store_rating_refresh(spark: SparkSession, source: str | ShopTables, out: str
     return result
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
+# SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.
 
 ENSURE_GENERAL_CATEGORY_SQL = """
 SELECT category_id, CASE WHEN category_id = 1 THEN 'General' ELSE name END AS name, description, parent_category_id
