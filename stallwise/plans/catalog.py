@@ -190,6 +190,14 @@ def stores_by_name(spark: SparkSession, source: str | ShopTables) -> DataFrame:
         .select("position", "store_id", "name")
 
 
+def categories_by_name(spark: SparkSession, source: str | ShopTables) -> DataFrame:
+    """All categories in name order (binary, as stored), ties by id, as the
+    category picker lists them."""
+    cat = shop_tables(spark, source).category.select("category_id", "name", "parent_category_id")
+    return global_rank(cat, [F.col("name").asc(), F.col("category_id").asc()], "position") \
+        .select("position", "category_id", "name", "parent_category_id")
+
+
 CATEGORY_WALK_SQL = """
 WITH RECURSIVE walk(category_id, head, next_id, depth, visited, names) AS (
   SELECT category_id, category_id, parent_category_id, 0, array(category_id), array(name) FROM {category}
@@ -292,6 +300,11 @@ FROM (SELECT c.code, h.related_code FROM c, head h WHERE h.related_code <> c.cod
       QUALIFY row_number() OVER (PARTITION BY c.code ORDER BY h.related_code) <= 4) x
 """
 
+CATEGORIES_BY_NAME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY name, category_id) AS INT) AS position, category_id, name, parent_category_id
+FROM category
+"""
+
 STORES_BY_NAME_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY name, store_id) AS INT) AS position, store_id, name FROM store
 """

@@ -131,6 +131,27 @@ def _pending_tasks(t: ShopTables) -> DataFrame:
     return kind_order.unionByName(kind_request).unionByName(kind_refund)
 
 
+def pending_only(spark: SparkSession, source: str | ShopTables) -> DataFrame:
+    """Every order, request and refund whose status is exactly 'pending',
+    whatever its client or store: (kind, id, at)."""
+    t = shop_tables(spark, source)
+    pending = F.col("status") == "pending"
+    return (t.shop_order.filter(pending).select(F.lit("order").alias("kind"), F.col("order_num").alias("id"),
+                                                F.col("order_date").alias("at"))
+            .unionByName(t.request.filter(pending).select(F.lit("request").alias("kind"),
+                                                          F.col("request_num").alias("id"),
+                                                          F.col("date_and_time").alias("at")))
+            .unionByName(t.refund.filter(pending).select(F.lit("refund").alias("kind"), F.col("refund_id").alias("id"),
+                                                         F.col("request_date").alias("at"))))
+
+
+def lookup(t: ShopTables, table: str, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``column`` equals one of the wanted keys (a
+    one-column DataFrame): many point lookups as one semi join."""
+    wanted = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
+    return t[table].join(wanted, F.col(column) == F.col("_key"), "left_semi")
+
+
 def employee_tasks(spark: SparkSession, source: str | ShopTables) -> DataFrame:
     """Work waiting for store staff: pending orders, requests and refunds
     (status exactly 'pending') of known clients, for all stores."""
@@ -317,6 +338,12 @@ SELECT o.store_id, 'refund', r.refund_id, o.client_id, r.request_date FROM refun
 JOIN shop_order o ON o.order_num = r.order_num WHERE r.status = 'pending' AND o.store_id IS NOT NULL
 """
 
+PENDING_ONLY_SQL = """
+SELECT 'order' AS kind, order_num AS id, order_date AS at FROM shop_order WHERE status = 'pending'
+UNION ALL SELECT 'request', request_num, date_and_time FROM request WHERE status = 'pending'
+UNION ALL SELECT 'refund', refund_id, request_date FROM refund WHERE status = 'pending'
+"""
+
 EMPLOYEE_TASKS_SQL = f"""
 SELECT t.store_id, t.kind, t.id, t.client_id, c.first_name, c.last_name, t.at
 FROM ({_TASKS_SQL}) t JOIN client c ON c.client_id = t.client_id

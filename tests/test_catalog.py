@@ -17,6 +17,7 @@ CASES = [
     (catalog.front_categories, catalog.FRONT_CATEGORIES_SQL),
     (catalog.related_products, catalog.RELATED_PRODUCTS_SQL),
     (catalog.stores_by_name, catalog.STORES_BY_NAME_SQL),
+    (catalog.categories_by_name, catalog.CATEGORIES_BY_NAME_SQL),
     (catalog.category_tree_paths, catalog.CATEGORY_TREE_PATHS_SQL),
 ]
 

@@ -18,6 +18,7 @@ CASES = [
     (orders.cart_merge, orders.CART_MERGE_SQL),
     (orders.item_price_drift, orders.ITEM_PRICE_DRIFT_SQL),
     (orders.owner_scope, orders.OWNER_SCOPE_SQL),
+    (orders.pending_only, orders.PENDING_ONLY_SQL),
 ]
 
 
@@ -39,3 +40,13 @@ def test_nested_items(spark, sf001, odd, fn, sql):
 def test_owner_scope_non_owner_is_empty(spark, sf001):
     assert orders.owner_scope(spark, sf001, "001002").count() == 0
     assert orders.owner_scope(spark, sf001, "000000").count() == 0
+
+
+def test_lookup_many_keys_at_once(spark, sf001):
+    from stallwise.sources.tables import ShopTables
+    t = ShopTables(spark, sf001)
+    keys = spark.createDataFrame([("c1@example.com",), ("nobody@example.com",), (None,)], "email string")
+    emails = [r["email"] for r in t.client.select("email").limit(3).collect()]
+    keys = keys.unionByName(spark.createDataFrame([(e,) for e in emails], "email string"))
+    got = orders.lookup(t, "client", "email", keys)
+    assert sorted(r["email"] for r in got.collect()) == sorted(emails)
