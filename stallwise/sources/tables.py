@@ -39,6 +39,35 @@ def file_schema(spark: SparkSession, path: str) -> T.StructType | None:
         return None
 
 
+# Schema checks already made: (path, modification time, length) -> matches.
+# A replaced or rewritten file has another modification time and is checked again.
+_CHECKED: dict[tuple[str, int, int], bool] = {}
+
+
+def _file_identity(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    return path, int(status.getModificationTime()), int(status.getLen())
+
+
+def checked_schema(spark: SparkSession, path: str, declared: T.StructType) -> bool | None:
+    """Whether the table at ``path`` has the declared schema (None: missing).
+    The footer is read once per file version."""
+    identity = _file_identity(spark, path)
+    if identity is None:
+        return None
+    if identity not in _CHECKED:
+        found = file_schema(spark, path)
+        if found is None:
+            return None
+        _CHECKED[identity] = schema_matches(found, declared)
+    return _CHECKED[identity]
+
+
 def schema_matches(found: T.StructType, declared: T.StructType) -> bool:
     """Same column names and types, column order aside."""
     return _shape(found) == _shape(declared)
@@ -71,10 +100,11 @@ class ShopTables(Mapping):
         if declared is None:
             return self.spark.read.parquet(path)
         if self._check:
-            found = file_schema(self.spark, path)
-            if found is None:
+            ok = checked_schema(self.spark, path, declared)
+            if ok is None:
                 raise FileNotFoundError(path)
-            if not schema_matches(found, declared):
+            if not ok:
+                found = file_schema(self.spark, path)
                 raise SchemaMismatch(f"{path}: {found.simpleString()} differs from {declared.simpleString()}")
         return self.spark.read.schema(declared).parquet(path)
 
@@ -129,8 +159,7 @@ def load_shop_tables(spark: SparkSession, source: str) -> DataFrame:
     counts = []
     for name in REQUIRED_TABLES:
         path = table_path(source, name)
-        found = file_schema(spark, path)
-        ok = found is not None and schema_matches(found, SCHEMAS[name])
+        ok = bool(checked_schema(spark, path, SCHEMAS[name]))
         present[name] = ok
         if ok:
             counts.append(spark.read.schema(SCHEMAS[name]).parquet(path)
