@@ -21,10 +21,6 @@ from stallwise.sources.versions import TableStore
 
 GENERAL_CATEGORY_ID = 1
 
-# Change-log rows of product writes: when, which product, what changed.
-CHANGE_COLUMNS = ["date_and_time", "product_code", "changes"]
-
-
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Columns and types of the declared schema, in declared order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])

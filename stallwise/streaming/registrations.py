@@ -32,11 +32,6 @@ from stallwise.streaming.sources import (
 
 LATE_LIMIT = "7 hours"  # rows arrive up to 6 hours late; the watermark waits a little longer
 
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("log_id", T.LongType()), T.StructField("email", T.StringType()),
-    T.StructField("attempt_at", T.TimestampType()), T.StructField("confirmed", T.BooleanType()),
-    T.StructField("confirmed_at", T.TimestampType())])
-
 EXPIRY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("expired", T.LongType())])
