@@ -46,6 +46,19 @@ def ensure_general_category(spark: SparkSession, source: str | ShopTables, out:
     return result
 
 
+# The shop's five standard roles: (role_id, name).
+STANDARD_ROLES = [(1, "admin"), (2, "store_owner"), (3, "store_employee"), (4, "client"), (5, "guest")]
+
+
+def seed_roles(roles: DataFrame) -> DataFrame:
+    """The roles table with every standard role present: roles already there
+    (by name) are kept as they are, missing ones are added with their ids."""
+    spark = roles.sparkSession
+    standard = spark.createDataFrame(STANDARD_ROLES, "role_id int, name string")
+    missing = standard.join(roles.select("name"), "name", "left_anti")
+    return roles.select("role_id", "name").unionByName(missing.select("role_id", "name"))
+
+
 def deleted_product_codes(t: ShopTables) -> DataFrame:
     """Codes named by product-deletion log entries that match an existing product."""
     named = (t.audit_log.filter(F.col("action") == "PRODUCT_DELETED")

@@ -78,3 +78,9 @@ def test_set_employee_status_rewrites_permissions(spark, sf001, scratch):
     for p in perms:
         if p["personal_id"] in result:
             assert p["type"] == result[p["personal_id"]]
+
+
+def test_seed_roles_adds_only_missing(spark):
+    roles = spark.createDataFrame([(1, "admin"), (9, "guest")], "role_id int, name string")
+    got = sorted(tuple(r) for r in writes.seed_roles(roles).collect())
+    assert got == [(1, "admin"), (2, "store_owner"), (3, "store_employee"), (4, "client"), (9, "guest")]
