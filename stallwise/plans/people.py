@@ -149,6 +149,14 @@ def store_employees(spark: SparkSession, source: str | ShopTables) -> DataFrame:
                     "permission_id", "type", "authorisation"))
 
 
+def first_store_of_person(spark: SparkSession, source: str | ShopTables) -> DataFrame:
+    """The store every staff member works in (the first three characters of
+    the staff id), the store an owner's pages open with; the admin has none."""
+    t = shop_tables(spark, source)
+    return (t.personal.filter(F.col("id") != ADMIN_ID)
+            .select(F.col("id").alias("personal_id"), F.left("id", F.lit(3)).alias("store_id")))
+
+
 def normalised_email(c: Column) -> Column:
     """E-mail without surrounding white space, lower-cased."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
@@ -250,6 +258,10 @@ SELECT substr(p.id, 1, 3) AS store_id, p.id, p.first_name, p.last_name, p.email,
 FROM personal p LEFT JOIN permissions m ON m.personal_id = p.id WHERE p.id <> '000000'
 """
 
+FIRST_STORE_OF_PERSON_SQL = """
+SELECT id AS personal_id, substr(id, 1, 3) AS store_id FROM personal WHERE id <> '000000'
+"""
+
 DUPLICATE_CLIENT_EMAILS_SQL = """
 SELECT email_norm, count(*) AS clients, list_sort(list(client_id)) AS client_ids
 FROM (SELECT client_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_norm FROM client) c

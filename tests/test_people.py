@@ -13,6 +13,7 @@ CASES = [
     (people.permissions_named, people.PERMISSIONS_NAMED_SQL),
     (people.store_employees, people.STORE_EMPLOYEES_SQL),
     (people.employee_activity, people.EMPLOYEE_ACTIVITY_SQL),
+    (people.first_store_of_person, people.FIRST_STORE_OF_PERSON_SQL),
 ]
 
 
