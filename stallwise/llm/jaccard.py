@@ -11,12 +11,13 @@ The sketch is used at two widths:
   least one: the pigeonhole principle. Documents meet on those bits. All take
   them in one global order, frequent bits last, so passages that many documents
   quote do not bring them together.
-* Narrow (about one bit per shingle, dense). Its Hamming distance drops
+* Narrow (two to four bits per shingle, dense). Its Hamming distance drops
   candidates whose sets must differ by too much, before any text is read again.
 
-What is left is verified on the full shingle sets. Documents that share a bit
-are compared with one of them, then those that are not connected yet with
-another one; the few that are still apart after that are compared with each other. Equal sets count as one from the start.
+What is left is verified on the full shingle sets. Every set is first compared
+with the one it meets on most bits, then groups that meet with one pair
+of their sets, a few times. Sets that share a bit and are still not connected are compared with
+one of them, and those that are apart even after that with each other. Equal sets count as one from the start.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallwise.llm.components import connected_components
-from stallwise.llm.text import broadcast_if_small, map_texts, mix, shingles, stored, words
+from stallwise.llm.text import broadcast_if_small, map_texts, mix, shingles, short_batches, stored, words
 
-CENTRE_ROUNDS = 1  # further comparisons with one set per bit before the rest are compared with each other
+GROUP_TURNS = 3  # times that groups are compared by one pair before the rest is compared in full
+FREQUENT = 16  # sets that share a bit from which it counts as frequent
 FREQUENT_BITS = 1 << 20  # most entries in the broadcast list of frequent bits; any list gives the same links
 
 
@@ -49,8 +51,8 @@ def set_id(found: np.ndarray) -> int:
 
 
 def narrow_sketch(found: np.ndarray) -> bytes:
-    """Parity of the hashes per position; a power of two of at least one bit a hash."""
-    size = 1 << max(6, int(len(found) - 1).bit_length())
+    """Parity of the hashes per position; a power of two of at least two bits a hash."""
+    size = 1 << max(6, int(2 * len(found) - 1).bit_length())
     parity = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(parity.astype(np.uint8)).tobytes()
 
@@ -64,35 +66,32 @@ def sketch_distance(one: bytes, other: bytes) -> int:
 
 
 def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (null for an empty set), sketch, and on some
-    rows the shingles that several texts of one batch share, with their counts."""
-    shared = T.ArrayType(T.StructType([T.StructField("bit", T.LongType()), T.StructField("n", T.LongType())]))
+    """doc_id, n_shingles, set_id (null for an empty set), sketch."""
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
-              T.StructField("sketch", T.BinaryType()), T.StructField("shared", shared)]
+              T.StructField("sketch", T.BinaryType())]
 
     def work(texts: pa.Array) -> list:
         sets = _sets(texts, width)
-        bits, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-        often = np.flatnonzero(counts >= 3)
-        batch = [[{"bit": int(b), "n": int(n)} for b, n in zip(bits[often].view(np.int64), counts[often], strict=True)]]
         return [np.array([len(s) for s in sets], np.int64),
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([narrow_sketch(s) if len(s) else None for s in sets], pa.binary()),
-                pa.array(batch + [None] * (len(sets) - 1), pa.list_(pa.struct([("bit", pa.int64()), ("n", pa.int64())])))]
+                pa.array([narrow_sketch(s) if len(s) else None for s in sets], pa.binary())]
 
     return map_texts(documents, fields, work, keep=["doc_id"])
 
 
 def meeting_bits(documents: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(bit, set_id, n): from every set enough bits that similar sets share one.
+    """(bit, set_id, n, at): from every set enough bits that similar sets share one.
+    The bits in ``frequent`` (most frequent first) are taken last, the rarest of them before the others.
 
     With I >= percent * U / 100 and U at least the set's size n, at most
     n * (100 - percent) / 100 of its bits are missing from the other set."""
-    common = documents.sparkSession.sparkContext.broadcast(frequent)
-    schema = "bit long, set_id long, n int"
+    order = np.argsort(frequent)
+    common = documents.sparkSession.sparkContext.broadcast((frequent[order], order))
+    short_batches(documents.sparkSession)
+    schema = "bit long, set_id long, n int, at int"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = common.value
+        late, rank = common.value
         maybe = np.zeros(1 << 22, bool)
         maybe[late >> np.uint64(42)] = True
         for batch in batches:
@@ -102,7 +101,9 @@ def meeting_bits(documents: DataFrame, frequent: np.ndarray, width: int, percent
                 if not len(found):
                     continue
                 places = np.flatnonzero(maybe[found >> np.uint64(42)])
-                places = places[late[np.searchsorted(late, found[places]) % max(len(late), 1)] == found[places]]
+                at = np.searchsorted(late, found[places]) % max(len(late), 1)
+                known = late[at] == found[places]
+                places = places[known][np.argsort(-rank[at[known]])]
                 bits.append(np.concatenate([np.delete(found, places), found[places]])[:take])
                 ids.append(set_id(found))
                 sizes.append(len(found))
@@ -110,7 +111,9 @@ def meeting_bits(documents: DataFrame, frequent: np.ndarray, width: int, percent
                 taken = [len(b) for b in bits]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(bits).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), taken)),
-                     pa.array(np.repeat(np.array(sizes, np.int32), taken))], names=["bit", "set_id", "n"])
+                     pa.array(np.repeat(np.array(sizes, np.int32), taken)),
+                     pa.array(np.concatenate([np.arange(t, dtype=np.int32) for t in taken]))],
+                    names=["bit", "set_id", "n", "at"])
 
     return documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
@@ -125,51 +128,79 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int,
                     for n, m, x, y in zip(*columns, strict=True)]
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("bits_a"), batch.column("bits_b"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
-
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.toDF(*[name if c == "set_id" else f"{c}_{name}" for c in table.columns])
 
+    def hashes(texts: pa.Array) -> list:
+        found = _sets(texts, width)
+        at = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
+        flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
+        return [pa.array([set_id(s) if len(s) else None for s in found], pa.int64()), pa.ListArray.from_arrays(at, flat)]
+
+    def with_hashes(wanted: DataFrame, name: str) -> DataFrame:
+        """The shingle hashes of the sets in column ``name``, read from one text each."""
+        fields = [T.StructField("made", T.LongType()), T.StructField(f"hashes_{name}", T.ArrayType(T.LongType()))]
+        wanted = stored(wanted.join(side(sets.select("set_id", "doc_id"), name), name).withColumnRenamed(f"doc_id_{name}", "doc_id"))
+        texts = documents.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
+        made = map_texts(texts, fields, hashes, keep=[c for c in wanted.columns if c != "doc_id"])
+        return made.filter(F.col("made") == F.col(name)).drop("made")
+
     about = sets.select("set_id", "n", "sketch")
     near = stored(pairs.join(side(about, "a"), "a").join(side(about, "b"), "b")
                   .mapInArrow(close, "a long, b long"))
-    wanted = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct().join(sets, "set_id")
-    wanted = broadcast_if_small(stored(wanted.select("set_id", "doc_id")))
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-    bits = stored(map_texts(texts, [T.StructField("bits", T.BinaryType())], lambda batch: [
-        pa.array([s.tobytes() for s in _sets(batch, width)], pa.binary())], keep=["set_id"])
-        .dropDuplicates(["set_id"]))
-    return stored(near.join(side(bits, "a"), "a").join(side(bits, "b"), "b").mapInArrow(similar, "a long, b long"))
+    both = with_hashes(near, "b").join(with_hashes(near.select("a").distinct(), "a"), "a")
+    shared = both.select("a", "b", F.size("hashes_a").alias("n_a"), F.size("hashes_b").alias("n_b"),
+                         F.size(F.array_intersect("hashes_a", "hashes_b")).alias("n"))
+    return stored(shared.filter(f"100 * n >= {percent} * (n_a + n_b - n)").select("a", "b"))
 
 
 def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(bit, set_id, n, component) of the bits whose sets belong to several groups so far."""
+    """(bit, set_id, n, at, component, members of the component) of the bits whose sets belong to several groups so far."""
+    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
     placed = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "bit", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+        "bit", "set_id", "n", "at", F.coalesce("component", "set_id").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
     split = placed.groupBy("bit").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(split.filter("low < high").select("bit"), "bit")
 
 
-def _with_one_of_them(apart: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets (n elements, this bit at place ``at``) can be similar enough if this is the first bit they share:
+    all that they have in common lies from there on."""
+    n = [f"{side}n" for side in (a, b)]
+    rest = [f"({side}n - {side}at)" for side in (a, b)]
+    return F.expr(f"{100 + percent} * least({', '.join(rest)}) >= {percent} * ({' + '.join(n)})")
+
+
+def _centre(turn: int) -> Column:
+    """One of the sets that share a bit, from the largest group among them; another one every turn."""
+    first = F.struct(-F.col("size"), "component", F.xxhash64("set_id", F.lit(turn)))
+    return F.min_by(F.struct("component", "set_id", "n", "at"), first).alias("centre")
+
+
+def _groups_once(apart: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
+    """One pair of sets for every two groups that meet, the one with most bits in common; all is left."""
+    centres = apart.groupBy("bit").agg(_centre(turn))
+    met = (apart.join(centres, "bit").filter("component <> centre.component").filter(_may_link("", "centre.", percent))
+           .groupBy(F.col("centre.component").alias("other"), "component", F.col("centre.set_id").alias("a"),
+                    F.col("set_id").alias("b")).count())
+    best = met.groupBy("other", "component").agg(F.max(F.struct("count", "a", "b")).alias("best"))
+    return best.select("best.a", "best.b"), apart.select("bit", "set_id", "n", "at")
+
+
+def _with_one_of_them(apart: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
     """For every bit one set with all those of other groups; what is left without it."""
-    centres = apart.groupBy("bit").agg(F.min(F.struct("component", "set_id")).alias("centre"))
+    centres = apart.groupBy("bit").agg(_centre(turn))
     both = apart.join(centres, "bit")
-    pairs = both.filter("component <> centre.component").select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b"))
-    return pairs.distinct(), both.filter("set_id <> centre.set_id").select("bit", "set_id", "n")
+    pairs = (both.filter("component <> centre.component").filter(_may_link("", "centre.", percent))
+             .select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b")))
+    return pairs.distinct(), both.filter("set_id <> centre.set_id").select("bit", "set_id", "n", "at")
 
 
-def _with_each_other(apart: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _with_each_other(apart: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
     """All pairs of sets that share a bit, belong to different groups and have sizes that allow a link; nothing is left."""
-    other = apart.toDF("bit", "b", "m", "other")
+    other = apart.drop("size").toDF("bit", "b", "other_n", "other_at", "other")
     pairs = (apart.withColumnRenamed("set_id", "a").join(other, "bit")
-             .filter(f"component < other and 100 * n >= {percent} * m and 100 * m >= {percent} * n")
+             .filter("component < other").filter(_may_link("", "other_", percent))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     return pairs.distinct(), apart.limit(0)
 
@@ -187,23 +218,26 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, width: int =
     sets = stored(rows.filter("set_id is not null").groupBy("set_id")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
                   .filter("doc_id is not null"))
-    frequent = (rows.select(F.explode("shared").alias("s")).groupBy("s.bit").agg(F.sum("s.n").alias("n"))
-                .orderBy(F.desc("n"), "bit").limit(FREQUENT_BITS).select("bit").toPandas()["bit"])
-    frequent = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
-
-    meeting = meeting_bits(documents.filter("doc_id is not null"), frequent, width, percent)
-    by_bit = Window.partitionBy("bit").orderBy("set_id")
-    met = stored(meeting.withColumn("centre", F.first("set_id").over(by_bit))
-                 .withColumn("last", F.lag("set_id").over(by_bit))
-                 .filter("set_id <> centre and set_id <> last").select("bit", "centre", "set_id", "n"))
-    links = _links(met.select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct(),
-                   sets, documents, width, percent)
-    groups, members = connected_components(links), met.select("bit", "set_id", "n")
-    for comparison in (*[_with_one_of_them] * CENTRE_ROUNDS, _with_each_other):
+    named = documents.filter("doc_id is not null")
+    frequent = (meeting_bits(named, np.zeros(0, np.uint64), width, percent).groupBy("bit").count()
+                .filter(F.col("count") > FREQUENT).orderBy(F.desc("count"), "bit").limit(FREQUENT_BITS).toPandas()["bit"])
+    meeting = meeting_bits(named, frequent.to_numpy(np.int64).view(np.uint64), width, percent)
+    by_bit = Window.partitionBy("bit").orderBy("n", "set_id")
+    whole = by_bit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = stored(meeting.withColumn("centre", F.first(F.struct("set_id", "n", "at")).over(whole)).withColumn("end", F.last("set_id").over(whole))
+                 .withColumn("before", F.lag("set_id").over(by_bit))
+                 .filter("centre.set_id <> end and (before is null or set_id <> before)").select("bit", "centre", "set_id", "n", "at"))
+    # first every set with the one that it meets most often: most groups come together by this alone
+    often = (met.filter("set_id <> centre.set_id").filter(_may_link("", "centre.", percent))
+             .groupBy("set_id", F.col("centre.set_id").alias("centre")).count())
+    links = _links(often.groupBy("set_id").agg(F.max_by("centre", F.struct("count", "centre")).alias("a"))
+                   .select("a", F.col("set_id").alias("b")), sets, documents, width, percent)
+    groups, members = connected_components(links), met.select("bit", "set_id", "n", "at")
+    for turn, comparison in enumerate([*[_groups_once] * GROUP_TURNS, _with_one_of_them, _with_each_other]):
         apart = stored(_still_apart(members, groups))
         if apart.isEmpty():
             break
-        pairs, members = comparison(apart, percent)
+        pairs, members = comparison(apart, percent, turn)
         links = stored(links.union(_links(pairs, sets, documents, width, percent)))
         groups = connected_components(links)
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from stallwise.session import checkpoint_dir
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 2000
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -148,6 +149,8 @@ def map_texts(df: DataFrame, fields: list[T.StructField], work: Callable[[pa.Arr
     column = text if again else hidden
     schema = T.StructType([df.schema[c] for c in kept] + fields)
 
+    short_batches(df.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(column)
@@ -159,6 +162,12 @@ def map_texts(df: DataFrame, fields: list[T.StructField], work: Callable[[pa.Arr
     return source.mapInArrow(run, schema)
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Texts can be long: hand a bounded number of rows at once to Python workers, so a batch fits their memory."""
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) not in range(1, BATCH_ROWS + 1):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it
     back: later steps neither compute it again nor depend on the executors that
