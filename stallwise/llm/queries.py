@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm import jaccard, quality, toxicity
+from stallwise.llm import jaccard, mixing, quality, toxicity, urls
 from stallwise.llm.text import held_out
 
 LABEL_FOLDS, LABEL_FOLD = 4, 2
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +39,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, n_shingles, component_id: the group of near duplicates each document belongs to."""
     return jaccard.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """page_id, host, path, rule, verdict: whether to keep each page's URL."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in random order, repeated or left out so that large sources weigh less."""
+    return mixing.mix_sources(table(spark, folder, "documents"))
