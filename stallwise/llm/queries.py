@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm import jaccard, mixing, quality, toxicity, urls
+from stallwise.llm import decontamination, jaccard, mixing, quality, toxicity, urls
 from stallwise.llm.text import held_out
 
 LABEL_FOLDS, LABEL_FOLD = 4, 2
@@ -50,3 +50,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in random order, repeated or left out so that large sources weigh less."""
     return mixing.mix_sources(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, item_id, common: the documents that hold a benchmark item, word for word or reworded."""
+    return decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
