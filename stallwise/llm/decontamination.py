@@ -29,10 +29,13 @@ def _columns(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
-def _passage_sums(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Sums over consecutive runs of ``size`` words inside each text."""
-    starts = np.concatenate([np.arange(a, b, size) for a, b in zip(at[:-1], at[1:], strict=True)] + [np.zeros(0, np.int64)])
-    return np.add.reduceat(values, starts) if len(starts) else values[:0]
+def _passages(at: np.ndarray, columns: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(passage, column) of the distinct words in every run of ``length`` words of each text."""
+    text = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    runs = np.concatenate([[0], np.cumsum(-(-np.diff(at) // length))])
+    passage = runs[text] + (np.arange(len(columns)) - at[text]) // length
+    found = np.unique(passage * size + columns)
+    return found // size, found % size
 
 
 def _over_tasks(sample: DataFrame, work, shape: tuple[int, int]) -> np.ndarray:
@@ -75,14 +78,16 @@ class LatentSpace:
             """A'A times the basis, A being the passages by terms."""
             def part(at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
                 out = np.zeros(basis.shape, np.float32)
-                columns = _columns(hashes)
-                if len(columns):
-                    sums = _passage_sums((idf[:, None] * basis)[columns], at, SAMPLE_PASSAGE)
-                    passage = np.repeat(np.arange(len(sums)), np.diff(np.append(np.concatenate(
-                        [np.arange(a, b, SAMPLE_PASSAGE) for a, b in zip(at[:-1], at[1:], strict=True)]), len(columns)).astype(np.int64)))
-                    order = np.argsort(columns, kind="stable")
-                    starts = np.flatnonzero(np.diff(columns[order], prepend=-1))
-                    out[columns[order][starts]] = np.add.reduceat(sums[passage[order]], starts)
+                passage, column = _passages(at, _columns(hashes), SAMPLE_PASSAGE, size)
+                if len(column):
+                    starts = np.flatnonzero(np.diff(passage, prepend=-1))
+                    # passages have length 1: long or repetitive ones do not bend the space
+                    lengths = np.maximum(np.add.reduceat(idf[column] ** 2, starts), 1e-9)
+                    sums = np.add.reduceat((idf[:, None] * basis)[column], starts) / lengths[:, None]
+                    row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(column))))
+                    order = np.argsort(column, kind="stable")
+                    heads = np.flatnonzero(np.diff(column[order], prepend=-1))
+                    out[column[order][heads]] = np.add.reduceat(sums[row[order]], heads)
                 return out * idf[:, None]
             return _over_tasks(sample, part, basis.shape)
 
@@ -107,7 +112,7 @@ def common_words(one: list[int], other: list[int]) -> int:
     return len(one) - row.bit_count()
 
 
-def find_items(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.5, common: float = 0.7, answer_words: int = 5,
+def find_items(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.65, common: float = 0.7, answer_words: int = 5,
                answer_common: float = 0.6, block_items: int = 20_000) -> DataFrame:
     """(doc_id, item_id, common): documents that contain a benchmark item, and the
     largest share of the item's words found in order in one passage.
@@ -134,7 +139,7 @@ def _find_block(documents: DataFrame, items: DataFrame, space: LatentSpace, cosi
     spans: dict[int, list[int]] = {}
     for i, text in enumerate(texts):
         if len(text):
-            spans.setdefault(max(4, 1 << (len(text) - 1).bit_length()), []).append(i)
+            spans.setdefault(-(-len(text) // 8) * 8, []).append(i)  # runs about as long as the item
     directions = {}
     for size, own in spans.items():
         sums = np.array([space.vectors[_columns(texts[i])].sum(0) for i in own])
