@@ -129,8 +129,10 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.7, **fit) -> DataFrame:
-    """The documents whose quality score reaches ``threshold``, columns unchanged."""
+def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.7, examples: DataFrame | None = None,
+                   **fit) -> DataFrame:
+    """The documents whose quality score reaches ``threshold``, columns unchanged.
+    ``examples`` has the texts of the labelled documents (default: ``documents``)."""
     name = "_quality_score"
-    scored = QualityModel.fit(documents, labels, **fit).score(documents, name)
+    scored = QualityModel.fit(documents if examples is None else examples, labels, **fit).score(documents, name)
     return scored.filter(F.col(name) >= threshold).select(*documents.columns)

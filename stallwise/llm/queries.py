@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm import decontamination, jaccard, mixing, quality, toxicity, urls
+from stallwise.llm import decontamination, jaccard, mixing, pages, quality, toxicity, urls
 from stallwise.llm.text import held_out
 
 LABEL_FOLDS, LABEL_FOLD = 4, 2
@@ -43,8 +43,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """page_id, host, path, rule, verdict: whether to keep each page's URL."""
-    pages = table(spark, folder, "pages").select("page_id", "url")
-    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    addresses = table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge_urls(addresses, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +55,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, item_id, common: the documents that hold a benchmark item, word for word or reworded."""
     return decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """page_id, url, text, n_chars: the article of every page."""
+    return pages.extract_text(table(spark, folder, "pages"), keep=["page_id", "url"])

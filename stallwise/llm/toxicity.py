@@ -197,8 +197,10 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float =
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def civil_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3, **fit) -> DataFrame:
-    """The documents whose toxicity stays under ``threshold``, columns unchanged."""
+def civil_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3, examples: DataFrame | None = None,
+                    **fit) -> DataFrame:
+    """The documents whose toxicity stays under ``threshold``, columns unchanged.
+    ``examples`` has the texts of the labelled documents (default: ``documents``)."""
     name = "_toxicity_score"
-    scored = ToxicityModel.fit(documents, labels, **fit).score(documents, name, evidence=None)
+    scored = ToxicityModel.fit(documents if examples is None else examples, labels, **fit).score(documents, name, evidence=None)
     return scored.filter(F.col(name) < threshold).select(*documents.columns)
