@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallwise.session import materialised
+
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1..n inside every group of ``keys`` following ``order``
@@ -23,9 +25,10 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
     per group; the counts (one row per task and group present in it) give each
     task's starting offset inside the group."""
     part, idx = "_rank_part", "_rank_idx"
-    ordered = (df.orderBy(*[F.col(k).asc() for k in keys], *order)
-               .withColumn(part, F.spark_partition_id())
-               .withColumn(idx, F.monotonically_increasing_id()))
+    # sorting twice could cut the rows at other places: they are sorted and stored once, then counted and numbered from there
+    ordered = materialised(df.orderBy(*[F.col(k).asc() for k in keys], *order)
+                           .withColumn(part, F.spark_partition_id())
+                           .withColumn(idx, F.monotonically_increasing_id()))
     counts = ordered.groupBy(part, *keys).agg(F.count(F.lit(1)).alias("_n"), F.min(idx).alias("_first"))
     before = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     join_on = [part, *keys]

@@ -450,15 +450,19 @@ def delete_employees(t: ShopTables, deletes: DataFrame) -> dict[str, DataFrame]:
             "permissions": t.permissions.join(gone, "personal_id", "left_anti")}
 
 
-def publish(result: dict[str, DataFrame], out: str, spark) -> dict[str, str]:
-    """Write every table of a job result (not the accepted/rejected views)
-    under ``out`` as a new version; returns the paths."""
+def publish(result: dict[str, DataFrame], out: str, spark, job: str, replaced: tuple[str, ...] = ()) -> dict[str, str]:
+    """Write every table of a job result under ``out``; returns the paths.
+
+    Tables hold new rows, which are appended to the stored ones; those named in
+    ``replaced`` are complete and become a new version. Rejected submissions are
+    appended to the job's own ``<job>_quarantine``."""
     store = TableStore(spark, out)
     paths = {}
     for name, df in result.items():
-        if name in ("accepted",):
+        if name == "accepted":
             continue
-        paths[name] = store.publish("quarantine" if name == "rejected" else name, df)
+        name = f"{job}_quarantine" if name == "rejected" else name
+        paths[name] = store.publish(name, df) if name in replaced else store.append(name, df)
     return paths
 
 

@@ -1,9 +1,9 @@
 """Batch write jobs: table in, table out.
 
-Each job computes the new table versions and a summary from whole tables.
-When given an output root (``out``), it publishes the new versions there with
-``TableStore`` (old versions stay intact until the new ones are complete) and
-returns the summary; without ``out`` it only returns the summary, lazily.
+Each job computes the new table versions from whole tables, publishes them
+with ``TableStore`` (old versions stay intact until the new ones are complete)
+and returns a summary. They go to ``out``, or to a new folder of the run in the
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from stallwise.functions.columns import rows
 from stallwise.plans.people import distinct_log_rows
 from stallwise.sources.schemas import FOREIGN_KEYS, SCHEMAS
 from stallwise.sources.tables import ShopTables, shop_tables
+from stallwise.session import materialised, run_folder
 from stallwise.sources.versions import TableStore
 
 GENERAL_CATEGORY_ID = 1
@@ -39,11 +40,9 @@ def ensure_general_category(spark: SparkSession, source: str | ShopTables, out:
                                      F.lit(None).cast("bigint").alias("parent_category_id"))
                .filter(present == 0))
     result = _conform(renamed.unionByName(missing), "category")
-    if out:
-        store = TableStore(spark, out)
-        store.publish("category", result)
-        return store.read("category")
-    return result
+    store = TableStore(spark, out or run_folder(spark, "ensure_general_category"))
+    store.publish("category", result)
+    return store.read("category")
 
 
 # The shop's five standard roles: (role_id, name).
@@ -71,7 +70,7 @@ def delete_products(spark: SparkSession, source: str | ShopTables, out: str | No
     """Delete the products named by deletion log entries and apply the foreign
     keys: their reviews are removed (CASCADE), order lines keep their row but
     lose the product code (SET NULL). Returns per deleted code how many reviews
-    were removed and lines unlinked; with ``out`` also writes new product,
+    were removed and lines unlinked; also writes new product,
     review and order_items versions and one 'Product deleted' change row each."""
     t = shop_tables(spark, source)
     gone = deleted_product_codes(t)
@@ -82,17 +81,16 @@ def delete_products(spark: SparkSession, source: str | ShopTables, out: str | No
     summary = (gone.join(reviews, "code", "left").join(items, "code", "left")
                .select("code", F.coalesce("reviews_removed", F.lit(0)).cast("bigint").alias("reviews_removed"),
                        F.coalesce("items_unlinked", F.lit(0)).cast("bigint").alias("items_unlinked")))
-    if out:
-        store = TableStore(spark, out)
-        flagged = gone.select(F.col("code").alias("_gone"))
-        store.publish("product", t.product.join(gone, "code", "left_anti"))
-        store.publish("review", t.review.join(flagged, F.col("product_code") == F.col("_gone"), "left_anti"))
-        store.publish("order_items", _conform(
-            t.order_items.join(flagged, F.col("product_code") == F.col("_gone"), "left")
-            .withColumn("product_code", F.when(F.col("_gone").isNull(), F.col("product_code"))), "order_items"))
-        store.publish("change", gone.select(F.to_timestamp(F.lit(deleted_at)).alias("date_and_time"),
-                                            F.col("code").alias("product_code"),
-                                            F.lit("Product deleted").alias("changes")))
+    store = TableStore(spark, out or run_folder(spark, "delete_products"))
+    flagged = gone.select(F.col("code").alias("_gone"))
+    store.publish("product", t.product.join(gone, "code", "left_anti"))
+    store.publish("review", t.review.join(flagged, F.col("product_code") == F.col("_gone"), "left_anti"))
+    store.publish("order_items", _conform(
+        t.order_items.join(flagged, F.col("product_code") == F.col("_gone"), "left")
+        .withColumn("product_code", F.when(F.col("_gone").isNull(), F.col("product_code"))), "order_items"))
+    store.publish("change", gone.select(F.to_timestamp(F.lit(deleted_at)).alias("date_and_time"),
+                                        F.col("code").alias("product_code"),
+                                        F.lit("Product deleted").alias("changes")))
     return summary
 
 
@@ -117,29 +115,26 @@ def apply_foreign_keys(spark: SparkSession, source: str | ShopTables, out: str |
     """Repair every table against its foreign keys, rule by rule in dependency
     order, each rule seeing the parents as earlier rules left them: CASCADE
     deletes orphan rows, SET NULL blanks orphan keys. Returns one row per rule
-    with the number of rows deleted or blanked. With ``out`` every changed
-    table is published as a new version and read back, which also cuts the
-    lineage between rules."""
+    with the number of rows deleted or blanked. Every changed
+    table is published once, as a new version, when all rules have been applied."""
     t = shop_tables(spark, source)
     current = {name: t[name] for name in {fk[0] for fk in FOREIGN_KEYS} | {fk[2] for fk in FOREIGN_KEYS}}
-    store = TableStore(spark, out) if out else None
+    store = TableStore(spark, out or run_folder(spark, "apply_foreign_keys"))
     counts = []
     for child, column, parent, parent_column, action in FOREIGN_KEYS:
         repaired, changed = _fk_step(current[child], column, current[parent].select(parent_column), action)
         counts.append(changed.select(F.lit(f"{child}.{column}").alias("fk"), F.lit(action).alias("action"),
                                      F.col("rows").cast("bigint").alias("rows")))
-        repaired = _conform(repaired, child)
-        if store is not None:
-            counts[-1] = spark.createDataFrame(counts[-1].collect(), counts[-1].schema)
-            store.publish(child, repaired)
-            repaired = store.read(child)
-        current[child] = repaired
+        counts[-1] = spark.createDataFrame(counts[-1].collect(), counts[-1].schema)  # one row
+        current[child] = materialised(_conform(repaired, child))
+    for child in sorted({fk[0] for fk in FOREIGN_KEYS}):
+        store.publish(child, current[child])
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
 def review_intake(spark: SparkSession, source: str | ShopTables, out: str | None = None) -> DataFrame:
     """Validate reviews as submissions: rating 1..5 and a known product are
-    required; a missing comment becomes ''. With ``out`` accepted reviews are
+    required; a missing comment becomes ''. Accepted reviews are
     written to the review table and rejected ones, with their reason, to a
     quarantine table."""
     t = shop_tables(spark, source)
@@ -149,26 +144,24 @@ def review_intake(spark: SparkSession, source: str | ShopTables, out: str | None
                            .when(F.col("_known").isNull(), "product"))
                .withColumn("comment", F.coalesce("comment", F.lit("")))
                .drop("_code", "_known"))
-    if out:
-        store = TableStore(spark, out)
-        store.publish("review", _conform(checked.filter(F.col("reason").isNull()), "review"))
-        store.publish("review_quarantine", checked.filter(F.col("reason").isNotNull()))
+    store = TableStore(spark, out or run_folder(spark, "review_intake"))
+    store.publish("review", _conform(checked.filter(F.col("reason").isNull()), "review"))
+    store.publish("review_quarantine", checked.filter(F.col("reason").isNotNull()))
     return checked.select("review_id", F.col("reason").isNull().alias("accepted"), "reason", "comment")
 
 
 def refund_intake(spark: SparkSession, source: str | ShopTables, out: str | None = None) -> DataFrame:
     """Validate refunds as submissions: the order must exist, and the refund
-    takes its store from the order. With ``out`` rejected refunds go to a
+    takes its store from the order. Rejected refunds go to a
     quarantine table and accepted ones to the refund table."""
     t = shop_tables(spark, source)
     orders = t.shop_order.select(F.col("order_num").alias("_order"), "store_id", F.lit(True).alias("_found"))
     checked = (t.refund.join(orders, F.col("order_num") == F.col("_order"), "left")
                .withColumn("accepted", F.col("_found").isNotNull()).drop("_order", "_found"))
-    if out:
-        store = TableStore(spark, out)
-        store.publish("refund", _conform(checked.filter("accepted"), "refund"))
-        store.publish("refund_quarantine", checked.filter(~F.col("accepted")).drop("accepted")
-                      .withColumn("reason", F.lit("unknown order")))
+    store = TableStore(spark, out or run_folder(spark, "refund_intake"))
+    store.publish("refund", _conform(checked.filter("accepted"), "refund"))
+    store.publish("refund_quarantine", checked.filter(~F.col("accepted")).drop("accepted")
+                  .withColumn("reason", F.lit("unknown order")))
     return checked.select("refund_id", "accepted", "store_id")
 
 
@@ -200,24 +193,23 @@ def latest_employee_status(t: ShopTables) -> DataFrame:
 
 def set_employee_status(spark: SparkSession, source: str | ShopTables, out: str | None = None) -> DataFrame:
     """Apply each employee's latest status change from the audit log to their
-    permission type and authorisation. With ``out`` every permission row of
+    permission type and authorisation. Every permission row of
     those persons is rewritten in a new permissions version."""
     t = shop_tables(spark, source)
     result = latest_employee_status(t)
-    if out:
-        new = result.select("personal_id", F.col("type").alias("_type"), F.col("authorisation").alias("_auth"))
-        perms = (t.permissions.join(new, "personal_id", "left")
-                 .withColumn("type", F.coalesce("_type", "type"))
-                 .withColumn("authorisation", F.when(F.col("_type").isNotNull(), F.col("_auth"))
-                             .otherwise(F.col("authorisation"))))
-        TableStore(spark, out).publish("permissions", _conform(perms, "permissions"))
+    new = result.select("personal_id", F.col("type").alias("_type"), F.col("authorisation").alias("_auth"))
+    perms = (t.permissions.join(new, "personal_id", "left")
+             .withColumn("type", F.coalesce("_type", "type"))
+             .withColumn("authorisation", F.when(F.col("_type").isNotNull(), F.col("_auth"))
+                         .otherwise(F.col("authorisation"))))
+    TableStore(spark, out or run_folder(spark, "set_employee_status")).publish("permissions", _conform(perms, "permissions"))
     return result
 
 
 def store_rating_refresh(spark: SparkSession, source: str | ShopTables, out: str | None = None) -> DataFrame:
     """Every store's rating recomputed from the valid (1..5) ratings of its
     products' reviews, rounded half up to two decimals (exactly, in integer
-    arithmetic); 0.00 when none. With ``out`` a new store version carries it."""
+    arithmetic); 0.00 when none. A new store version carries it."""
     t = shop_tables(spark, source)
     per_product = (t.review.filter(F.col("rating").between(1, 5) & F.col("product_code").isNotNull())
                    .groupBy("product_code").agg(F.sum("rating").alias("s"), rows().alias("n")))
@@ -228,9 +220,8 @@ def store_rating_refresh(spark: SparkSession, source: str | ShopTables, out: str
     rating = F.coalesce((hundredths.cast("decimal(20,0)") / 100).cast("decimal(3,2)"), F.lit(0).cast("decimal(3,2)"))
     result = (t.store.select("store_id").join(per_store, "store_id", "left")
               .select("store_id", rating.alias("rating")))
-    if out:
-        stores = t.store.drop("rating").join(result, "store_id", "left")
-        TableStore(spark, out).publish("store", _conform(stores, "store"))
+    stores = t.store.drop("rating").join(result, "store_id", "left")
+    TableStore(spark, out or run_folder(spark, "store_rating_refresh")).publish("store", _conform(stores, "store"))
     return result
 
 

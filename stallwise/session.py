@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins from runtime sizes (a side
 # that turns out small is broadcast, a skewed partition is split), and business
@@ -63,3 +65,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = folder.rstrip("/")
     spark.sparkContext.setCheckpointDir(f"{folder}/rdd")
     return folder
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialised(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared checkpoint folder and read back, so
+    that every later use sees the same rows in the same tasks' order."""
+    path = run_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -72,3 +72,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+    def append(self, name: str, df: DataFrame) -> str:
+        """Add rows to the current version of ``name`` (its first version when there is none) and return its path.
+        Rows become visible together, when the write is committed."""
+        path = self.current_path(name)
+        if path is None:
+            return self.publish(name, df)
+        df.select(*self.spark.read.parquet(path).columns).write.mode("append").parquet(path)
+        return path
