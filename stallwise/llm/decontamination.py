@@ -159,9 +159,9 @@ def _find_block(documents: DataFrame, items: DataFrame, space: LatentSpace, cosi
             starts = np.minimum(np.concatenate([*starts, np.zeros(0, np.int64)]), at[1:][text])
             ends = np.minimum(starts + size, at[1:][text])
             places = sums[ends] - sums[starts]
-            places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
+            least = (cosine * np.sqrt(np.einsum("ij,ij->i", places, places)) + 1e-9)[:, None]
             for k in range(0, len(places), 4096):
-                for p, i in zip(*np.nonzero(places[k:k + 4096] @ directions[size].T >= cosine), strict=True):
+                for p, i in zip(*np.nonzero(places[k:k + 4096] @ directions[size].T >= least[k:k + 4096]), strict=True):
                     item, p = texts[own[i]], p + k
                     low, high = max(starts[p] - step, at[text[p]]), min(ends[p] + step, at[text[p] + 1])
                     passage = hashes[low:high].tolist()
