@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from stallwise.operators import ranking
 from stallwise.plans import analytics, catalog, orders, people, quality, stats, writes
 
 BATCH_QUERIES = [stats.store_stats, catalog.product_catalog, catalog.catalog_page, catalog.related_products,
@@ -37,9 +38,11 @@ def test_filters_reach_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(status,pending\)", plan), plan
 
 
-def test_ranking_moves_only_per_task_counts_to_one_partition(spark, sf001):
+def test_ranking_moves_only_per_task_counts_to_one_partition(spark, sf001, monkeypatch):
+    sorts, store = [], ranking.materialised
+    monkeypatch.setattr(ranking, "materialised", lambda df: sorts.append(_plan(df)) or store(df))
     lines = _plan(catalog.catalog_page(spark, sf001)).split("\n")
-    assert any("rangepartitioning" in line for line in lines)
+    assert sorts and all("rangepartitioning" in plan for plan in sorts)
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line and i > 0 and "Window [" in lines[i - 1]:
             assert "_rank_part" in lines[i - 1], lines[i - 1]
