@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm import decontamination, jaccard, mixing, pages, quality, toxicity, urls
+from stallwise.llm import decontamination, jaccard, language, mixing, pages, quality, toxicity, urls
 from stallwise.llm.text import held_out
 
 LABEL_FOLDS, LABEL_FOLD = 4, 2
@@ -60,3 +60,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """page_id, url, text, n_chars: the article of every page."""
     return pages.extract_text(table(spark, folder, "pages"), keep=["page_id", "url"])
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, n_words, score, perplexity: how usual each document's wording is among all others."""
+    return language.language_scores(table(spark, folder, "documents"))
