@@ -116,3 +116,14 @@ def test_page_text_without_page_parts(spark):
     found = {r.page_id: (r.text, r.n_chars) for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
     wanted = "Big & small Onetwo three four Five"
     assert found[1] == (wanted, len(wanted)) and found[2] == found[3] == ("", 0)
+
+
+@pytest.mark.parametrize("tag", ["svg", "math", "select", "object", "canvas", "noscript"])
+def test_page_text_goes_on_after_an_element_left_open(tag):
+    page = f"<body><article><p>One <{tag}>two</p><p>three</p></article><script>x = '<p>no'"
+    assert " ".join(text for _, text, _ in pages.blocks(page)) == "One two three"
+
+
+def test_page_text_keeps_formulas_in_their_sentence():
+    page = "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold<svg><path d='M0'/><g/></svg><p>Next"
+    assert [(text, marks) for marks, text, _ in pages.blocks(page)] == [("Let x=1 hold", ["article", "p"]), ("Next", ["article", "p"])]
