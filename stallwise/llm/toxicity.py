@@ -1,18 +1,16 @@
 """Toxicity by nearest labelled examples.
 
-A bounded sample of labelled documents is indexed over the terms that mark
-toxic text: whole words and word beginnings (which catch inflected forms).
-A document is compared with the examples by exact TF-IDF cosine over those
-terms. The inverted index keeps each term's largest weight per block of
-examples, so blocks that cannot hold one of the nearest are never opened.
-Each neighbour's label counts as much as its similarity, the rest of its vote
-goes to the share of toxic text among unmarked examples: few or distant
-neighbours leave a score low.
+A bounded sample of labelled documents is indexed over all its terms: whole
+words and word beginnings (which catch inflected forms). A document is compared
+with the examples by exact TF-IDF cosine over whole texts, in which terms that
+mark toxic text weigh more. The inverted index keeps each term's largest weight
+per block of examples, so blocks that cannot hold one of the nearest are never
+opened. A neighbour's label counts by a power of its similarity, next to the
+share of toxic text among all examples: few or distant neighbours leave a score low.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +23,8 @@ from stallwise.llm.text import NON_LETTERS, labelled_sample, map_texts, slice_wo
 
 PREFIXES = (4, 5, 6)
 BLOCK = 64
+CLOSENESS = 2  # power of the cosine by which a neighbour counts
+DOUBT = 0.1  # how much the share of toxic examples counts next to the neighbours
 
 
 def _term_counts(texts: pa.Array) -> list:
@@ -40,20 +40,29 @@ def _term_counts(texts: pa.Array) -> list:
     return [pa.array(terms, pa.binary()), pa.array(counts, pa.binary())]
 
 
+def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(span, place) of every place from each start to its end."""
+    sizes = ends - starts
+    span = np.repeat(np.arange(len(sizes)), sizes)
+    return span, np.arange(len(span)) + (starts - np.cumsum(sizes) + sizes)[span]
+
+
 @dataclass
 class BlockMaxIndex:
     """Examples' unit vectors by term, with the largest weight per term and block.
 
-    ``terms`` are sorted hashes with their ``idf``; the postings of term t are
-    ``examples[starts[t, 0]:starts[t, -1]]``, those in block b lie between
-    ``starts[t, b]`` and ``starts[t, b + 1]``."""
+    ``terms`` are sorted hashes with their ``idf``. Term t has the cells
+    ``cells[t]`` to ``cells[t + 1]``, one per block with the term; cell c has
+    the postings ``starts[c]`` to ``starts[c + 1]``."""
 
     terms: np.ndarray
     idf: np.ndarray
+    cells: np.ndarray
+    blocks: np.ndarray
+    most: np.ndarray
     starts: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
-    block_max: np.ndarray
 
     @classmethod
     def build(cls, terms: np.ndarray, idf: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]]) -> BlockMaxIndex:
@@ -63,12 +72,11 @@ class BlockMaxIndex:
         example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
         order = np.lexsort((example, term))
         term, example, weight = term[order], example[order], weight[order]
-        blocks = max(1, -(-len(vectors) // BLOCK))
-        cell = term * (blocks + 1) + example // BLOCK
-        starts = np.searchsorted(cell, np.arange(len(terms) * (blocks + 1))).reshape(len(terms), blocks + 1)
-        most = np.zeros((len(terms), blocks))
-        np.maximum.at(most, (term, example // BLOCK), weight)
-        return cls(terms, idf, starts, example, weight, most)
+        block = example // BLOCK
+        heads = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        most = np.maximum.reduceat(weight, heads) if len(heads) else weight
+        return cls(terms, idf, np.searchsorted(term[heads], np.arange(len(terms) + 1)), block[heads].astype(np.int32), most,
+                   np.append(heads, len(term)), example.astype(np.int32), weight)
 
     def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unit TF-IDF vector of (sorted distinct term hashes, counts): term positions and weights."""
@@ -76,43 +84,42 @@ class BlockMaxIndex:
             return np.zeros(0, np.int64), np.zeros(0)
         at = np.minimum(np.searchsorted(self.terms, found), len(self.terms) - 1)
         hit = self.terms[at] == found
+        # terms that no example has make a text longer all the same
+        unknown = (((1 + np.log(counts[~hit])) * self.idf.max()) ** 2).sum() if len(found) > hit.sum() else 0.0
         at, weight = at[hit], (1 + np.log(counts[hit])) * self.idf[at[hit]]
-        return at, weight / max(np.sqrt((weight ** 2).sum()), 1e-12)
+        return at, weight / max(np.sqrt((weight ** 2).sum() + unknown), 1e-12)
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of the largest cosine above 0 (ties: the earlier example), and the cosines."""
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        if not len(at):
+        span, cell = _spans(self.cells[at], self.cells[at + 1])
+        if not len(cell):
             return best, cosines
-        bounds = weight @ self.block_max[at]
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < cosines[-1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(at, weight, strict=True):
-                inside = slice(self.starts[t, b], self.starts[t, b + 1])
-                scores[self.examples[inside] - b * BLOCK] += w * self.weights[inside]
+        block, weight = self.blocks[cell], weight[span]
+        bounds = np.bincount(block, weight * self.most[cell])
+        opened = np.zeros(len(bounds), bool)
+        opened[np.argmax(bounds)] = True
+        left = ~opened
+        for _ in range(2):  # the most promising block, then all that can still hold one of the nearest
+            own = np.flatnonzero(opened[block])
+            span, place = _spans(self.starts[cell[own]], self.starts[cell[own] + 1])
+            scores = np.bincount(self.examples[place], weight[own][span] * self.weights[place])
             hit = np.flatnonzero(scores > 0)
-            best, cosines = np.concatenate([best, hit + b * BLOCK]), np.concatenate([cosines, scores[hit]])
+            best, cosines = np.concatenate([best, hit]), np.concatenate([cosines, scores[hit]])
             order = np.lexsort((best, -np.round(cosines, 9)))[:k]
             best, cosines = best[order], cosines[order]
+            opened = left & (bounds >= (cosines[-1] - 1e-9 if len(best) == k else 0))
         return best, cosines
 
 
-def _marking_terms(examples: list[tuple[np.ndarray, np.ndarray, int]], limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """(terms, their document counts): those in at least three toxic examples
-    and hardly any other, the ones in most toxic examples first."""
-    found = [np.concatenate([e[0] for e in examples if (e[2] > 0) == toxic] + [np.zeros(0, np.uint64)])
-             for toxic in (True, False)]
-    terms, n = np.unique(found[0], return_counts=True)
-    others, m = np.unique(found[1], return_counts=True)
-    clean = np.zeros(len(terms), np.int64)
-    if len(others):
-        at = np.minimum(np.searchsorted(others, terms), len(others) - 1)
-        clean = np.where(others[at] == terms, m[at], 0)
-    keep = np.flatnonzero((n >= 3) & (n >= 0.85 * (n + clean + 0.5)))
-    keep = np.sort(keep[np.lexsort((terms[keep], -n[keep]))[:limit]])
-    return terms[keep], (n + clean)[keep]
+def _weighted_terms(examples: list[tuple[np.ndarray, np.ndarray, int]], marking: float) -> tuple[np.ndarray, np.ndarray]:
+    """(all terms of the examples, their IDF). Terms in at least three toxic
+    examples and hardly any other weigh ``marking`` times as much."""
+    terms, df = np.unique(np.concatenate([e[0] for e in examples] + [np.zeros(0, np.uint64)]), return_counts=True)
+    found = np.concatenate([e[0] for e in examples if e[2]] + [np.zeros(0, np.uint64)])
+    toxic = np.bincount(np.searchsorted(terms, found), minlength=len(terms))
+    marks = (toxic >= 3) & (toxic >= 0.85 * (df + 0.5))
+    return terms, np.log((len(examples) + 1) / (df + 0.5)) * np.where(marks, marking, 1.0)
 
 
 @dataclass(frozen=True)
@@ -125,36 +132,36 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = 5000,
-            max_terms: int = 4096, neighbours: int = 15) -> ToxicityModel:
-        """Index at most ``sample_rows`` labelled documents over at most
-        ``max_terms`` terms. Without toxic examples every score is the prior."""
+            marking: float = 8.0, neighbours: int = 15) -> ToxicityModel:
+        """Index at most ``sample_rows`` labelled documents over all their terms;
+        those that mark toxic text weigh ``marking`` times as much. Without toxic examples every score is the prior."""
         fields = [T.StructField("terms", T.BinaryType()), T.StructField("counts", T.BinaryType())]
         rows = map_texts(labelled_sample(documents, labels, label, sample_rows), fields, _term_counts,
                          keep=["doc_id", "label"]).collect()
         rows.sort(key=lambda r: (r.doc_id, bytes(r.terms)))
         examples = [(np.frombuffer(r.terms, np.uint64), np.frombuffer(r.counts, np.float32), int(r.label > 0))
                     for r in rows]
-        terms, df = _marking_terms(examples, max_terms)
-        index = BlockMaxIndex.build(terms, np.log((len(examples) + 1) / (df + 0.5)), [])
-        vectors = [index.vector(e[0], e[1]) for e in examples]
+        return cls.of(examples, np.array([r.doc_id for r in rows], np.int64), marking, neighbours)
+
+    @classmethod
+    def of(cls, examples: list[tuple[np.ndarray, np.ndarray, int]], ids: np.ndarray, marking: float, neighbours: int) -> ToxicityModel:
+        """``examples`` are (sorted distinct terms, counts, 1 if toxic)."""
+        terms, idf = _weighted_terms(examples, marking)
+        index = BlockMaxIndex.build(terms, idf, [])
         toxic = np.array([e[2] for e in examples], float)
-        unmarked = np.array([len(v[0]) == 0 for v in vectors], bool)
-        prior = (toxic[unmarked].sum() + 0.5) / (unmarked.sum() + 10)
-        return cls(BlockMaxIndex.build(terms, index.idf, vectors), toxic, np.array([r.doc_id for r in rows], np.int64),
-                   float(prior), neighbours)
-
-    def judge(self, found: np.ndarray) -> tuple[float, list[int]]:
-        """(score, ids of the three nearest examples) for one text's marking terms, repeats kept."""
-        nearest, cosines = self.index.nearest(*self.index.vector(*np.unique(found, return_counts=True)), self.neighbours)
-        if not len(nearest):
-            return self.prior, []
-        votes = (cosines * self.toxic[nearest]).sum() + (self.neighbours - cosines.sum()) * self.prior
-        return min(votes / self.neighbours, 1.0), self.ids[nearest[:3]].tolist()
+        return cls(BlockMaxIndex.build(terms, idf, [index.vector(e[0], e[1]) for e in examples]), toxic, ids,
+                   float((toxic.sum() + 0.5) / (len(toxic) + 10)), neighbours)
+
+    def judge(self, found: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
+        """(score, ids of the three nearest examples) for one text's sorted distinct terms and their counts."""
+        nearest, cosines = self.index.nearest(*self.index.vector(found, counts), self.neighbours)
+        votes = cosines ** CLOSENESS
+        return float((votes @ self.toxic[nearest] + DOUBT * self.prior) / (votes.sum() + DOUBT)), self.ids[nearest[:3]].tolist()
 
     def score(self, documents: DataFrame, name: str = "score", evidence: str | None = "evidence",
               keep: list[str] | None = None) -> DataFrame:
         """Add the toxicity (0 to 1) of every whole text and the doc_ids of
-        its nearest labelled examples. A text without marking terms, also an
+        its nearest labelled examples. A text without terms of the examples, also an
         empty or null one, gets the prior and no examples."""
         model = documents.sparkSession.sparkContext.broadcast(self)
         fields = [T.StructField(name, T.DoubleType())]
@@ -163,33 +170,16 @@ class ToxicityModel:
 
         def work(texts: pa.Array) -> list:
             own = model.value
-            maybe = np.zeros(1 << 16, bool)
-            maybe[own.index.terms >> np.uint64(48)] = True
-            scores, examples = np.full(len(texts), own.prior), [[] for _ in range(len(texts))]
-            for first, text, found in _marked(texts, own.index.terms, maybe):
-                scores[first + text], examples[first + text] = own.judge(found)
-            return [scores, pa.array(examples, pa.list_(pa.int64()))][:len(fields)]
+            scores, examples = [], []
+            for terms, counts in zip(*_term_counts(texts), strict=True):
+                judged = own.judge(np.frombuffer(terms.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.float32))
+                scores.append(judged[0])
+                examples.append(judged[1])
+            return [pa.array(scores, pa.float64()), pa.array(examples, pa.list_(pa.int64()))][:len(fields)]
 
         return map_texts(documents, fields, work, keep=keep)
 
 
-def _marked(texts: pa.Array, terms: np.ndarray, maybe: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The texts that hold some of ``terms``: (start of the run, text in the run, its occurrences)."""
-    for first, _, data, offsets in slices(texts):
-        at, *kinds = slice_words(data, offsets, NON_LETTERS, prefixes=PREFIXES)
-        where, what = [], []
-        for hashes in kinds:
-            places = np.flatnonzero(maybe[hashes >> np.uint64(48)])
-            places = places[np.isin(hashes[places], terms)]
-            where.append(np.searchsorted(at, places, "right") - 1)
-            what.append(hashes[places])
-        where, what = np.concatenate(where), np.concatenate(what)
-        order = np.argsort(where, kind="stable")
-        where, what = where[order], what[order]
-        for i in np.unique(where):
-            yield first, int(i), what[np.searchsorted(where, i):np.searchsorted(where, i, "right")]
-
-
 def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3,
                     keep: list[str] | None = None, **fit) -> DataFrame:
     """Every document with ``score``, ``evidence`` and ``predicted`` (1: toxic, from ``threshold`` up)."""

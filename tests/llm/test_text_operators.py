@@ -127,3 +127,24 @@ def test_page_text_goes_on_after_an_element_left_open(tag):
 def test_page_text_keeps_formulas_in_their_sentence():
     page = "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold<svg><path d='M0'/><g/></svg><p>Next"
     assert [(text, marks) for marks, text, _ in pages.blocks(page)] == [("Let x=1 hold", ["article", "p"]), ("Next", ["article", "p"])]
+
+
+def test_toxicity_compares_whole_texts(spark):
+    # made-up texts; document 3 is toxic by words that no other toxic one has, and 500 repeats it
+    rows = [(i, text(i, 40) + (" vile vile scum" if i % 3 == 0 and i > 3 else "")) for i in range(90)]
+    rows += [(500, rows[3][1]), (501, text(501, 40))]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0 and i > 0)) for i in range(90)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert found[500].predicted == 1 and found[500].evidence[0] == 3 and len(found[501].evidence) == 3
+
+
+def test_nearest_examples_match_all_cosines():
+    rng = np.random.default_rng(4)
+    dense = rng.random((300, 50)) * (rng.random((300, 50)) < 0.2)
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    index = toxicity.BlockMaxIndex.build(np.arange(50, dtype=np.uint64), np.ones(50), vectors)
+    for at, weight in vectors[:40]:
+        cosines = dense[:, at] @ weight
+        best, found = index.nearest(at, weight, 7)
+        assert found == pytest.approx(np.sort(cosines)[::-1][:len(found)]) and cosines[best] == pytest.approx(found)
+        assert len(found) == min(7, (cosines > 0).sum())
