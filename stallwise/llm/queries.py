@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm import decontamination, jaccard, language, mixing, pages, quality, toxicity, urls
+from stallwise.llm import decontamination, jaccard, language, mixing, pages, phrases, quality, rules, toxicity, urls
 from stallwise.llm.text import held_out
 
 LABEL_FOLDS, LABEL_FOLD = 4, 2
@@ -65,3 +65,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, n_words, score, perplexity: how usual each document's wording is among all others."""
     return language.language_scores(table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, measures of the text, base_failed, kept: which documents pass the quality rules."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    measured = rules.judge_texts(documents).select(
+        "doc_id", rules.n_words(text).alias("n_words"), rules.word_chars(text).alias("word_chars"),
+        rules.n_symbols(text).alias("n_symbols"), rules.n_dup_lines(text).alias("n_dup_lines"),
+        rules.n_repeat_words(text).alias("n_repeat_words"), F.col("rejected_by").isNull().alias("passed"))
+    failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    return measured.withColumn("base_failed", failed).withColumn("kept", F.col("passed") & ~failed).drop("passed")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """lang, rank, phrase, a, l, r, n, score: the firmest phrases of every language."""
+    return phrases.collocations(table(spark, folder, "documents"))
