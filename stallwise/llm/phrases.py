@@ -2,13 +2,14 @@
 
 A phrase is a run of words without punctuation between them. Every run gets a
 fingerprint from prefix sums of a polynomial over its word hashes, so a run of
-any length costs two look-ups. Tasks count fingerprints, a shuffle adds the
-counts, and each fingerprint carries a pointer to one of its occurrences; only
-phrases that turn out frequent are read back from the texts.
-
-Longer runs are counted only where all their shorter runs are frequent. That is
-looked up in a bit table of bounded size; a full table lets more runs through
-and changes no result.
+any length costs two look-ups.
+
+First, tasks count fingerprints alone and a shuffle adds the counts; longer runs
+are counted only where their shorter runs are frequent. What may be frequent is
+marked in a bit table of bounded size. Then the marked runs are counted exactly,
+with a second fingerprint against collisions and a pointer to one occurrence, and
+only phrases that are frequent are read back from the texts. A full bit table
+lets more runs through and changes no result.
 """
 
 from __future__ import annotations
@@ -26,13 +27,17 @@ from stallwise.llm.text import byte_table, mix, short_batches, slices, stored
 from stallwise.operators.ranking import top_n_per_group
 
 MAX_WORDS = 4
-PENDING_ROWS = 1_500_000
 FILTER_BITS = 27
+#: Fingerprints are first counted by their upper 40 bits; bucket and count then fit one 64-bit number.
+COUNT_BITS = 24
+MAX_COUNT = (1 << COUNT_BITS) - 1
+#: A task hands on its counts when it holds so many, in batches of BATCH_ROWS.
+PENDING_ROWS = 4_000_000
+BATCH_ROWS = 50_000
 
 _PIECE_ENDS = byte_table(b".,;:!?\n\v\f\r")
 _BREAKS = _PIECE_ENDS | byte_table(b" \t")
-_COUNTS = ("fingerprint long, check long, lang string, words int, n long, "
-           "text_key long, text_bytes long, begin long, end long")
+_COUNTS = "fingerprint long, check long, lang string, n long, words long, text_key long, begin long, end long"
 
 
 class RunHashes:
@@ -104,93 +109,145 @@ def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     return [np.add.reduceat(columns[0][order], first), *[c[order[first]] for c in columns[1:]]]
 
 
-def _run_counts(documents: DataFrame, lengths: tuple[int, ...], known: np.ndarray | None = None) -> DataFrame:
-    """How often every run of the given lengths occurs, as fingerprints with a pointer to one occurrence.
-    ``known``: bit table of the frequent runs one word shorter than the shortest asked for; a run is
-    counted only where all of those inside it are in the table. Runs of length 0 count the words."""
-    spark = documents.sparkSession
-    table = spark.sparkContext.broadcast(known) if known is not None else None
-    shorter = min(lengths) - 1
+def _bucket_sums(packed: np.ndarray) -> np.ndarray:
+    """Bucket and count share a number (the count below); one number per bucket, counts added up to their largest value."""
+    packed = np.sort(packed)
+    buckets = packed >> np.uint64(COUNT_BITS)
+    first = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]])) if len(packed) else np.zeros(0, np.int64)
+    sums = np.add.reduceat(packed & np.uint64(MAX_COUNT), first) if len(packed) else packed
+    return buckets[first] << np.uint64(COUNT_BITS) | np.minimum(sums, np.uint64(MAX_COUNT))
+
+
+class Seeds:
+    """A random number per language, so that equal phrases of two languages differ."""
+
+    def __init__(self):
+        self.numbers: dict[str, int] = {}
+        self.values = np.zeros(0, np.uint64)
+
+    def codes(self, languages: list[str]) -> np.ndarray:
+        for lang in set(languages) - self.numbers.keys():
+            self.numbers[lang] = len(self.numbers)
+            seed = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
+            self.values = np.append(self.values, np.uint64(seed))
+        return np.array([self.numbers[lang] for lang in languages], np.int64)
+
+
+class BitTable:
+    """A bit per value of the fingerprints' first bits, set where a frequent run may lie; shared with all tasks."""
+
+    def __init__(self, buckets: DataFrame):
+        bits = min(max(math.ceil(math.log2(32 * max(buckets.count(), 1))), 12), FILTER_BITS)
+        cells = (buckets.select(F.shiftright("bucket", 64 - COUNT_BITS - bits).alias("slot"))
+                 .groupBy(F.shiftright("slot", 6).alias("cell"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas())
+        table = np.zeros(1 << (bits - 6), np.uint64)
+        table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
+        self.bits, self.table = bits, buckets.sparkSession.sparkContext.broadcast(table)
+
+    def __getstate__(self):
+        return {"bits": self.bits, "table": self.table}
+
+    def holds(self, prints: np.ndarray) -> np.ndarray:
+        slot = prints >> np.uint64(64 - self.bits)
+        return self.table.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+
+
+def _frequent_buckets(documents: DataFrame, min_count: int, lengths: tuple[int, ...], shorter: BitTable | None = None) -> DataFrame:
+    """Buckets of fingerprints in which runs of the given lengths may reach ``min_count``: their counts together do.
+    ``shorter`` holds the frequent runs one word shorter than the shortest asked for; runs with others inside are passed over."""
+    inner = min(lengths) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[str, int] = {}
-        seeds: list[int] = []
-        parts: list[list[np.ndarray]] = []
-        pending = 0
-
-        def rows(columns: list[np.ndarray]) -> pa.RecordBatch:
-            n, fingerprint, check, lang, words, *pointer = columns
-            spelled = pa.DictionaryArray.from_arrays(pa.array(lang.astype(np.int32)), pa.array(list(names))).cast(pa.string())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(fingerprint.view(np.int64)), pa.array(check.view(np.int64)), spelled,
-                 pa.array(words.astype(np.int32)), pa.array(n), *[pa.array(c) for c in pointer]],
-                names=[c.split()[0] for c in _COUNTS.split(", ")])
+        seeds, parts, pending = Seeds(), [], 0
+
+        def rows(packed: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(packed), BATCH_ROWS):
+                some = packed[at:at + BATCH_ROWS]
+                yield pa.RecordBatch.from_arrays([pa.array((some >> np.uint64(COUNT_BITS)).view(np.int64)),
+                                                  pa.array((some & np.uint64(MAX_COUNT)).astype(np.int64))], names=["bucket", "n"])
 
         for batch in batches:
-            texts, langs = batch.column("text"), batch.column("lang").to_pylist()
-            for lang in langs:
-                if lang not in names:
-                    names[lang] = len(names)
-                    seeds.append(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
-            code = np.array([names[lang] for lang in langs], np.int64)
-            keys, sizes = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("text_key", "text_bytes"))
-            for first, end, data, offsets in slices(texts):
-                found = Words(data, offsets, np.array(seeds, np.uint64)[code[first:end]])
-                if table is not None:
-                    at = found.runs(shorter)
-                    prints = found.prints(at, shorter)
-                    bits = int(math.log2(len(table.value) * 64))
-                    slot = prints >> np.uint64(64 - bits)
+            code = seeds.codes(batch.column("lang").to_pylist())
+            for first, end, data, offsets in slices(batch.column("text")):
+                found = Words(data, offsets, seeds.values[code[first:end]])
+                if shorter is not None:
+                    at = found.runs(inner)
                     frequent = np.zeros(len(found.begin), bool)
-                    frequent[at] = table.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+                    frequent[at] = shorter.holds(found.prints(at, inner))
                 for words in lengths:
-                    at = found.runs(max(words, 1))
-                    if table is not None:
-                        for step in range(words - shorter + 1):
-                            at = at[frequent[at + step]]
-                    if len(at) == 0:
-                        continue
-                    text = found.text[at] + first
-                    same = np.zeros(len(at), np.uint64)
-                    part = [np.ones(len(at), np.int64),
-                            found.prints(at, words) if words else found.seed[at], found.prints(at, words, 1) if words else same,
-                            code[text], np.full(len(at), words, np.int64), keys[text], sizes[text],
-                            found.begin[at] - offsets[text - first], found.end[at + max(words, 1) - 1] - offsets[text - first]]
-                    parts.append(_merged([part]))
-                    pending += len(parts[-1][0])
+                    at = found.runs(words)
+                    for step in range(words - inner + 1 if shorter is not None else 0):
+                        at = at[frequent[at + step]]
+                    prints = found.prints(at, words)
+                    parts.append(_bucket_sums(prints >> np.uint64(COUNT_BITS) << np.uint64(COUNT_BITS) | np.uint64(1)))
+                    pending += len(parts[-1])
                 if pending > PENDING_ROWS:
-                    parts = [_merged(parts)]
-                    pending = len(parts[0][0])
+                    parts = [_bucket_sums(np.concatenate(parts))]
+                    pending = len(parts[0])
                     if pending > PENDING_ROWS // 2:
-                        yield rows(parts[0])
+                        yield from rows(parts[0])
                         parts, pending = [], 0
         if parts:
-            yield rows(_merged(parts))
+            yield from rows(_bucket_sums(np.concatenate(parts)))
 
-    return (documents.mapInArrow(count, _COUNTS).groupBy("fingerprint", "check", "lang", "words")
-            .agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "text_bytes", "begin", "end")).alias("at")))
+    return stored(documents.select("text", "lang").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+                  .filter(F.col("n") >= min(min_count, MAX_COUNT)).select("bucket"))
+
+
+def _run_counts(documents: DataFrame, likely: BitTable) -> DataFrame:
+    """How often the runs of one to four words occur that ``likely`` holds, as fingerprints with a pointer to one
+    occurrence. Runs of length 0 count all words of a language."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds, parts, pending = Seeds(), [], 0
+
+        def rows(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(columns[0]), BATCH_ROWS):
+                n, fingerprint, check, lang, *others = (c[start:start + BATCH_ROWS] for c in columns)
+                spelled = pa.DictionaryArray.from_arrays(pa.array(lang.astype(np.int32)), pa.array(list(seeds.numbers))).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(fingerprint.view(np.int64)), pa.array(check.view(np.int64)), spelled, pa.array(n), *map(pa.array, others)],
+                    names=[c.split()[0] for c in _COUNTS.split(", ")])
 
+        for batch in batches:
+            code = seeds.codes(batch.column("lang").to_pylist())
+            keys = batch.column("text_key").to_numpy(zero_copy_only=False)
+            for first, end, data, offsets in slices(batch.column("text")):
+                found = Words(data, offsets, seeds.values[code[first:end]])
+                for words in range(MAX_WORDS + 1):
+                    at = found.runs(max(words, 1))
+                    prints = found.prints(at, words) if words else found.seed
+                    if words:
+                        at, prints = (x[likely.holds(prints)] for x in (at, prints))
+                    if len(at):
+                        text = found.text[at]
+                        checks = found.prints(at, words, 1) if words else np.zeros(len(at), np.uint64)
+                        parts.append(_merged([[np.ones(len(at), np.int64), prints, checks, code[text + first],
+                                               np.full(len(at), words, np.int64), keys[text + first], found.begin[at] - offsets[text],
+                                               found.end[at + max(words, 1) - 1] - offsets[text]]]))
+                        pending += len(parts[-1][0])
+                if pending > PENDING_ROWS // 4:
+                    parts = [_merged(parts)]
+                    pending = len(parts[0][0])
+                    if pending > PENDING_ROWS // 8:
+                        yield from rows(parts[0])
+                        parts, pending = [], 0
+        if parts:
+            yield from rows(_merged(parts))
 
-def _bit_table(counts: DataFrame) -> np.ndarray:
-    """A bit for every fingerprint, at the place that its first bits name; at most 2^27 bits (16 MB)."""
-    bits = min(max(math.ceil(math.log2(32 * max(counts.count(), 1))), 12), FILTER_BITS)
-    cells = (counts.select(F.shiftrightunsigned("fingerprint", 64 - bits).alias("slot"))
-             .groupBy(F.shiftright("slot", 6).alias("cell"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas())
-    table = np.zeros(1 << (bits - 6), np.uint64)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
-    return table
+    # the pointer's columns are those of one row: every "first" takes the same one
+    return (documents.mapInArrow(count, _COUNTS).groupBy("fingerprint", "check", "lang", "words")
+            .agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("text_key", "begin", "end")]))
 
 
 def _read_back(counts: DataFrame, documents: DataFrame) -> DataFrame:
     """(lang, phrase, words, n): the phrases that the pointers of ``counts`` show, words joined by one space."""
-    counts = counts.select("lang", "words", "n", "at.*")
-    wanted = counts.select("text_key", "text_bytes").distinct()
-    texts = (documents.join(wanted, ["text_key", "text_bytes"], "left_semi")
-             .groupBy("text_key", "text_bytes").agg(F.first("text").alias("text")))
+    wanted = counts.select("text_key").distinct()
+    texts = documents.join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
     letters = "abcdefghijklmnopqrstuvwxyz"
     raw = F.expr("cast(substring(cast(text as binary), cast(begin + 1 as int), cast(end - begin as int)) as string)")
-    return (counts.join(texts, ["text_key", "text_bytes"])
+    return (counts.join(texts, "text_key")
             .select("lang", F.translate(F.regexp_replace(raw, "[ \t]+", " "), letters.upper(), letters).alias("phrase"), "words", "n"))
 
 
@@ -201,13 +258,14 @@ def frequent_phrases(documents: DataFrame, min_count: int = 30, text: str = "tex
     short_batches(documents.sparkSession)
     whole = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     source = documents.select(whole.alias("text"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"),
-                              F.xxhash64(whole).alias("text_key"), F.octet_length(whole).cast("long").alias("text_bytes"))
-    frequent = F.col("n") >= min_count
-    words = stored(_run_counts(source, (0, 1)).filter(frequent | (F.col("words") == 0)))
-    pairs = stored(_run_counts(source, (2,), _bit_table(words.filter("words = 1"))).filter(frequent))
-    longer = stored(_run_counts(source, (3, 4), _bit_table(pairs)).filter(frequent))
-    totals = words.filter("words = 0").select("lang", F.lit("").alias("phrase"), "words", "n")
-    return _read_back(words.filter("words > 0").union(pairs).union(longer), source).union(totals)
+                              F.xxhash64(whole).alias("text_key"))
+    words = _frequent_buckets(source, min_count, (1,))
+    pairs = _frequent_buckets(source, min_count, (2,), BitTable(words))
+    longer = _frequent_buckets(source, min_count, (3, 4), BitTable(pairs))
+    likely = BitTable(words.union(pairs).union(longer))
+    counts = stored(_run_counts(source, likely).filter((F.col("n") >= min_count) | (F.col("words") == 0)))
+    totals = counts.filter("words = 0").select("lang", F.lit("").alias("phrase"), "words", "n")
+    return _read_back(counts.filter("words > 0"), source).union(totals)
 
 
 def collocations(documents: DataFrame, min_count: int = 30, top: int = 2000, covered: int = 80,

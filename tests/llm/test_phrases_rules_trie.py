@@ -56,7 +56,7 @@ def test_collocations_equal_plain_counting(spark):
 def test_full_bit_table_changes_no_result(spark, monkeypatch):
     df = spark.createDataFrame(made_up_texts(), "text string, lang string")
     monkeypatch.setattr(phrases, "FILTER_BITS", 12)
-    monkeypatch.setattr(phrases, "PENDING_ROWS", 50)
+    monkeypatch.setattr(phrases, "PENDING_ROWS", 80)
     got = sorted(tuple(r) for r in phrases.collocations(df, min_count=10).collect())
     assert got == plain_collocations(made_up_texts(), 10)
 
