@@ -134,23 +134,24 @@ class Seeds:
 
 
 class BitTable:
-    """A bit per value of the fingerprints' first bits, set where a frequent run may lie; shared with all tasks."""
+    """Marks of buckets in which a frequent run may lie, shared with all tasks: for each bucket two bits of a table,
+    at the places that its first and its last bits name."""
 
     def __init__(self, buckets: DataFrame):
-        bits = min(max(math.ceil(math.log2(32 * max(buckets.count(), 1))), 12), FILTER_BITS)
-        cells = (buckets.select(F.shiftright("bucket", 64 - COUNT_BITS - bits).alias("slot"))
-                 .groupBy(F.shiftright("slot", 6).alias("cell"))
-                 .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas())
-        table = np.zeros(1 << (bits - 6), np.uint64)
-        table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
-        self.bits, self.table = bits, buckets.sparkSession.sparkContext.broadcast(table)
-
-    def __getstate__(self):
-        return {"bits": self.bits, "table": self.table}
+        self.bits = min(max(math.ceil(math.log2(32 * max(buckets.count(), 1))), 12), FILTER_BITS)
+        places = F.explode(F.array(F.shiftright("bucket", 64 - COUNT_BITS - self.bits), F.col("bucket").bitwiseAND((1 << self.bits) - 1)))
+        cells = (buckets.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("cell"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("marks")).toPandas())
+        table = np.zeros(1 << (self.bits - 6), np.uint64)
+        table[cells["cell"].to_numpy(np.int64)] = cells["marks"].to_numpy(np.int64).view(np.uint64)
+        self.table = buckets.sparkSession.sparkContext.broadcast(table)
 
     def holds(self, prints: np.ndarray) -> np.ndarray:
-        slot = prints >> np.uint64(64 - self.bits)
-        return self.table.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+        table = self.table.value
+        first = prints >> np.uint64(64 - self.bits)
+        last = prints >> np.uint64(COUNT_BITS) & np.uint64((1 << self.bits) - 1)
+        return (table[first >> np.uint64(6)] >> (first & np.uint64(63)) & table[last >> np.uint64(6)] >> (last & np.uint64(63))
+                & np.uint64(1)) == 1
 
 
 def _frequent_buckets(documents: DataFrame, min_count: int, lengths: tuple[int, ...], shorter: BitTable | None = None) -> DataFrame:
