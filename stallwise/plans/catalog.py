@@ -126,6 +126,22 @@ def product_detail(spark: SparkSession, source: str | ShopTables) -> DataFrame:
                     stock_label("availability").alias("stock_label"), *_rating_columns()))
 
 
+def product_gallery(spark: SparkSession, source: str | ShopTables) -> DataFrame:
+    """Images and colors of every catalog product in the order they were added, as the product page shows them."""
+    t = shop_tables(spark, source)
+    shown = (t.product.join(t.category.select("category_id"), "category_id", "left_semi")
+             .join(t.store.select("store_id"), "store_id", "left_semi").select("id", "code"))
+
+    def listed(table: str, key: str, fields: list[str], name: str) -> DataFrame:
+        rows = F.sort_array(F.collect_list(F.struct(key, *fields)))
+        return (t[table].groupBy(F.col("product_code").alias("code"))
+                .agg(F.transform(rows, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(name)))
+
+    images, colors = listed("image", "image_id", ["image_url", "is_primary"], "images"), listed("color", "color_id", ["name", "hex_code"], "colors")
+    return (shown.join(images, "code", "left").join(colors, "code", "left")
+            .select("id", "code", *[F.coalesce(c, F.array().cast(df.schema[c].dataType)).alias(c) for df, c in ((images, "images"), (colors, "colors"))]))
+
+
 def product_ratings(spark: SparkSession, source: str | ShopTables) -> DataFrame:
     """Average rating, number of reviews and star string of every product,
     counting only ratings 1 to 5."""
@@ -322,3 +338,10 @@ SELECT category_id, arg_max(head, depth) AS root_id, CAST(max(depth) AS INT) AS
        array_to_string(list_reverse(arg_max(names, depth)), ' > ') AS path
 FROM walk GROUP BY category_id
 """
+
+PRODUCT_GALLERY_SQL = """
+SELECT p.id, p.code,
+  coalesce((SELECT list({'image_url': image_url, 'is_primary': is_primary} ORDER BY image_id) FROM image i WHERE i.product_code = p.code), []) AS images,
+  coalesce((SELECT list({'name': name, 'hex_code': hex_code} ORDER BY color_id) FROM color c WHERE c.product_code = p.code), []) AS colors
+FROM product p WHERE p.category_id IN (SELECT category_id FROM category) AND p.store_id IN (SELECT store_id FROM store)
+"""

@@ -46,6 +46,26 @@ def assign_order_numbers(existing: DataFrame, new: DataFrame) -> DataFrame:
                     F.concat("store_id", last_digits("year", 3), zero_pad("seq", 5)).alias("new_order_num")))
 
 
+def largest_order_numbers(order_num: DataFrame) -> DataFrame:
+    """(scope, largest): the largest running number among all stored order numbers with one beginning (store and year).
+    Orders count even when their store is gone, so a number is never given twice."""
+    return (order_num.groupBy(F.left("order_num", F.lit(6)).alias("scope")).agg(F.max(code_number("order_num", 7)).alias("largest")))
+
+
+def order_scope(store_id: str = "store_id", date: str = "order_date") -> F.Column:
+    """How the numbers of a store's orders of one year begin."""
+    return F.concat(F.col(store_id), last_digits(F.year(date), 3))
+
+
+def continue_order_numbers(largest: DataFrame, new: DataFrame) -> DataFrame:
+    """(submission_id, scope, seq, new_order_num) for new orders (submission_id, store_id, order_date), numbered by date
+    after the ``largest`` (scope, largest) of their store and year."""
+    ranked = rank_within(new.select("submission_id", "order_date", order_scope().alias("scope")), ["scope"],
+                         [F.asc("order_date"), F.asc("submission_id")], "_rank")
+    numbered = ranked.join(largest, "scope", "left").withColumn("seq", F.coalesce("largest", F.lit(0)) + F.col("_rank"))
+    return numbered.select("submission_id", "scope", "seq", F.concat("scope", zero_pad("seq", 5)).alias("new_order_num"))
+
+
 def assign_request_numbers(existing: DataFrame, new: DataFrame) -> DataFrame:
     """Request numbers: store + month (2) + last three digits of the year +
     client id + running number per store and month (2 digits at least).

@@ -273,6 +273,22 @@ def owner_scope(spark: SparkSession, source: str | ShopTables, person_id: str =
     return scope_to_owner(t.shop_order.select("order_num", "store_id"), t, person_id)
 
 
+OPEN_STATUSES = ["pending", "processing"]
+
+
+def production_backlog(spark: SparkSession, source: str | ShopTables) -> DataFrame:
+    """What stores must still make: products of which open orders want more units than are available."""
+    t = shop_tables(spark, source)
+    waiting = t.shop_order.filter(F.col("status").isin(OPEN_STATUSES)).select("order_num", "order_date")
+    # one row per order and product first, so a best seller's orders are counted without a distinct set of them
+    wanted = (t.order_items.filter("product_code is not null").groupBy("order_num", F.col("product_code").alias("code"))
+              .agg(F.sum("quantity").alias("units")).join(waiting, "order_num")
+              .groupBy("code").agg(F.sum("units").alias("ordered"), F.count("*").alias("orders"), F.min("order_date").alias("oldest_order")))
+    return (t.product.join(wanted, "code").filter("ordered > availability")
+            .select("id", "code", "store_id", "availability", "ordered", (F.col("ordered") - F.col("availability")).alias("to_make"),
+                    "orders", "oldest_order"))
+
+
 # SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.
 
 _LISTED_SQL = """
@@ -405,3 +421,10 @@ WHERE o.store_id = substr('001001', 1, 3) AND '001001' <> '000000'
   AND EXISTS (SELECT 1 FROM personal p WHERE p.id = '001001')
   AND EXISTS (SELECT 1 FROM permissions m WHERE m.personal_id = '001001' AND m.type = 'BOSS')
 """
+
+PRODUCTION_BACKLOG_SQL = """
+SELECT p.id, p.code, p.store_id, p.availability, sum(i.quantity) AS ordered, sum(i.quantity) - p.availability AS to_make,
+  count(DISTINCT o.order_num) AS orders, min(o.order_date) AS oldest_order
+FROM product p JOIN order_items i ON i.product_code = p.code JOIN shop_order o USING (order_num)
+WHERE o.status IN ('pending', 'processing') GROUP BY p.id, p.code, p.store_id, p.availability HAVING sum(i.quantity) > p.availability
+"""

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 
 from stallwise.functions.columns import EMAIL_PATTERN, SSN_PATTERN, blank, or_default
 from stallwise.operators.ranking import global_rank, rank_within
-from stallwise.plans.ids import assign_employee_ids, assign_order_numbers, assign_product_codes, assign_store_ids
+from stallwise.plans.ids import assign_employee_ids, assign_product_codes, assign_store_ids, continue_order_numbers, largest_order_numbers
 from stallwise.plans.orders import owned_stores
+from stallwise.session import materialised
 from stallwise.sources.schemas import ADMIN_ID, ORDER_STATUSES, REFUND_STATUSES, REQUEST_STATUSES
 from stallwise.sources.tables import ShopTables
 from stallwise.sources.versions import TableStore
@@ -84,49 +85,60 @@ def _first_in_batch(df: DataFrame, key: Column, order: list[Column], flag: str)
             .withColumn(flag, F.col("_k") > 1).drop("_k", "_dupkey"))
 
 
-def create_orders(t: ShopTables, bodies: DataFrame, now: str) -> dict[str, DataFrame]:
-    """Submitted order bodies (submission_id, submitted_at, body JSON) into
-    orders and order lines. An order is rejected as a whole when any line
-    fails. Accepted orders get numbers continuing their store and year,
-    quantity = sum of line quantities, defaults for empty payment method,
-    discount and address, status 'pending', and an ORDER_CREATED audit row."""
-    parsed = bodies.select("submission_id", "submitted_at", F.from_json("body", ORDER_BODY).alias("b")).select(
-        "submission_id", "submitted_at", "b.*")
-    lines = (parsed.select("submission_id", F.posexplode_outer("items").alias("line", "item"))
-             .select("submission_id", "line", "item.product_code", "item.quantity", "item.price"))
-    known = t.product.select(F.col("code").alias("product_code"), F.lit(True).alias("_known"))
-    bad_lines = (lines.join(known, "product_code", "left")
-                 .groupBy("submission_id")
-                 .agg(F.max((F.col("_known").isNull() | (F.coalesce("quantity", F.lit(0)) < 1)
-                             | F.col("price").isNull()).cast("int")).alias("_bad")))
+def audit_entries(t: ShopTables, rows: DataFrame, user: Column, action: str, resource: str, key: str, details: str,
+                  created: Column) -> DataFrame:
+    """One audit row per row of ``rows``, all columns filled, numbered after the stored ones in ``key`` order."""
+    numbered = _next_ids(rows, _max_of(t.audit_log, "log_id"), [F.col(key)], "log_id")
+    return numbered.select("log_id", user.cast("string").alias("user_id"), F.lit(action).alias("action"), F.lit(resource).alias("resource_type"),
+                           F.col(key).alias("resource_id"), F.lit(details).alias("details"), F.lit(None).cast("string").alias("ip_address"),
+                           created.alias("created_at"))
+
+
+def order_problems(t: ShopTables, orders: DataFrame) -> DataFrame:
+    """Add ``reason``, null for orders the shop accepts: client and store exist, and every line has a quantity, a price
+    and, when it names a product, a known one. Orders without lines and quantities of 0 are accepted."""
+    named = (orders.select("submission_id", F.explode("items").alias("i"))
+             .select("submission_id", F.col("i.product_code").alias("code"), (F.col("i.quantity").isNull() | F.col("i.price").isNull()).alias("gap")))
+    known = t.product.select("code", F.lit(True).alias("_known")).distinct()
+    bad = (named.join(known, "code", "left")
+           .groupBy("submission_id").agg(F.bool_or(F.col("gap") | (F.col("code").isNotNull() & F.col("_known").isNull())).alias("_bad")))
     clients = t.client.select("client_id", F.lit(True).alias("_client"))
     stores = t.store.select("store_id", F.lit(True).alias("_store"))
-    checked = (parsed.join(bad_lines, "submission_id", "left").join(clients, "client_id", "left")
-               .join(stores, "store_id", "left")
-               .withColumn("reason", first_failure([
-                   ("missing", F.col("client_id").isNull() | blank("store_id") | F.col("order_date").isNull()
-                    | (F.size(F.coalesce("items", F.array())) == 0)),
-                   ("client", F.col("_client").isNull()), ("store", F.col("_store").isNull()),
-                   ("item", F.col("_bad") == 1)]))
-               .drop("_bad", "_client", "_store"))
-    accepted, rejected = _split(checked)
-    numbers = assign_order_numbers(t.shop_order.select("store_id", "order_date"),
-                                   accepted.select("submission_id", "store_id", "order_date"))
+    reason = first_failure([("missing", F.col("client_id").isNull() | blank("store_id") | F.col("order_date").isNull()),
+                            ("client", F.col("_client").isNull()), ("store", F.col("_store").isNull()), ("item", F.col("_bad"))])
+    return (orders.join(bad, "submission_id", "left").join(clients, "client_id", "left").join(stores, "store_id", "left")
+            .withColumn("reason", reason).drop("_bad", "_client", "_store"))
+
+
+def create_orders(t: ShopTables, bodies: DataFrame, now: str) -> dict[str, DataFrame]:
+    """Submitted order bodies (submission_id, submitted_at, body JSON) into orders and order lines, see :func:`insert_orders`."""
+    parsed = bodies.select("submission_id", "submitted_at", F.from_json("body", ORDER_BODY).alias("b"))
+    return insert_orders(t, parsed.select("submission_id", "submitted_at", "b.*"), now)
+
+
+def insert_orders(t: ShopTables, submitted: DataFrame, now: str) -> dict[str, DataFrame]:
+    """Submitted orders (submission_id and the fields of an order body) into orders and order lines. An order is
+    rejected as a whole when any line fails. Accepted orders get numbers continuing their store and year, quantity =
+    sum of line quantities, defaults for empty payment method, discount and address, status 'pending', and an
+    ORDER_CREATED audit row."""
+    accepted, rejected = _split(materialised(order_problems(t, submitted)))
+    numbers = continue_order_numbers(largest_order_numbers(t.shop_order), accepted)
     created = F.to_timestamp(F.lit(now))
-    orders = (accepted.join(numbers.select("submission_id", F.col("new_order_num").alias("order_num")), "submission_id")
-              .select("submission_id", "order_num", "client_id", "order_date",
-                      F.aggregate("items", F.lit(0), lambda acc, x: acc + x.quantity).alias("quantity"),
-                      or_default("payment_method", "credit card").alias("payment_method"),
-                      F.coalesce("discount", F.lit(0).cast("decimal(10,2)")).alias("discount"),
-                      or_default("delivery_address", "Not specified").alias("delivery_address"),
-                      "store_id", F.lit("pending").alias("status"), created.alias("created_at")))
-    new_lines = (lines.join(orders.select("submission_id", "order_num"), "submission_id")
-                 .select("order_num", "line", "product_code", "quantity", "price"))
-    items = (_next_ids(new_lines, _max_of(t.order_items, "item_id"), [F.col("order_num"), F.col("line")], "item_id")
+    orders = materialised(
+        accepted.join(numbers.select("submission_id", F.col("new_order_num").alias("order_num")), "submission_id")
+        .select("submission_id", "order_num", "client_id", "order_date",
+                F.aggregate(F.coalesce("items", F.array().cast(submitted.schema["items"].dataType)), F.lit(0),
+                            lambda acc, x: acc + x.quantity).alias("quantity"),
+                or_default("payment_method", "credit card").alias("payment_method"),
+                F.coalesce("discount", F.lit(0).cast("decimal(10,2)")).alias("discount"),
+                or_default("delivery_address", "Not specified").alias("delivery_address"),
+                "store_id", F.lit("pending").alias("status"), created.alias("created_at")))
+    lines = (accepted.select("submission_id", F.posexplode("items").alias("line", "item"))
+             .join(orders.select("submission_id", "order_num"), "submission_id")
+             .select("order_num", "line", "item.product_code", "item.quantity", "item.price"))
+    items = (_next_ids(lines, _max_of(t.order_items, "item_id"), [F.col("order_num"), F.col("line")], "item_id")
              .select("item_id", "order_num", "product_code", "quantity", "price", created.alias("created_at")))
-    audit = orders.select(F.col("client_id").cast("string").alias("user_id"), F.lit("ORDER_CREATED").alias("action"),
-                          F.lit("order").alias("resource_type"), F.col("order_num").alias("resource_id"),
-                          F.lit("New order created").alias("details"), "created_at")
+    audit = audit_entries(t, orders, F.col("client_id"), "ORDER_CREATED", "order", "order_num", "New order created", created)
     return {"accepted": orders, "rejected": rejected.select("submission_id", "reason"),
             "shop_order": orders.drop("submission_id"), "order_items": items, "audit_log": audit}
 
@@ -450,20 +462,21 @@ def delete_employees(t: ShopTables, deletes: DataFrame) -> dict[str, DataFrame]:
             "permissions": t.permissions.join(gone, "personal_id", "left_anti")}
 
 
-def publish(result: dict[str, DataFrame], out: str, spark, job: str, replaced: tuple[str, ...] = ()) -> dict[str, str]:
-    """Write every table of a job result under ``out``; returns the paths.
-
-    Tables hold new rows, which are appended to the stored ones; those named in
-    ``replaced`` are complete and become a new version. Rejected submissions are
-    appended to the job's own ``<job>_quarantine``."""
-    store = TableStore(spark, out)
-    paths = {}
-    for name, df in result.items():
-        if name == "accepted":
-            continue
-        name = f"{job}_quarantine" if name == "rejected" else name
-        paths[name] = store.publish(name, df) if name in replaced else store.append(name, df)
-    return paths
+#: Jobs that return some of their tables complete; all other tables hold new rows.
+COMPLETE_TABLES = {
+    "update_products": ("product",), "set_status": ("shop_order", "request", "refund"), "update_employees": ("personal",),
+    "delete_employees": ("personal", "permissions"),
+}
+
+
+def publish(result: dict[str, DataFrame], out: str, spark, job: str, replaced: tuple[str, ...] | None = None) -> None:
+    """Make every table of a job's result current under ``out``, all of them together or none.
+
+    Tables hold new rows, which are added to the stored ones; complete ones (``replaced``, by default those that
+    ``COMPLETE_TABLES`` names for the job) take their place. Rejected submissions are added to ``<job>_quarantine``."""
+    replaced = COMPLETE_TABLES.get(job, ()) if replaced is None else replaced
+    tables = {f"{job}_quarantine" if name == "rejected" else name: df for name, df in result.items() if name != "accepted"}
+    TableStore(spark, out).commit({n: df for n, df in tables.items() if n in replaced}, {n: df for n, df in tables.items() if n not in replaced})
 
 
 def outcome(result: dict[str, DataFrame], key: str, new_id: str | None = None) -> DataFrame:

@@ -83,14 +83,13 @@ def delete_products(spark: SparkSession, source: str | ShopTables, out: str | No
                        F.coalesce("items_unlinked", F.lit(0)).cast("bigint").alias("items_unlinked")))
     store = TableStore(spark, out or run_folder(spark, "delete_products"))
     flagged = gone.select(F.col("code").alias("_gone"))
-    store.publish("product", t.product.join(gone, "code", "left_anti"))
-    store.publish("review", t.review.join(flagged, F.col("product_code") == F.col("_gone"), "left_anti"))
-    store.publish("order_items", _conform(
-        t.order_items.join(flagged, F.col("product_code") == F.col("_gone"), "left")
-        .withColumn("product_code", F.when(F.col("_gone").isNull(), F.col("product_code"))), "order_items"))
-    store.publish("change", gone.select(F.to_timestamp(F.lit(deleted_at)).alias("date_and_time"),
-                                        F.col("code").alias("product_code"),
-                                        F.lit("Product deleted").alias("changes")))
+    store.commit(replaced={
+        "product": t.product.join(gone, "code", "left_anti"),
+        "review": t.review.join(flagged, F.col("product_code") == F.col("_gone"), "left_anti"),
+        "order_items": _conform(t.order_items.join(flagged, F.col("product_code") == F.col("_gone"), "left")
+                                .withColumn("product_code", F.when(F.col("_gone").isNull(), F.col("product_code"))), "order_items"),
+        "change": gone.select(F.to_timestamp(F.lit(deleted_at)).alias("date_and_time"), F.col("code").alias("product_code"),
+                              F.lit("Product deleted").alias("changes"))})
     return summary
 
 
@@ -127,8 +126,7 @@ def apply_foreign_keys(spark: SparkSession, source: str | ShopTables, out: str |
                                      F.col("rows").cast("bigint").alias("rows")))
         counts[-1] = spark.createDataFrame(counts[-1].collect(), counts[-1].schema)  # one row
         current[child] = materialised(_conform(repaired, child))
-    for child in sorted({fk[0] for fk in FOREIGN_KEYS}):
-        store.publish(child, current[child])
+    store.commit(replaced={child: current[child] for child in sorted({fk[0] for fk in FOREIGN_KEYS})})
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 

@@ -46,6 +46,29 @@ SCHEMAS: dict[str, T.StructType] = {
 
 REQUIRED_TABLES: list[str] = list(SCHEMAS)
 
+_REGISTRATION = (("first_name", S), ("last_name", S), ("ssn", S), ("email", S), ("store_id", S), ("date_of_hire", D), ("store_name", S),
+                 ("store_address", S), ("store_email", S), ("date_of_founding", D), ("signature", S), ("address", S), ("city", S),
+                 ("postcode", S), ("country", S), ("password", S), ("confirm_password", S))
+_ORDER = (("client_id", L), ("payment_method", S), ("discount", MONEY), ("delivery_address", S),
+          ("items", T.ArrayType(_struct(("product_code", S), ("quantity", I), ("price", MONEY)))))
+_PRODUCT = (("description", S), ("price", MONEY), ("availability", I), ("weight", MONEY), ("dimensions", S), ("production_time", I),
+            ("category_id", L), ("images", T.ArrayType(S)), ("colors", T.ArrayType(S)), ("code", S), ("fields", T.ArrayType(S)))
+
+#: Tables that only some jobs need. ``form`` holds submitted forms of every kind, each filling its own columns.
+MORE_SCHEMAS: dict[str, T.StructType] = {
+    "image": _struct(("image_id", L), ("product_code", S), ("image_url", S), ("is_primary", T.BooleanType()), ("created_at", TS)),
+    "color": _struct(("color_id", L), ("product_code", S), ("name", S), ("hex_code", S), ("created_at", TS)),
+    "report": _struct(("id", S), ("store_id", S), ("period", S), ("start_date", D), ("end_date", D), ("type", S), ("generated_by", S),
+                      ("generated_at", TS), ("created_at", TS)),
+    "form": _struct(("form_id", L), ("kind", S), ("submitted_by", S), ("submitted_at", TS), *_REGISTRATION, *_ORDER, *_PRODUCT,
+                    ("record_id", S), ("status", S)),
+}
+
+
+def schema_of(table: str) -> T.StructType | None:
+    return SCHEMAS.get(table) or MORE_SCHEMAS.get(table)
+
+
 # Primary key of each table (its first column).
 PRIMARY_KEYS: dict[str, str] = {t: s.fields[0].name for t, s in SCHEMAS.items()}
 
@@ -93,6 +116,13 @@ FOREIGN_KEYS: list[tuple[str, str, str, str, str]] = [
     ("refund", "order_num", "shop_order", "order_num", "CASCADE"),
 ]
 
+# The same for the tables that only some jobs need.
+MORE_FOREIGN_KEYS: list[tuple[str, str, str, str, str]] = [
+    ("image", "product_code", "product", "code", "CASCADE"),
+    ("color", "product_code", "product", "code", "CASCADE"),
+    ("report", "store_id", "store", "store_id", "CASCADE"),
+]
+
 # Allowed status values, exact text.
 ORDER_STATUSES = ["pending", "processing", "shipping", "delivered", "canceled"]
 REQUEST_STATUSES = ["pending", "in_progress", "resolved", "closed"]

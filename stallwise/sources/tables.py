@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallwise.session import ensure_utc
-from stallwise.sources.schemas import REQUIRED_TABLES, SCHEMAS
+from stallwise.sources.schemas import REQUIRED_TABLES, SCHEMAS, schema_of
 
 
 class SchemaMismatch(ValueError):
@@ -96,7 +96,7 @@ class ShopTables(Mapping):
         if self.folder is None:
             raise KeyError(name)
         path = table_path(self.folder, name)
-        declared = SCHEMAS.get(name)
+        declared = schema_of(name)
         if declared is None:
             return self.spark.read.parquet(path)
         if self._check:

@@ -1,19 +1,21 @@
 """Versioned Parquet tables: the write side of the batch jobs.
 
-Without a table format that supports MERGE, a job that changes a table writes
-a complete new version beside the old one: ``<root>/<table>/v00001``,
-``v00002``, ... A version counts once Spark's output committer has written its
-``_SUCCESS`` marker, so readers never see a half-written version and the old
-version stays intact until the new one is complete. Nothing is deleted.
+Without a table format that supports MERGE, a job writes new data beside the old
+and then makes it current with one commit file, ``<root>/_commits/00001``, that
+lists the folders of every table. All tables that a job changes become current
+together, or none does: data of a failed job is never listed. Old versions stay
+readable and nothing is deleted. One job at a time may write to a root; a second
+one that commits in between makes the first fail instead of overwriting it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
 
-from stallwise.sources.schemas import SCHEMAS
+from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "v"
+from stallwise.sources.schemas import schema_of
 
 
 class TableStore:
@@ -22,62 +24,71 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._jvm = spark.sparkContext._jvm
+        self._commits = self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        self._fs = self._commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+    def _path(self, number: int):
+        return self._jvm.org.apache.hadoop.fs.Path(self._commits, f"{number:05d}")
 
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _latest(self) -> int:
+        if not self._fs.exists(self._commits):
+            return 0
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._commits)]
+        return max((int(n) for n in names if n.isdigit()), default=0)
+
+    def _state(self, number: int) -> dict[str, dict]:
+        """{table: {"version": times it changed, "folders": [...], "columns": [...]}} after a commit."""
+        if number == 0:
+            return {}
+        stream = self._fs.open(self._path(number))
+        try:
+            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
     def versions(self, name: str) -> list[int]:
-        """Complete versions of a table, oldest first."""
-        fs, p = self._fs_path(self.table_dir(name))
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            entry = status.getPath().getName()
-            if status.isDirectory() and entry.startswith(VERSION_PREFIX) and entry[1:].isdigit():
-                marker = self._fs_path(f"{self.table_dir(name)}/{entry}/_SUCCESS")
-                if marker[0].exists(marker[1]):
-                    found.append(int(entry[1:]))
-        return sorted(found)
-
-    def current_path(self, name: str) -> str | None:
-        v = self.versions(name)
-        return f"{self.table_dir(name)}/{VERSION_PREFIX}{v[-1]:05d}" if v else None
+        """Versions of a table, oldest first."""
+        return list(range(1, self._state(self._latest()).get(name, {"version": 0})["version"] + 1))
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        state = self._state(self._latest()).get(name)
+        if state is None:
             raise FileNotFoundError(f"no complete version of {name} under {self.root}")
         reader = self.spark.read
-        if name in SCHEMAS:
-            reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(path)
-
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version of ``name`` and return its path.
-        A version folder left incomplete by a failed attempt is never reused."""
-        fs, p = self._fs_path(self.table_dir(name))
-        taken = [0]
-        if fs.exists(p):
-            taken += [int(s.getPath().getName()[1:]) for s in fs.listStatus(p)
-                      if s.getPath().getName().startswith(VERSION_PREFIX) and s.getPath().getName()[1:].isdigit()]
-        path = f"{self.table_dir(name)}/{VERSION_PREFIX}{max(taken) + 1:05d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def append(self, name: str, df: DataFrame) -> str:
-        """Add rows to the current version of ``name`` (its first version when there is none) and return its path.
-        Rows become visible together, when the write is committed."""
-        path = self.current_path(name)
-        if path is None:
-            return self.publish(name, df)
-        df.select(*self.spark.read.parquet(path).columns).write.mode("append").parquet(path)
-        return path
+        if schema_of(name) is not None:
+            reader = reader.schema(schema_of(name))
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in state["folders"]])
+
+    def commit(self, replaced: dict[str, DataFrame] | None = None, appended: dict[str, DataFrame] | None = None) -> None:
+        """Write tables that take the place of the stored ones, and rows to add to stored ones, and make them
+        current together. Rows to add must have the stored table's columns; that is checked before anything is written."""
+        at = self._latest()
+        state = self._state(at)
+        data = [(name, df, False) for name, df in (replaced or {}).items()]
+        for name, df in (appended or {}).items():
+            known = state.get(name, {}).get("columns") or getattr(schema_of(name), "names", df.columns)
+            data.append((name, df.select(*[f"`{c}`" for c in known]), True))
+        for name, df, add in data:
+            folder = f"{name}/v{at + 1:05d}-{uuid.uuid4().hex[:8]}"
+            df.write.parquet(f"{self.root}/{folder}")
+            before = state.get(name, {"version": 0, "folders": []})
+            state[name] = {"version": before["version"] + 1, "columns": df.columns, "folders": [*(before["folders"] if add else []), folder]}
+        self._publish(at + 1, state)
+
+    def _publish(self, number: int, state: dict) -> None:
+        """The commit file appears whole, under a number that nobody has taken."""
+        draft = self._jvm.org.apache.hadoop.fs.Path(self._commits, f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        stream.write(bytearray(json.dumps(state).encode()))
+        stream.close()
+        if self._fs.exists(self._path(number)) or not self._fs.rename(draft, self._path(number)):
+            raise RuntimeError(f"another job changed the tables under {self.root} meanwhile")
+
+    def publish(self, name: str, df: DataFrame) -> None:
+        """``df`` as the next version of one table."""
+        self.commit(replaced={name: df})
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to one table (its first version when there is none)."""
+        self.commit(appended={name: df})

@@ -8,13 +8,13 @@ import math
 
 import duckdb
 
-from stallwise.sources.schemas import REQUIRED_TABLES
+from stallwise.sources.schemas import MORE_SCHEMAS, REQUIRED_TABLES
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in REQUIRED_TABLES:
+    for name in [*REQUIRED_TABLES, *MORE_SCHEMAS]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -70,13 +70,13 @@ def test_create_orders_all_or_nothing_and_defaults(spark):
     ], "submission_id string, submitted_at timestamp, body string")
     result = jobs.create_orders(t, bodies, NOW)
     assert {r["submission_id"]: r["reason"] for r in result["rejected"].collect()} == {
-        "s2": "item", "s3": "client", "s4": "missing"}
-    order = result["shop_order"].collect()
+        "s2": "item", "s3": "client"}
+    order = result["shop_order"].orderBy("order_num").collect()
     assert [(o["order_num"], o["quantity"], o["payment_method"], o["delivery_address"], o["status"]) for o in order] == [
-        ("00102600002", 3, "credit card", "Not specified", "pending")]
+        ("00102600002", 3, "credit card", "Not specified", "pending"), ("00102600003", 0, "credit card", "Not specified", "pending")]
     items = sorted((r["item_id"], r["product_code"]) for r in result["order_items"].collect())
     assert items == [(8, "0010001"), (9, "0019999")]
-    assert result["audit_log"].count() == 1
+    assert result["audit_log"].count() == 2
 
 
 def test_insert_products_defaults_general_category_and_codes(spark):
