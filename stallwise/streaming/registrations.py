@@ -1,175 +1,149 @@
 """Registration attempts over the audit log as a stream.
 
-* ``registration_expiry``: every attempt is confirmed when a success for the
-  same e-mail comes within 30 s (inclusive), else it expires. A stream-stream
-  left outer join on (e-mail, time bucket) with the 30 s range condition keeps
-  both sides as state until the watermark passes; an unmatched attempt is
-  emitted once, after its deadline (late rows up to the watermark delay still
-  count).
-* ``expiry_counts``: expired attempts per 10-second window of expiry time,
-  chained on the decisions; each window is emitted once, when it is closed.
+* ``registration_expiry``: every attempt is confirmed when a success for the same e-mail
+  comes within 30 s (inclusive), else it expires. A stateful processor per e-mail keeps the
+  attempts and successes that can still meet, and a timer drops them when rows that late no
+  longer count. An attempt is reported when it arrives and again when its success does; the
+  latest report counts.
+* ``expiry_counts``: expired attempts per 10-second window of expiry time.
 * ``latest_registration_attempt``: per e-mail the newest attempt and the
   number of attempts, kept as state across micro-batches and restarts.
 """
 
 from __future__ import annotations
 
+import bisect
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stallwise.plans.analytics import CONFIRM_SECONDS, normalised
 from stallwise.plans.people import ATTEMPT_ACTIONS, attempt_email
 from stallwise.sources.tables import shop_tables
-from stallwise.streaming.sources import (
-    UpsertLog,
-    before_end,
-    run_folder,
-    table_stream,
-    with_end_of_input,
-)
+from stallwise.streaming.sources import BatchLog, run_folder, start, table_stream
 
 LATE_LIMIT = "7 hours"  # rows arrive up to 6 hours late; the watermark waits a little longer
 
-EXPIRY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("expired", T.LongType())])
-
-LATEST_SCHEMA = T.StructType([
-    T.StructField("email", T.StringType()), T.StructField("log_id", T.LongType()),
-    T.StructField("attempt_at", T.TimestampType()), T.StructField("attempts", T.LongType())])
-
-
-
-def _audit_events(spark: SparkSession, source: str, folder: str | None, late_limit: str) -> DataFrame:
-    """The audit log as a stream, each log_id once, with a watermark on
-    created_at; with ``folder`` a closing marker ends the finite input."""
-    stream = table_stream(spark, source, "audit_log")
-    if folder is not None:
-        stream = with_end_of_input(stream, "created_at", folder)
-    return (stream.withWatermark("created_at", late_limit)
-            .dropDuplicatesWithinWatermark(["log_id"])
-            .filter(before_end("created_at")))
+LATEST_SCHEMA = "email string, log_id long, attempt_at timestamp, attempts long"
+DECISION_SCHEMA = "log_id long, email string, attempt_at timestamp, confirmed boolean, confirmed_at timestamp"
 
+_REPORT = "log_id long, email string, attempt_us long, confirmed_us long"
+_STATE = "ids array<long>, attempts array<long>, confirmed array<long>, successes array<long>"
 
-MATCH_SCHEMA = T.StructType([
-    T.StructField("log_id", T.LongType()), T.StructField("email", T.StringType()),
-    T.StructField("attempt_at", T.TimestampType()), T.StructField("success_at", T.TimestampType())])
 
+def attempts_of(log: DataFrame) -> DataFrame:
+    """(log_id, email, at) of the registration attempts, the e-mail trimmed and lower-cased."""
+    return (log.filter(F.col("action").isin(*ATTEMPT_ACTIONS))
+            .select("log_id", normalised(attempt_email(F.col("action"), F.col("details"))).alias("email"), F.col("created_at").alias("at")))
 
-def _bucket(ts: str, width_us: int):
-    return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("bigint")
 
-
-def registration_matches(spark: SparkSession, source: str, folder: str | None = None,
-                         within_seconds: int = CONFIRM_SECONDS, late_limit: str = LATE_LIMIT) -> DataFrame:
-    """Streaming left outer join of registration attempts with client
-    registration successes of the same (trimmed, lower-cased) e-mail at most
-    ``within_seconds`` later: (log_id, email, attempt_at, success_at).
-
-    An attempt meets a success only when both fall in the same time bucket as
-    wide as the limit (each success is offered to its own bucket and the one
-    before), so join state is compared per (e-mail, bucket), never across all
-    of a busy e-mail's rows. An attempt without a success is emitted once,
-    with a null success_at, when the watermark has passed its deadline; an
-    attempt with several successes yields one row per success."""
-    width = within_seconds * 1_000_000
-    events = _audit_events(spark, source, folder, late_limit)
-    attempts = (events.filter(F.col("action").isin(*ATTEMPT_ACTIONS))
-                .select("log_id", normalised(attempt_email(F.col("action"), F.col("details"))).alias("email"),
-                        F.col("created_at").alias("attempt_at"))
-                .withColumn("bucket", _bucket("attempt_at", width)))
+def registration_events(spark: SparkSession, source: str) -> DataFrame:
+    """(email, at, log_id) as a stream: attempts, and with a null log_id the successes of clients."""
+    log = table_stream(spark, source, "audit_log")
     clients = shop_tables(spark, source).client.select(F.col("client_id").cast("string").alias("resource_id"),
-                                                       normalised(F.col("email")).alias("s_email"))
-    successes = (events.filter((F.col("action") == "REGISTER_SUCCESS") & (F.col("resource_type") == "client"))
-                 .join(clients, "resource_id").filter(F.col("s_email").isNotNull())
-                 .select("s_email", F.col("created_at").alias("success_at"))
-                 .withColumn("s_bucket", F.explode(F.array(_bucket("success_at", width),
-                                                           _bucket("success_at", width) - 1))))
-    limit = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")  # a literal, so the join sees a time bound
-    on = ((F.col("email") == F.col("s_email")) & (F.col("bucket") == F.col("s_bucket"))
-          & (F.col("success_at") >= F.col("attempt_at")) & (F.col("success_at") <= F.col("attempt_at") + limit))
-    return attempts.join(successes, on, "leftOuter").select("log_id", "email", "attempt_at", "success_at")
-
-
-def read_decisions(spark: SparkSession, matches: str) -> DataFrame:
-    """One row per attempt from the exactly-once matches table: the earliest
-    success is its confirmation."""
-    return (spark.read.schema(MATCH_SCHEMA).parquet(matches)
-            .groupBy("log_id", "email", "attempt_at").agg(F.min("success_at").alias("confirmed_at"))
-            .select("log_id", "email", "attempt_at", F.col("confirmed_at").isNotNull().alias("confirmed"),
-                    "confirmed_at"))
-
-
-def start_registration_expiry(spark: SparkSession, source: str, out: str, checkpoint: str,
-                              finite_input_folder: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Write the attempt/success matches to a Parquet table at ``out``
-    (exactly once, via the checkpoint); ``read_decisions`` gives one row per
-    attempt."""
-    writer = (registration_matches(spark, source, finite_input_folder).writeStream.format("parquet")
-              .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+                                                       normalised(F.col("email")).alias("email"))
+    successes = (log.filter((F.col("action") == "REGISTER_SUCCESS") & (F.col("resource_type") == "client")).join(clients, "resource_id")
+                 .filter("email is not null").select("email", F.col("created_at").alias("at"), F.lit(None).cast("long").alias("log_id")))
+    return attempts_of(log).select("email", "at", "log_id").union(successes)
+
+
+def decide_attempts(within_us: int):
+    """The processor of one e-mail's events."""
+
+    def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ids, attempts, confirmed, successes = state.get if state.exists else ([], [], [], [])
+        open_attempts = {i: (at, None if ok < 0 else ok) for i, at, ok in zip(ids, attempts, confirmed)}
+        met = set(successes)
+        reports = []
+        if not state.hasTimedOut:
+            arrived = {}
+            for batch in batches:
+                for i, at in zip(batch["log_id"], batch["at_us"]):
+                    if pd.isna(i):
+                        met.add(int(at))
+                    elif int(i) not in open_attempts:
+                        arrived[int(i)] = (int(at), None)
+            times = sorted(met)
+            for i, (at, before) in (open_attempts | arrived).items():
+                after = bisect.bisect_left(times, at)
+                first = times[after] if after < len(times) and times[after] <= at + within_us else None
+                if i in arrived or first != before:
+                    reports.append((i, key[0], at, first))
+                open_attempts[i] = (at, first)
+        # what is older than the watermark by more than the limit can meet nothing that still counts
+        oldest = state.getCurrentWatermarkMs() * 1000 - within_us
+        open_attempts = {i: x for i, x in open_attempts.items() if x[0] >= oldest}
+        met = {s for s in met if s >= oldest}
+        if open_attempts or met:
+            rows = list(open_attempts.items())
+            state.update(([i for i, _ in rows], [x[0] for _, x in rows], [-1 if x[1] is None else x[1] for _, x in rows], sorted(met)))
+            last = max([x[0] for _, x in rows] + sorted(met))
+            state.setTimeoutTimestamp(max((last + within_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        frame = pd.DataFrame(reports, columns=["log_id", "email", "attempt_us", "confirmed_us"])
+        yield frame.astype({"log_id": "int64", "attempt_us": "int64", "confirmed_us": "Int64"})
+
+    return decide
+
+
+def start_registration_expiry(spark: SparkSession, source: str, out: str, checkpoint: str, within_seconds: int = CONFIRM_SECONDS,
+                              late_limit: str = LATE_LIMIT, available_now: bool = True) -> StreamingQuery:
+    """Report attempts and their confirmations to ``out``; ``read_decisions`` gives one row per attempt."""
+    events = (registration_events(spark, source).withWatermark("at", late_limit)
+              .select(F.coalesce("email", F.concat(F.lit("\n"), "log_id")).alias("email"), "at", "log_id", F.unix_micros("at").alias("at_us")))
+    reports = (events.groupBy("email").applyInPandasWithState(decide_attempts(within_seconds * 1_000_000), _REPORT, _STATE, "update",
+                                                              GroupStateTimeout.EventTimeTimeout))
+    confirmed = F.timestamp_micros("confirmed_us")
+    # an attempt without e-mail waits for nobody; it had a group of its own
+    decisions = reports.select("log_id", F.when(~F.startswith("email", F.lit("\n")), F.col("email")).alias("email"),
+                               F.timestamp_micros("attempt_us").alias("attempt_at"), confirmed.isNotNull().alias("confirmed"),
+                               confirmed.alias("confirmed_at"))
+    return start(decisions, BatchLog(spark, out, DECISION_SCHEMA).write_batch, checkpoint, "update", available_now)
+
+
+def read_decisions(spark: SparkSession, out: str) -> DataFrame:
+    """One row per attempt, as far as rows have arrived."""
+    return BatchLog(spark, out, DECISION_SCHEMA).current("log_id")
 
 
 def registration_expiry(spark: SparkSession, source: str) -> DataFrame:
-    """Every registration attempt of a finite audit log decided by the stream:
-    confirmed (with the success time) or expired."""
+    """Every registration attempt of the audit log, decided by the stream: confirmed (with the success time) or expired."""
     run = run_folder(spark, "registration_expiry")
-    start_registration_expiry(spark, source, f"{run}/out", f"{run}/checkpoint", run).awaitTermination()
+    start_registration_expiry(spark, source, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return read_decisions(spark, f"{run}/out")
 
 
-def expiry_windows(spark: SparkSession, outcomes: str, folder: str | None = None,
-                   within_seconds: int = CONFIRM_SECONDS, window: str = "10 seconds",
-                   late_limit: str = LATE_LIMIT) -> DataFrame:
-    """Streaming count of expired attempts per epoch-aligned window of expiry
-    time (attempt + limit), read from the matches table, where an expired
-    attempt is the one row with no success."""
+def expiry_windows(decisions: DataFrame, within_seconds: int = CONFIRM_SECONDS, window: str = "10 seconds") -> DataFrame:
+    """Expired attempts per epoch-aligned window of expiry time (attempt + limit)."""
     expiry = F.col("attempt_at") + F.make_dt_interval(secs=F.lit(within_seconds))
-    stream = (spark.readStream.schema(MATCH_SCHEMA).parquet(outcomes)
-              .filter(F.col("success_at").isNull()).select(expiry.alias("expiry_at")))
-    if folder is not None:
-        stream = with_end_of_input(stream, "expiry_at", folder)
-    expired = stream.withWatermark("expiry_at", late_limit).filter(before_end("expiry_at"))
-    return (expired.groupBy(F.window("expiry_at", window).alias("w")).agg(F.count(F.lit(1)).alias("expired"))
+    return (decisions.filter("not confirmed").groupBy(F.window(expiry, window).alias("w")).agg(F.count(F.lit(1)).alias("expired"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "expired"))
 
 
 def expiry_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Expired registration attempts per 10-second window, as the periodic
-    cleanup would count them: the decisions stream chained into a windowed
-    count in append mode."""
-    run = run_folder(spark, "expiry_counts")
-    start_registration_expiry(spark, source, f"{run}/decisions", f"{run}/decisions_checkpoint",
-                              f"{run}/decisions_input").awaitTermination()
-    (expiry_windows(spark, f"{run}/decisions", f"{run}/counts_input").writeStream.format("parquet")
-     .option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint")
-     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(EXPIRY_SCHEMA).parquet(f"{run}/out")
-
-
-def latest_attempts(spark: SparkSession, source: str, late_limit: str = LATE_LIMIT) -> DataFrame:
-    """Streaming per-e-mail aggregate: the newest attempt (by time, then larger
-    log_id) and the number of attempts. Update mode; the state per e-mail is
-    kept for as long as the query runs."""
-    events = _audit_events(spark, source, None, late_limit)
-    attempts = (events.filter(F.col("action").isin(*ATTEMPT_ACTIONS))
-                .select(normalised(attempt_email(F.col("action"), F.col("details"))).alias("email"), "log_id",
-                        F.col("created_at").alias("attempt_at"))
-                .filter(F.col("email").isNotNull()))
-    newest = F.max_by(F.struct("log_id", "attempt_at"), F.struct("attempt_at", "log_id"))
-    return (attempts.groupBy("email").agg(newest.alias("n"), F.count(F.lit(1)).alias("attempts"))
-            .select("email", "n.log_id", "n.attempt_at", "attempts"))
+    """Expired registration attempts per 10-second window, as the periodic cleanup would count them. The counts are
+    taken when all that has arrived is decided, so each window comes once."""
+    return expiry_windows(registration_expiry(spark, source))
+
+
+def start_latest_attempts(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the newest attempt (by time, then larger log_id) and the number of attempts per e-mail. Attempts count once
+    however late a repeated delivery comes, so their ids and one row per e-mail stay as state."""
+    attempts = attempts_of(table_stream(spark, source, "audit_log")).filter("email is not null").dropDuplicates(["log_id"])
+    newest = F.max_by(F.struct("log_id", F.col("at").alias("attempt_at")), F.struct("at", "log_id"))
+    latest = (attempts.groupBy("email").agg(newest.alias("n"), F.count(F.lit(1)).alias("attempts"))
+              .select("email", "n.log_id", "n.attempt_at", "attempts"))
+    return start(latest, BatchLog(spark, out, LATEST_SCHEMA).write_batch, checkpoint, "update", available_now)
 
 
 def latest_registration_attempt(spark: SparkSession, source: str) -> DataFrame:
     """Per e-mail only the newest registration attempt is valid; final state
     after the whole audit log was read as a stream."""
     run = run_folder(spark, "latest_registration_attempt")
-    log = UpsertLog(spark, f"{run}/out", ["email"])
-    (latest_attempts(spark, source).writeStream.outputMode("update")
-     .foreachBatch(log.write_batch).option("checkpointLocation", f"{run}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    return log.current(LATEST_SCHEMA)
+    start_latest_attempts(spark, source, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return BatchLog(spark, f"{run}/out", LATEST_SCHEMA).current("email")

@@ -1,39 +1,24 @@
 """Streaming inputs and outputs shared by the shop's streaming jobs.
 
 * ``table_stream``: a shop table read as a file stream with its declared schema.
-* ``with_end_of_input``: a one-row closing marker (far-future event time) unioned
-  into a stream when the input is finite. It pushes the watermark past every
-  real row so windows and timeouts held back by the watermark are emitted; the
-  jobs drop the marker right after the watermark operator.
-* ``UpsertLog``: an idempotent sink for update-mode results (one folder per
-  micro-batch, overwritten on retry) whose current view is the latest row per key.
-* ``run_folder``: a fresh folder for a job's sink and checkpoint inside the
+* ``BatchLog``: results kept as one folder per micro-batch, written again when a batch is
+  retried, so a restart neither loses nor repeats rows.
+* ``run_folder``: a new folder for a job's results and checkpoint inside the
   shared folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from stallwise.session import checkpoint_dir
-from stallwise.sources.schemas import SCHEMAS
-
-END_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints (see ``checkpoint_dir``)."""
-    return checkpoint_dir(spark)
-
+from stallwise.session import run_folder
+from stallwise.sources.schemas import schema_of
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job (sink, checkpoint, markers)."""
-    return f"{shared_folder(spark)}/stallwise-runs/{job}-{uuid.uuid4().hex[:12]}"
+__all__ = ["BatchLog", "run_folder", "start", "table_stream"]
 
 
 def _glob(path: str) -> str:
@@ -45,45 +30,45 @@ def _glob(path: str) -> str:
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of a shop table in arrival (modification time) order."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_glob(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
-def with_end_of_input(stream: DataFrame, time_column: str, folder: str) -> DataFrame:
-    """Union a closing marker into a finite stream: one row with the stream's
-    columns, all null but the event time, which lies far in the future. Apply
-    row filters before this union and the watermark after it, so no filter
-    can drop the marker before the watermark operator has seen it."""
-    spark = stream.sparkSession
-    values = [END_TIME if f.name == time_column else None for f in stream.schema.fields]
-    path = f"{folder}/end_of_input"
-    spark.createDataFrame([tuple(values)], stream.schema).write.mode("overwrite").parquet(path)
-    return stream.unionByName(spark.readStream.schema(stream.schema).parquet(path))
+def start(stream: DataFrame, write_batch, checkpoint: str, mode: str = "append", available_now: bool = True) -> StreamingQuery:
+    """Run ``write_batch(rows, batch_id)`` for every micro-batch: over what has arrived so far, or every ten seconds."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def before_end(time_column: str) -> F.Column:
-    """False only for the closing marker. It tests the event-time column on
-    purpose: a filter on other columns may be pushed below the watermark
-    operator, and the marker would then never move the watermark."""
-    return F.col(time_column) < F.lit(END_TIME)
+class BatchLog:
+    """A table written batch by batch. ``batch_id`` tells which batch a row came with."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+        self.spark, self.path = spark, path.rstrip("/")
+        fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+        self.schema = T.StructType([*fields.fields, T.StructField("batch_id", T.LongType())])
 
-class UpsertLog:
-    """Update-mode results kept as one folder per micro-batch. Retrying a batch
-    overwrites its own folder, so a restart neither loses nor repeats rows; the
-    current result is the row of the latest batch per key."""
+    def write_batch(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/batch_id={batch_id}")
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+    def read(self) -> DataFrame:
+        """All rows written so far."""
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    def before(self, batch_id: int) -> DataFrame:
+        """Rows of earlier batches; a retried batch doesn't see its own first attempt."""
+        return self.read().filter(F.col("batch_id") < batch_id)
 
-    def current(self, schema: T.StructType) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        log = self.spark.read.schema(full).parquet(self.path)
-        cols = [c for c in schema.names if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*schema.names)
+    def current(self, *keys: str) -> DataFrame:
+        """The latest row of every key."""
+        columns = [c for c in self.schema.names if c != "batch_id"]
+        others = [c for c in columns if c not in keys]
+        latest = self.read().groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_row"))
+        return latest.select(*keys, "_row.*").select(*columns)

@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
-from stallwise.plans import analytics
+from stallwise.plans import analytics, forms
+from stallwise.sources.tables import ShopTables
 from stallwise.streaming import audit, orders, registrations
+from stallwise.streaming.sources import BatchLog
 from tests.oracle import assert_same
 
 AUDIT_SQL = "SELECT DISTINCT *, CAST(created_at AS DATE) AS day FROM audit_log"
@@ -48,18 +51,45 @@ def test_registration_expiry_equals_batch(spark, sf001, odd):
         assert_same(df, folder, analytics.REGISTRATION_OUTCOMES_SQL)
 
 
-def test_audit_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-
-    from stallwise.sources.tables import ShopTables
-    logs = ShopTables(spark, sf001).audit_log
-    table = f"{scratch}/in/audit_log.parquet"
-    logs.filter(F.col("created_at") < F.lit("2025-01-01").cast("timestamp")).coalesce(1).write.parquet(table)
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    audit.start_audit_stream(spark, f"{scratch}/in", out, ck).awaitTermination()
-    first = audit.read_audit_table(spark, out).count()
-    logs.filter(F.col("created_at") >= F.lit("2025-01-01").cast("timestamp")).coalesce(1).write.mode("append").parquet(table)
-    audit.start_audit_stream(spark, f"{scratch}/in", out, ck).awaitTermination()
-    result = audit.read_audit_table(spark, out)
-    assert 0 < first < result.count()
-    assert result.count() == result.select("log_id").distinct().count() == logs.select("log_id").distinct().count()
+def delivered_in_two_parts(spark, folder, scratch, name, time, run, newer_first=False, tables=()):
+    """Run a streaming job over one half of a table, then, restarted, over both."""
+    t = ShopTables(spark, folder)
+    for other in tables:
+        t[other].coalesce(1).write.parquet(f"{scratch}/in/{other}.parquet")
+    early = F.col(time) < F.lit("2025-01-01" if name != "form" else "2027-01-01").cast("timestamp")
+    for half in ([~early, early] if newer_first else [early, ~early]):
+        t[name].filter(half).coalesce(1).write.mode("append").parquet(f"{scratch}/in/{name}.parquet")
+        run(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+
+
+@pytest.mark.parametrize("newer_first", [False, True])
+def test_audit_stream_survives_restart_and_late_rows(spark, sf001, scratch, newer_first):
+    delivered_in_two_parts(spark, sf001, scratch, "audit_log", "created_at", audit.start_audit_stream, newer_first)
+    assert_same(audit.read_audit_table(spark, f"{scratch}/out"), sf001, AUDIT_SQL)
+
+
+@pytest.mark.parametrize("newer_first", [False, True])
+def test_latest_attempts_survive_restart_and_late_rows(spark, sf001, scratch, newer_first):
+    delivered_in_two_parts(spark, sf001, scratch, "audit_log", "created_at", registrations.start_latest_attempts, newer_first)
+    log = BatchLog(spark, f"{scratch}/out", registrations.LATEST_SCHEMA)
+    assert_same(log.current("email"), sf001, LATEST_SQL)
+
+
+def test_registration_expiry_survives_restart(spark, sf001, scratch):
+    delivered_in_two_parts(spark, sf001, scratch, "audit_log", "created_at", registrations.start_registration_expiry, tables=["client"])
+    decisions = registrations.read_decisions(spark, f"{scratch}/out")
+    assert_same(decisions.drop("confirmed"), sf001, analytics.REGISTRATION_OUTCOMES_SQL)
+    assert_same(registrations.expiry_windows(decisions), sf001, EXPIRY_COUNTS_SQL)
+
+
+def test_order_numbers_go_on_after_a_restart(spark, sf001, scratch):
+    """As one batch or in two, a store's orders of a year get the same numbers, and no stored one."""
+    t = ShopTables(spark, sf001)
+    delivered_in_two_parts(spark, sf001, scratch, "form", "submitted_at", orders.start_order_numbers, True, ["shop_order", "client", "store", "product"])
+    given = BatchLog(spark, f"{scratch}/out/given", orders.NUMBER_SCHEMA).read()
+    at_once = forms.create_orders(spark, sf001).filter("accepted")
+    numbers = {r.order_num for r in given.collect()}
+    assert numbers == {r.new_id for r in at_once.collect()} and len(numbers) == given.count()
+    assert given.select("batch_id").distinct().count() == 2
+    assert t.shop_order.filter(F.col("order_num").isin(*numbers)).count() == 0
+    assert {r.form_id for r in given.collect()} == {int(r.submission) for r in at_once.collect()}
