@@ -5,13 +5,14 @@ words and word beginnings (which catch inflected forms). A document is compared
 with the examples by exact TF-IDF cosine over whole texts, in which terms that
 mark toxic text weigh more. The inverted index keeps each term's largest weight
 per block of examples, so blocks that cannot hold one of the nearest are never
-opened. A neighbour's label counts by a power of its similarity, next to the
+opened; terms that many examples share are multiplied for many documents at
+once. A neighbour's label counts by a power of its similarity, next to the
 share of toxic text among all examples: few or distant neighbours leave a score low.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from stallwise.llm.text import NON_LETTERS, labelled_sample, map_texts, slice_wo
 
 PREFIXES = (4, 5, 6)
 BLOCK = 64
+COMMON = 0.05  # share of the examples from which on a term is common
+AT_ONCE = 128  # texts whose common terms are multiplied together
 CLOSENESS = 2  # power of the cosine by which a neighbour counts
 DOUBT = 0.1  # how much the share of toxic examples counts next to the neighbours
 
@@ -53,7 +56,8 @@ class BlockMaxIndex:
 
     ``terms`` are sorted hashes with their ``idf``. Term t has the cells
     ``cells[t]`` to ``cells[t + 1]``, one per block with the term; cell c has
-    the postings ``starts[c]`` to ``starts[c + 1]``."""
+    the postings ``starts[c]`` to ``starts[c + 1]``. ``common`` terms are in so
+    many of the ``size`` examples that all their weights are multiplied at once."""
 
     terms: np.ndarray
     idf: np.ndarray
@@ -63,25 +67,57 @@ class BlockMaxIndex:
     starts: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
+    size: int
+    common: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+    _dense: np.ndarray | None = None
 
     @classmethod
-    def build(cls, terms: np.ndarray, idf: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]]) -> BlockMaxIndex:
-        """``vectors`` has each example's term positions and weights."""
-        term = np.concatenate([v[0] for v in vectors] + [np.zeros(0, np.int64)]).astype(np.int64)
-        weight = np.concatenate([v[1] for v in vectors] + [np.zeros(0)])
-        example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
-        order = np.lexsort((example, term))
+    def build(cls, terms: np.ndarray, idf: np.ndarray, examples: list[tuple[np.ndarray, np.ndarray]]) -> BlockMaxIndex:
+        """``examples`` has each one's sorted distinct terms and their counts. Vectors go into flat arrays one by one,
+        so the examples are never held twice."""
+        index = cls(terms, idf.astype(np.float32), *[np.zeros(0)] * 6, len(examples))
+        ends = np.cumsum([0] + [len(e[0]) for e in examples])
+        term, example, weight = (np.zeros(ends[-1], kind) for kind in (np.int32, np.int32, np.float32))
+        for i, (found, counts) in enumerate(examples):
+            own = slice(ends[i], ends[i + 1])
+            term[own], weight[own] = index.vector(found, counts)
+            example[own] = i
+        order = np.argsort(term, kind="stable")
         term, example, weight = term[order], example[order], weight[order]
         block = example // BLOCK
         heads = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-        most = np.maximum.reduceat(weight, heads) if len(heads) else weight
-        return cls(terms, idf, np.searchsorted(term[heads], np.arange(len(terms) + 1)), block[heads].astype(np.int32), most,
-                   np.append(heads, len(term)), example.astype(np.int32), weight)
+        index.most = np.maximum.reduceat(weight, heads) if len(heads) else weight
+        index.cells = np.searchsorted(term[heads], np.arange(len(terms) + 1)).astype(np.int32)
+        index.blocks, index.starts = block[heads].astype(np.int32), np.append(heads, len(term)).astype(np.int32)
+        index.examples, index.weights = example, weight
+        sizes = np.diff(index.starts[index.cells])
+        index.common = np.flatnonzero(sizes > max(COMMON * len(examples), BLOCK)).astype(np.int32)
+        return index
+
+    def common_weights(self) -> np.ndarray:
+        """(example, common term) weights of the terms that so many examples have that lists of them save nothing."""
+        if self._dense is None:
+            dense = np.zeros((self.size, len(self.common)), np.float32)
+            for column, term in enumerate(self.common):
+                own = slice(self.starts[self.cells[term]], self.starts[self.cells[term + 1]])
+                dense[self.examples[own], column] = self.weights[own]
+            self._dense = dense
+        return self._dense
+
+    def split(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """(what common terms add to the cosine with every example, the other terms) of several unit vectors."""
+        dense, rest = np.zeros((len(vectors), len(self.common)), np.float32), []
+        for row, (at, weight) in enumerate(vectors):
+            column = np.minimum(np.searchsorted(self.common, at), max(len(self.common) - 1, 0))
+            hit = self.common[column] == at if len(self.common) else np.zeros(len(at), bool)
+            dense[row, column[hit]] = weight[hit]
+            rest.append((at[~hit], weight[~hit]))
+        return dense @ self.common_weights().T, rest
 
     def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unit TF-IDF vector of (sorted distinct term hashes, counts): term positions and weights."""
         if not len(self.terms) or not len(found):
-            return np.zeros(0, np.int64), np.zeros(0)
+            return np.zeros(0, np.int64), np.zeros(0, np.float32)
         at = np.minimum(np.searchsorted(self.terms, found), len(self.terms) - 1)
         hit = self.terms[at] == found
         # terms that no example has make a text longer all the same
@@ -89,26 +125,30 @@ class BlockMaxIndex:
         at, weight = at[hit], (1 + np.log(counts[hit])) * self.idf[at[hit]]
         return at, weight / max(np.sqrt((weight ** 2).sum() + unknown), 1e-12)
 
-    def nearest(self, at: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of the largest cosine above 0 (ties: the earlier example), and the cosines."""
+    def nearest(self, at: np.ndarray, weight: np.ndarray, k: int, base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of the largest cosine above 0 (ties: the earlier example), and the cosines. ``base`` is
+        what the terms besides ``at`` add for every example."""
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        span, cell = _spans(self.cells[at], self.cells[at + 1])
-        if not len(cell):
+        if not self.size:
             return best, cosines
+        span, cell = _spans(self.cells[at], self.cells[at + 1])
         block, weight = self.blocks[cell], weight[span]
-        bounds = np.bincount(block, weight * self.most[cell])
-        opened = np.zeros(len(bounds), bool)
+        heads = np.arange(0, self.size, BLOCK)
+        bounds = np.maximum.reduceat(base, heads) + np.bincount(block, weight * self.most[cell], len(heads))
+        opened = np.zeros(len(heads), bool)
         opened[np.argmax(bounds)] = True
         left = ~opened
         for _ in range(2):  # the most promising block, then all that can still hold one of the nearest
             own = np.flatnonzero(opened[block])
             span, place = _spans(self.starts[cell[own]], self.starts[cell[own] + 1])
-            scores = np.bincount(self.examples[place], weight[own][span] * self.weights[place])
-            hit = np.flatnonzero(scores > 0)
+            scores = base + np.bincount(self.examples[place], weight[own][span] * self.weights[place], self.size)
+            hit = np.flatnonzero((scores > 0) & np.repeat(opened, BLOCK)[:self.size])
+            if len(hit) > k:  # enough to sort those that reach the k-th
+                hit = hit[scores[hit] >= np.partition(scores[hit], -k)[-k] - 1e-5]
             best, cosines = np.concatenate([best, hit]), np.concatenate([cosines, scores[hit]])
-            order = np.lexsort((best, -np.round(cosines, 9)))[:k]
+            order = np.lexsort((best, -np.round(cosines, 5)))[:k]
             best, cosines = best[order], cosines[order]
-            opened = left & (bounds >= (cosines[-1] - 1e-9 if len(best) == k else 0))
+            opened = left & (bounds >= (cosines[-1] - 1e-5 if len(best) == k else 0))
         return best, cosines
 
 
@@ -147,16 +187,20 @@ class ToxicityModel:
     def of(cls, examples: list[tuple[np.ndarray, np.ndarray, int]], ids: np.ndarray, marking: float, neighbours: int) -> ToxicityModel:
         """``examples`` are (sorted distinct terms, counts, 1 if toxic)."""
         terms, idf = _weighted_terms(examples, marking)
-        index = BlockMaxIndex.build(terms, idf, [])
         toxic = np.array([e[2] for e in examples], float)
-        return cls(BlockMaxIndex.build(terms, idf, [index.vector(e[0], e[1]) for e in examples]), toxic, ids,
+        return cls(BlockMaxIndex.build(terms, idf, [e[:2] for e in examples]), toxic, ids,
                    float((toxic.sum() + 0.5) / (len(toxic) + 10)), neighbours)
 
-    def judge(self, found: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """(score, ids of the three nearest examples) for one text's sorted distinct terms and their counts."""
-        nearest, cosines = self.index.nearest(*self.index.vector(found, counts), self.neighbours)
-        votes = cosines ** CLOSENESS
-        return float((votes @ self.toxic[nearest] + DOUBT * self.prior) / (votes.sum() + DOUBT)), self.ids[nearest[:3]].tolist()
+    def judge(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """(score, ids of the three nearest examples) for texts, each as sorted distinct terms and their counts."""
+        judged = []
+        for first in range(0, len(texts), AT_ONCE):
+            shared, rest = self.index.split([self.index.vector(*text) for text in texts[first:first + AT_ONCE]])
+            for base, (at, weight) in zip(shared, rest):
+                nearest, cosines = self.index.nearest(at, weight, self.neighbours, base)
+                votes = cosines ** CLOSENESS
+                judged.append((float((votes @ self.toxic[nearest] + DOUBT * self.prior) / (votes.sum() + DOUBT)), self.ids[nearest[:3]].tolist()))
+        return judged
 
     def score(self, documents: DataFrame, name: str = "score", evidence: str | None = "evidence",
               keep: list[str] | None = None) -> DataFrame:
@@ -169,12 +213,9 @@ class ToxicityModel:
             fields.append(T.StructField(evidence, T.ArrayType(T.LongType())))
 
         def work(texts: pa.Array) -> list:
-            own = model.value
-            scores, examples = [], []
-            for terms, counts in zip(*_term_counts(texts), strict=True):
-                judged = own.judge(np.frombuffer(terms.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.float32))
-                scores.append(judged[0])
-                examples.append(judged[1])
+            found = [(np.frombuffer(terms.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.float32))
+                     for terms, counts in zip(*_term_counts(texts), strict=True)]
+            scores, examples = zip(*model.value.judge(found)) if found else ((), ())
             return [pa.array(scores, pa.float64()), pa.array(examples, pa.list_(pa.int64()))][:len(fields)]
 
         return map_texts(documents, fields, work, keep=keep)

@@ -138,13 +138,19 @@ def test_toxicity_compares_whole_texts(spark):
     assert found[500].predicted == 1 and found[500].evidence[0] == 3 and len(found[501].evidence) == 3
 
 
-def test_nearest_examples_match_all_cosines():
+@pytest.mark.parametrize("common", [0.05, 0.25, 1.0])
+def test_nearest_examples_match_all_cosines(monkeypatch, common):
+    """The same neighbours whether terms count as common or not."""
+    monkeypatch.setattr(toxicity, "COMMON", common)
     rng = np.random.default_rng(4)
-    dense = rng.random((300, 50)) * (rng.random((300, 50)) < 0.2)
-    vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
-    index = toxicity.BlockMaxIndex.build(np.arange(50, dtype=np.uint64), np.ones(50), vectors)
-    for at, weight in vectors[:40]:
-        cosines = dense[:, at] @ weight
-        best, found = index.nearest(at, weight, 7)
-        assert found == pytest.approx(np.sort(cosines)[::-1][:len(found)]) and cosines[best] == pytest.approx(found)
+    counts = rng.integers(1, 9, (300, 50)) * (rng.random((300, 50)) < np.linspace(0.02, 0.6, 50))
+    rows = [(np.flatnonzero(row).astype(np.uint64), row[row > 0].astype(np.float32)) for row in counts]
+    index = toxicity.BlockMaxIndex.build(np.arange(50, dtype=np.uint64), np.linspace(3, 0.5, 50), rows)
+    weights = np.where(counts > 0, (1 + np.log(np.maximum(counts, 1))) * np.linspace(3, 0.5, 50), 0)
+    unit = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
+    shared, rest = index.split([index.vector(*row) for row in rows[:40]])
+    for i, (at, weight) in enumerate(rest):
+        cosines = unit @ unit[i]
+        best, found = index.nearest(at, weight, 7, shared[i])
+        assert found == pytest.approx(np.sort(cosines)[::-1][:len(found)], abs=1e-4) and cosines[best] == pytest.approx(found, abs=1e-4)
         assert len(found) == min(7, (cosines > 0).sum())
