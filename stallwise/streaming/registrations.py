@@ -31,6 +31,7 @@ LATE_LIMIT = "7 hours"  # rows arrive up to 6 hours late; the watermark waits a
 LATEST_SCHEMA = "email string, log_id long, attempt_at timestamp, attempts long"
 DECISION_SCHEMA = "log_id long, email string, attempt_at timestamp, confirmed boolean, confirmed_at timestamp"
 
+NEVER = -(1 << 62)  # stands for no confirmation in the processor's rows and state
 _REPORT = "log_id long, email string, attempt_us long, confirmed_us long"
 _STATE = "ids array<long>, attempts array<long>, confirmed array<long>, successes array<long>"
 
@@ -56,7 +57,7 @@ def decide_attempts(within_us: int):
 
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         ids, attempts, confirmed, successes = state.get if state.exists else ([], [], [], [])
-        open_attempts = {i: (at, None if ok < 0 else ok) for i, at, ok in zip(ids, attempts, confirmed)}
+        open_attempts = {i: (at, None if ok == NEVER else ok) for i, at, ok in zip(ids, attempts, confirmed)}
         met = set(successes)
         reports = []
         if not state.hasTimedOut:
@@ -80,13 +81,14 @@ def decide_attempts(within_us: int):
         met = {s for s in met if s >= oldest}
         if open_attempts or met:
             rows = list(open_attempts.items())
-            state.update(([i for i, _ in rows], [x[0] for _, x in rows], [-1 if x[1] is None else x[1] for _, x in rows], sorted(met)))
+            state.update(([i for i, _ in rows], [x[0] for _, x in rows], [NEVER if x[1] is None else x[1] for _, x in rows], sorted(met)))
             last = max([x[0] for _, x in rows] + sorted(met))
             state.setTimeoutTimestamp(max((last + within_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        frame = pd.DataFrame(reports, columns=["log_id", "email", "attempt_us", "confirmed_us"])
-        yield frame.astype({"log_id": "int64", "attempt_us": "int64", "confirmed_us": "Int64"})
+        if reports:
+            yield pd.DataFrame({"log_id": [r[0] for r in reports], "email": key[0], "attempt_us": [r[2] for r in reports],
+                                "confirmed_us": [NEVER if r[3] is None else r[3] for r in reports]})
 
     return decide
 
@@ -98,7 +100,7 @@ def start_registration_expiry(spark: SparkSession, source: str, out: str, checkp
               .select(F.coalesce("email", F.concat(F.lit("\n"), "log_id")).alias("email"), "at", "log_id", F.unix_micros("at").alias("at_us")))
     reports = (events.groupBy("email").applyInPandasWithState(decide_attempts(within_seconds * 1_000_000), _REPORT, _STATE, "update",
                                                               GroupStateTimeout.EventTimeTimeout))
-    confirmed = F.timestamp_micros("confirmed_us")
+    confirmed = F.timestamp_micros(F.nullif("confirmed_us", F.lit(NEVER)))
     # an attempt without e-mail waits for nobody; it had a group of its own
     decisions = reports.select("log_id", F.when(~F.startswith("email", F.lit("\n")), F.col("email")).alias("email"),
                                F.timestamp_micros("attempt_us").alias("attempt_at"), confirmed.isNotNull().alias("confirmed"),
