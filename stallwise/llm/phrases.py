@@ -37,7 +37,7 @@ BATCH_ROWS = 50_000
 
 _PIECE_ENDS = byte_table(b".,;:!?\n\v\f\r")
 _BREAKS = _PIECE_ENDS | byte_table(b" \t")
-_COUNTS = "fingerprint long, check long, lang string, n long, words long, text_key long, begin long, end long"
+_COUNTS = "fingerprint long, check int, n int, words int, text_key long, begin int, size int"
 
 
 class RunHashes:
@@ -156,7 +156,8 @@ class BitTable:
 
 def _frequent_buckets(documents: DataFrame, min_count: int, lengths: tuple[int, ...], shorter: BitTable | None = None) -> DataFrame:
     """Buckets of fingerprints in which runs of the given lengths may reach ``min_count``: their counts together do.
-    ``shorter`` holds the frequent runs one word shorter than the shortest asked for; runs with others inside are passed over."""
+    ``shorter`` holds the frequent runs one word shorter than the shortest asked for; runs with others inside are passed over.
+    Where these are pairs, the buckets of their words are returned too: no other single word is part of a frequent phrase."""
     inner = min(lengths) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,6 +177,12 @@ def _frequent_buckets(documents: DataFrame, min_count: int, lengths: tuple[int,
                     at = found.runs(inner)
                     frequent = np.zeros(len(found.begin), bool)
                     frequent[at] = shorter.holds(found.prints(at, inner))
+                    if inner == 2:
+                        inside = frequent.copy()
+                        inside[1:] |= frequent[:-1]
+                        part = found.prints(np.flatnonzero(inside), 1)
+                        parts.append(_bucket_sums(part | np.uint64(MAX_COUNT)))
+                        pending += len(parts[-1])
                 for words in lengths:
                     at = found.runs(words)
                     for step in range(words - inner + 1 if shorter is not None else 0):
@@ -205,10 +212,10 @@ def _run_counts(documents: DataFrame, likely: BitTable) -> DataFrame:
 
         def rows(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             for start in range(0, len(columns[0]), BATCH_ROWS):
-                n, fingerprint, check, lang, *others = (c[start:start + BATCH_ROWS] for c in columns)
-                spelled = pa.DictionaryArray.from_arrays(pa.array(lang.astype(np.int32)), pa.array(list(seeds.numbers))).cast(pa.string())
+                n, fingerprint, check, *others = (c[start:start + BATCH_ROWS] for c in columns)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(fingerprint.view(np.int64)), pa.array(check.view(np.int64)), spelled, pa.array(n), *map(pa.array, others)],
+                    [pa.array(fingerprint.view(np.int64)), pa.array(check), *[pa.array(c.astype(np.int32)) for c in (n, others[0])],
+                     pa.array(others[1]), *[pa.array(c.astype(np.int32)) for c in others[2:]]],
                     names=[c.split()[0] for c in _COUNTS.split(", ")])
 
         for batch in batches:
@@ -223,10 +230,10 @@ def _run_counts(documents: DataFrame, likely: BitTable) -> DataFrame:
                         at, prints = (x[likely.holds(prints)] for x in (at, prints))
                     if len(at):
                         text = found.text[at]
-                        checks = found.prints(at, words, 1) if words else np.zeros(len(at), np.uint64)
-                        parts.append(_merged([[np.ones(len(at), np.int64), prints, checks, code[text + first],
-                                               np.full(len(at), words, np.int64), keys[text + first], found.begin[at] - offsets[text],
-                                               found.end[at + max(words, 1) - 1] - offsets[text]]]))
+                        checks = (found.prints(at, words, 1) if words else np.zeros(len(at), np.uint64)) >> np.uint64(32)
+                        begin, end = found.begin[at], found.end[at + max(words, 1) - 1]
+                        parts.append(_merged([[np.ones(len(at), np.int64), prints, checks.astype(np.uint32).view(np.int32),
+                                               np.full(len(at), words, np.int8), keys[text + first], begin - offsets[text], end - begin]]))
                         pending += len(parts[-1][0])
                 if pending > PENDING_ROWS // 4:
                     parts = [_merged(parts)]
@@ -238,35 +245,34 @@ def _run_counts(documents: DataFrame, likely: BitTable) -> DataFrame:
             yield from rows(_merged(parts))
 
     # the pointer's columns are those of one row: every "first" takes the same one
-    return (documents.mapInArrow(count, _COUNTS).groupBy("fingerprint", "check", "lang", "words")
-            .agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("text_key", "begin", "end")]))
+    return (documents.mapInArrow(count, _COUNTS).groupBy("fingerprint", "check", "words")
+            .agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("text_key", "begin", "size")]))
 
 
 def _read_back(counts: DataFrame, documents: DataFrame) -> DataFrame:
     """(lang, phrase, words, n): the phrases that the pointers of ``counts`` show, words joined by one space."""
     wanted = counts.select("text_key").distinct()
-    texts = documents.join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    texts = documents.join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"), F.first("lang").alias("lang"))
     letters = "abcdefghijklmnopqrstuvwxyz"
-    raw = F.expr("cast(substring(cast(text as binary), cast(begin + 1 as int), cast(end - begin as int)) as string)")
-    return (counts.join(texts, "text_key")
-            .select("lang", F.translate(F.regexp_replace(raw, "[ \t]+", " "), letters.upper(), letters).alias("phrase"), "words", "n"))
+    raw = F.expr("cast(substring(cast(text as binary), begin + 1, size) as string)")
+    phrase = F.translate(F.regexp_replace(raw, "[ \t]+", " "), letters.upper(), letters)
+    return counts.join(texts, "text_key").select("lang", F.when(F.col("words") > 0, phrase).otherwise("").alias("phrase"), "words", "n")
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
-    """(lang, phrase, words, n) of every phrase of one to four words that occurs at least ``min_count``
-    times in the texts of its language, overlaps included, plus a row of 0 words per language that counts
-    all its words. Letters A-Z count as a-z. Null texts count as empty, null languages as ``und``."""
+    """(lang, phrase, words, n) of every phrase of two to four words that occurs at least ``min_count``
+    times in the texts of its language, overlaps included, of the single words in them, and of the empty
+    phrase, which counts all words of the language. Letters A-Z count as a-z. Null texts count as empty, null languages as ``und``."""
     short_batches(documents.sparkSession)
     whole = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     source = documents.select(whole.alias("text"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"),
-                              F.xxhash64(whole).alias("text_key"))
+                              F.xxhash64(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")), whole).alias("text_key"))
     words = _frequent_buckets(source, min_count, (1,))
     pairs = _frequent_buckets(source, min_count, (2,), BitTable(words))
     longer = _frequent_buckets(source, min_count, (3, 4), BitTable(pairs))
-    likely = BitTable(words.union(pairs).union(longer))
+    likely = BitTable(pairs.union(longer))
     counts = stored(_run_counts(source, likely).filter((F.col("n") >= min_count) | (F.col("words") == 0)))
-    totals = counts.filter("words = 0").select("lang", F.lit("").alias("phrase"), "words", "n")
-    return _read_back(counts.filter("words > 0"), source).union(totals)
+    return _read_back(counts, source)
 
 
 def collocations(documents: DataFrame, min_count: int = 30, top: int = 2000, covered: int = 80,
