@@ -1,20 +1,23 @@
-"""How usual a text's wording is: a language model over the n-grams of all documents.
+"""How usual a text's wording is: a language model over the n-grams of a corpus.
 
-Words, pairs and triples of words are counted in every document. The counts form
-a trie with one level per n-gram length. Each level is split by key range, and a
-range is held as an Elias-Fano sequence of node keys with their counts. A node is
-found by the hash of its whole n-gram rather than through its parent, so a range
-answers on its own and no task needs the whole trie.
+Words, pairs and triples of words are counted over all texts to learn from. They
+form a trie that is cut into ranges of its nodes. In a range, the words that follow
+a context are kept relative to it: rising pointers lead from each context to its own
+words, and a word is looked for among those alone. Contexts, pointers and words are
+Elias-Fano sequences in flat buffers that are read in place, never unpacked. A node
+holds its frequency on a logarithmic scale in one byte; single words keep exact counts.
+A word's probability mixes those of its three, two and one word long endings.
 
 Documents travel in chunks: a chunk asks every range once for its distinct
 n-grams, so an n-gram that is in all documents costs a range no more than one
-entry per chunk.
+entry per chunk. The number of ranges grows with the corpus, so each stays small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +25,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.text import NON_LETTERS, mix, short_batches, words
+from stallwise.llm.text import mix, short_batches, words
 
 LEVELS = 3
-ROOT = np.uint64((1 << 64) - 1)  # the empty n-gram, as frequent as there are words
+END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 CHUNK_BYTES = 1 << 23
-UNSEEN = 1e-6  # probability of a word that no other document has
-PRIOR = 3.0  # how many observations the shorter context counts for
+RANGE_TOKENS = 1 << 21  # words of the corpus for each range of a level
+PRIOR = 3.0  # how many observations the shorter ending counts for
+HALF = 28  # bits that name a context, and a word within it
+STEPS = 6  # steps of the frequency scale from one power of two to the next
+
+#: Place of the k-th set bit of every byte.
+_NTH_BIT = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable")
 
 
 @dataclass(frozen=True)
 class EliasFano:
-    """Rising 64-bit keys: the low bits of each as they are (bit by bit over all keys), the rest as one bit per key and step."""
+    """Rising unsigned numbers: the low ``width`` bits of each as they are; for the rest, a one per number and a zero
+    per step. Numbers are read and found in place."""
 
     size: int
     first: int
@@ -42,53 +51,143 @@ class EliasFano:
     high: bytes
 
     @classmethod
-    def of(cls, keys: np.ndarray) -> EliasFano:
-        if not len(keys):
+    def of(cls, numbers: np.ndarray) -> EliasFano:
+        if not len(numbers):
             return cls(0, 0, 0, b"", b"")
-        rest = keys - keys[0]
-        width = max(0, (int(rest[-1]) // len(keys)).bit_length() - 1)
+        rest = numbers.astype(np.uint64) - np.uint64(numbers[0])
+        width = min(max(0, (int(rest[-1]) // len(rest)).bit_length() - 1), 56)
         high = (rest >> np.uint64(width)).astype(np.int64)
-        bits = np.zeros(int(high[-1]) + len(keys), np.uint8)
-        bits[high + np.arange(len(keys))] = 1
-        low = [np.packbits((rest >> np.uint64(k)).astype(np.uint8) & np.uint8(1)).tobytes() for k in range(width)]
-        return cls(len(keys), int(keys[0]), width, b"".join(low), np.packbits(bits).tobytes())
+        ones = np.zeros(-(-(int(high[-1]) + len(rest) + 1) // 64) * 64, np.uint8)
+        ones[high + np.arange(len(rest))] = 1
+        low = np.zeros(len(rest) * width, np.uint8)
+        for k in range(width):
+            low[k::width] = (rest >> np.uint64(k)).astype(np.uint8) & np.uint8(1)
+        return cls(len(rest), int(numbers[0]), width, np.packbits(low, bitorder="little").tobytes() + bytes(8 if width else 0),
+                   np.packbits(ones, bitorder="little").tobytes())
+
+    @cached_property
+    def _blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """(bytes of every 64 high bits, ones before them)."""
+        blocks = np.frombuffer(self.high, np.uint8).reshape(-1, 8)
+        ones = np.bitwise_count(blocks).sum(1, dtype=np.int64)
+        return blocks, np.cumsum(ones) - ones
+
+    def _place(self, k: np.ndarray, bit: int) -> np.ndarray:
+        """Where the k-th one (or zero) of the high bits stands."""
+        blocks, before = self._blocks
+        if not bit:
+            before = np.arange(len(before)) * 64 - before
+        block = np.searchsorted(before, k, "right") - 1
+        data = blocks[block] if bit else ~blocks[block]
+        upto = np.cumsum(np.bitwise_count(data), axis=1, dtype=np.int64)
+        k = k - before[block]
+        byte = np.minimum((upto <= k[:, None]).sum(1), 7)
+        row = np.arange(len(k))
+        k = k - np.where(byte > 0, upto[row, byte - 1], 0)
+        return block * 64 + byte * 8 + _NTH_BIT[data[row, byte], np.minimum(k, 7)]
+
+    def _low(self, i: np.ndarray) -> np.ndarray:
+        if not self.width:
+            return np.zeros(len(i), np.uint64)
+        data, start = np.frombuffer(self.low, np.uint8), i * self.width
+        out = np.zeros(len(i), np.uint64)
+        for k in range((self.width + 14) // 8):
+            out |= (data[(start >> 3) + k].astype(np.uint64) << np.uint64(8 * k)) if k else data[start >> 3].astype(np.uint64)
+        return (out >> (start & 7).astype(np.uint64)) & np.uint64((1 << self.width) - 1)
+
+    def at(self, i: np.ndarray) -> np.ndarray:
+        """The numbers at places ``i``."""
+        high = (self._place(i, 1) - i).astype(np.uint64)
+        return (high << np.uint64(self.width) | self._low(i)) + np.uint64(self.first)
 
     def keys(self) -> np.ndarray:
+        """All numbers."""
+        high = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little")) - np.arange(self.size)
+        return (high.astype(np.uint64) << np.uint64(self.width) | self._low(np.arange(self.size))) + np.uint64(self.first)
+
+    def find(self, numbers: np.ndarray, begin: np.ndarray | int = 0, end: np.ndarray | int | None = None) -> np.ndarray:
+        """Place of each number between its places ``begin`` and ``end``, -1 where it is not there."""
         if not self.size:
-            return np.zeros(0, np.uint64)
-        places = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8)))
-        out = (places - np.arange(self.size)).astype(np.uint64) << np.uint64(self.width)
-        for k, bits in enumerate(np.frombuffer(self.low, np.uint8).reshape(self.width, -(-self.size // 8))):
-            out |= np.unpackbits(bits, count=self.size).astype(np.uint64) << np.uint64(k)
-        return out + np.uint64(self.first)
+            return np.full(len(numbers), -1)
+        rest = np.maximum(numbers, np.uint64(self.first)) - np.uint64(self.first)
+        steps = len(self.high) * 8 - self.size  # zeros, those that fill the last block included
+        high = np.minimum(rest >> np.uint64(self.width), np.uint64(steps - 1)).astype(np.int64)
+        low = np.maximum(np.where(high > 0, self._place(np.maximum(high - 1, 0), 0) - high + 1, 0), begin)
+        top = last = np.minimum(self._place(high, 0) - high, self.size if end is None else end)
+        wanted = rest & np.uint64((1 << self.width) - 1)
+        open_ = np.flatnonzero(low < top)
+        while len(open_):
+            middle = (low[open_] + top[open_]) // 2
+            less = self._low(middle) < wanted[open_]
+            low[open_[less]] = middle[less] + 1
+            top = top.copy() if top is last else top
+            top[open_[~less]] = middle[~less]
+            open_ = open_[low[open_] < top[open_]]
+        found = np.full(len(numbers), -1)
+        maybe = np.flatnonzero(low < last)
+        maybe = maybe[self.at(low[maybe]) == numbers[maybe]]
+        found[maybe] = low[maybe]
+        return found
 
 
 @dataclass(frozen=True)
 class TrieRange:
-    """The nodes of one level in one range of keys, and how often each n-gram occurs."""
+    """Some contexts and the words that follow them. The words of context c lie at ``pointers`` c to c + 1."""
 
-    nodes: EliasFano
-    counts: np.ndarray
+    contexts: EliasFano
+    pointers: EliasFano
+    words: EliasFano
+    values: np.ndarray
+    bits: int
 
     @classmethod
-    def merge(cls, parts: list[tuple[np.ndarray, np.ndarray]]) -> TrieRange:
-        keys, counts = (np.concatenate(p) for p in zip(*parts, strict=True))
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        return cls(EliasFano.of(keys[heads]), np.add.reduceat(counts[order], heads))
+    def of(cls, keys: np.ndarray, values: np.ndarray, bits: int) -> TrieRange:
+        """``keys`` are rising; their last ``bits`` bits name the word, those before them its context."""
+        context = keys >> np.uint64(bits)
+        heads, sizes = _runs(context)
+        number = np.repeat(np.arange(len(heads), dtype=np.uint64), sizes)
+        return cls(EliasFano.of(context[heads]), EliasFano.of(np.append(heads, len(keys))),
+                   EliasFano.of(number << np.uint64(bits) | keys & np.uint64((1 << bits) - 1)), values, bits)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Value of every key, 0 where it is no node."""
+        out = np.zeros(len(keys), self.values.dtype)
+        context = self.contexts.find(keys >> np.uint64(self.bits))
+        known = np.flatnonzero(context >= 0)
+        context = context[known]
+        wanted = context.astype(np.uint64) << np.uint64(self.bits) | keys[known] & np.uint64((1 << self.bits) - 1)
+        place = self.words.find(wanted, self.pointers.at(context).astype(np.int64), self.pointers.at(context + 1).astype(np.int64))
+        out[known[place >= 0]] = self.values[place[place >= 0]]
+        return out
+
+
+def to_scale(counts: np.ndarray) -> np.ndarray:
+    """Frequencies of 1 and more as one byte each."""
+    return np.minimum(1 + np.rint(STEPS * np.log2(counts)), 255).astype(np.uint8)
+
+
+def from_scale(values: np.ndarray) -> np.ndarray:
+    return np.where(values > 0, 2.0 ** ((values.astype(float) - 1) / STEPS), 0.0)
+
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(first token of every text and the end, token hashes): a text's words and its end."""
+    at, hashes = words(texts)
+    return at + np.arange(len(at)), np.insert(hashes, at[1:], END)
 
 
 def _ngrams(at: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]:
-    """Keys of the n-grams that end at each word, level by level; the
-    text's start stands in for words before it. The top two bits are the level."""
+    """Keys of the n-grams that end at each token, level by level; the text's start stands in for words before it.
+    The top two bits are the level. Longer n-grams have half of their bits from their context and half from all words."""
     place = np.arange(len(hashes)) - np.repeat(at[:-1], np.diff(at))
-    total = np.zeros(len(hashes), np.uint64)
-    for n in range(LEVELS):
-        before = np.zeros(len(hashes), np.uint64)
-        before[n:] = hashes[:len(hashes) - n]
-        total = total + np.where(place >= n, before, np.uint64(1)) * np.uint64(pow(0x9E3779B97F4A7C15, n + 1, 1 << 64))
-        yield (mix(total) >> np.uint64(2)) | np.uint64(n << 62)
+    yield mix(hashes) >> np.uint64(2)
+    context = np.zeros(len(hashes), np.uint64)
+    for n in range(1, LEVELS):
+        before = np.ones(len(hashes), np.uint64)
+        before[n:] = np.where(place[n:] >= n, hashes[:len(hashes) - n], np.uint64(1))
+        context = context + before * np.uint64(pow(0x9E3779B97F4A7C15, n + 1, 1 << 64))
+        cut = np.uint64(64 - HALF)
+        yield np.uint64(n << 62) | mix(context) >> cut << np.uint64(HALF) | mix(context + hashes) >> cut
 
 
 def _runs(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +197,8 @@ def _runs(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _range_starts(parts: int) -> np.ndarray:
-    """First key of every range: ``parts`` equal ones per level, and the root."""
-    return np.array([(level << 62) + (k << 62) // parts for level in range(LEVELS) for k in range(parts)] + [LEVELS << 62], np.uint64)
+    """First key of every range: ``parts`` equal ones per level."""
+    return np.array([(level << 62) + (k << (2 * HALF if level else 62)) // parts for level in range(LEVELS) for k in range(parts)], np.uint64)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -121,51 +220,80 @@ def _column(table: pa.Table, name: str) -> pa.Array:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+    """Numbers byte by byte, as most have only few bytes that are not 0."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, size: int) -> np.ndarray:
-    raw = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(raw.reshape(8, size).T).view("<i8")[:, 0]
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, width * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, size).T).view(kind)[:, 0]
 
 
-SENT = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("size", pa.int64()), ("first", pa.decimal128(20, 0)), ("width", pa.int32()),
-                  ("low", pa.binary()), ("high", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
-SENT_DDL = ("chunk long, part int, size long, first decimal(20,0), width int, low binary, high binary, counts binary, texts binary")
-ANSWER = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("size", pa.int64()), ("counts", pa.binary()), ("texts", pa.binary())])
+def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct keys, how often each occurs where ``learn`` is 1)."""
+    order = np.argsort(keys, kind="stable")
+    heads, _ = _runs(keys[order])
+    return keys[order][heads], np.add.reduceat(learn[order], heads) if len(heads) else heads
 
 
-def language_scores(documents: DataFrame, parts: int | None = None) -> DataFrame:
-    """(doc_id, n_words, score, perplexity) of every document.
-
-    ``score`` is the mean natural logarithm of the words' probabilities, each
-    given the two words before it, as all other documents use them: a
-    document's own n-grams are taken off the counts. Texts without words have no
-    score. Every level of the trie has ``parts`` ranges (default: half the
-    session's shuffle partitions), each of which must fit a task's memory."""
-    spark = documents.sparkSession
-    parts = parts or max(8, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
-    short_batches(spark)
+SENT = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("size", pa.int64()), ("first", pa.decimal128(20, 0)), ("width", pa.int32()),
+                  ("low", pa.binary()), ("high", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
+SENT_DDL = "chunk long, part int, size long, first decimal(20,0), width int, low binary, high binary, counts binary, texts binary"
+ANSWER = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("size", pa.int64()), ("found", pa.binary()), ("texts", pa.binary())])
+
+
+def _corpus_size(source: DataFrame) -> tuple[int, int, int]:
+    """(tokens, tokens to learn from, distinct ones of those)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            at, hashes = tokens(_column(chunk, "text"))
+            learn = np.repeat(_column(chunk, "learn").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(at))
+            keys, counts = _counted(hashes, learn)
+            keys, counts = np.append(keys[counts > 0].view(np.int64), 0), np.append(counts[counts > 0], 0)
+            every = np.zeros(len(keys), np.int64)
+            every[-1] = len(hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts), pa.array(every)], names=["word", "n", "every"])
+
+    by_word = source.mapInArrow(count, "word long, n long, every long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("every").alias("every"))
+    row = by_word.agg(F.sum("every"), F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    return row[0] or 0, row[1] or 0, row[2]
+
+
+def language_scores(documents: DataFrame, learn: str | None = None, parts: int | None = None) -> DataFrame:
+    """Every document's doc_id with
+
+    * ``n_tokens``: words (split at white space, A-Z in lower case) and one end;
+    * ``n_known``: those that occur in the texts learned from;
+    * ``train_tokens``: tokens learned from;
+    * ``base_score``: log10 probability of the text by single words;
+    * ``score``: log10 probability of the text by words in their context.
+
+    Rows where the boolean column ``learn`` is false or null are scored but not learned from (default: learn
+    from all). A null text is an empty one and has its end only. Every level of the trie has ``parts`` ranges
+    (default: by the size of the corpus)."""
+    short_batches(documents.sparkSession)
+    source = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+                              (F.coalesce(F.col(f"`{learn}`"), F.lit(False)) if learn else F.lit(True)).alias("learn"))
+    size, train_tokens, distinct = _corpus_size(source)
+    parts = parts or max(8, -(-size // RANGE_TOKENS))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = _range_starts(parts)
         for number, chunk in enumerate(_chunks(batches)):
             task = TaskContext.get().partitionId()
             name = (task << 32) + number
-            at, hashes = words(_column(chunk, "text"), NON_LETTERS)
-            levels = []
-            for ranked in _ngrams(at, hashes):
-                ranked.sort()
-                heads, counts = _runs(ranked)
-                levels.append((ranked[heads], counts))
-            levels.append((np.array([ROOT]), np.array([len(hashes)])))
-            keys, counts = (np.concatenate(x) for x in zip(*levels, strict=True))
-            cuts = np.append(np.searchsorted(keys, starts), len(keys))
+            at, hashes = tokens(_column(chunk, "text"))
+            learned = np.repeat(_column(chunk, "learn").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(at))
             rows = []
-            for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                if a < b:
-                    e = EliasFano.of(keys[a:b])
-                    rows.append((name, part, e.size, e.first, e.width, e.low, e.high, _packed(counts[a:b]), None))
+            for level, ngrams in enumerate(_ngrams(at, hashes)):
+                keys, counts = _counted(ngrams, learned)
+                own = starts[level * parts:(level + 1) * parts]
+                cuts = np.append(np.searchsorted(keys, own), len(keys))
+                for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True), level * parts):
+                    if a < b:
+                        e = EliasFano.of(keys[a:b])
+                        rows.append((name, part, e.size, e.first, e.width, e.low, e.high, _packed(counts[a:b]), None))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
                 out.write_table(chunk)
@@ -175,52 +303,45 @@ def language_scores(documents: DataFrame, parts: int | None = None) -> DataFrame
     def answer(asked: pa.Table) -> pa.Table:
         rows = asked.to_pylist()
         asking = [r for r in rows if r["texts"] is None]
-        out = [{n: r[n] for n in ANSWER.names} for r in rows if r["texts"] is not None]
+        out = [{n: r.get(n) for n in ANSWER.names} for r in rows if r["texts"] is not None]
         if asking:
-            keys = [EliasFano(r["size"], int(r["first"]), r["width"], r["low"], r["high"]).keys() for r in asking]
-            trie = TrieRange.merge([(k, _unpacked(r["counts"], r["size"])) for k, r in zip(keys, asking, strict=True)])
-            nodes = trie.nodes.keys()
-            out += [{"chunk": r["chunk"], "part": r["part"], "size": r["size"], "texts": None,
-                     "counts": _packed(trie.counts[np.searchsorted(nodes, k)])} for k, r in zip(keys, asking, strict=True)]
+            level = asking[0]["part"] // parts
+            sent = [EliasFano(r["size"], int(r["first"]), r["width"], r["low"], r["high"]).keys() for r in asking]
+            keys, counts = _counted(np.concatenate(sent), np.concatenate([_unpacked(r["counts"], r["size"], np.int64) for r in asking]))
+            keys, counts = keys[counts > 0], counts[counts > 0]
+            trie = TrieRange.of(keys, to_scale(counts) if level else counts, HALF if level else 62)
+            out += [{"chunk": r["chunk"], "part": r["part"], "size": r["size"], "texts": None, "found": _packed(trie.find(k))}
+                    for r, k in zip(asking, sent, strict=True)]
         return pa.Table.from_pylist(out, ANSWER)
 
     def score(answers: pa.Table) -> pa.Table:
         rows = answers.to_pylist()
         chunk = pa.ipc.open_stream(next(r["texts"] for r in rows if r["texts"] is not None)).read_all()
         found = sorted((r for r in rows if r["texts"] is None), key=lambda r: r["part"])
-        totals = np.concatenate([_unpacked(r["counts"], r["size"]) for r in found])
-        at, hashes = words(_column(chunk, "text"), NON_LETTERS)
-        sizes = np.diff(at)
-        logs = np.log(_probabilities(at, _ngrams(at, hashes), totals))
-        sums = np.concatenate([[0.0], np.cumsum(logs)])
-        means = np.where(sizes > 0, (sums[at[1:]] - sums[at[:-1]]) / np.maximum(sizes, 1), np.nan)
-        empty = sizes == 0
-        return pa.table({"doc_id": _column(chunk, "doc_id"), "n_words": pa.array(sizes, pa.int64()),
-                         "score": pa.array(means, mask=empty), "perplexity": pa.array(np.exp(-means), mask=empty)})
-
-    sent = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(ask, SENT_DDL)
-    answers = sent.groupBy("part").applyInArrow(answer, "chunk long, part int, size long, counts binary, texts binary")
-    return answers.groupBy("chunk").applyInArrow(score, "doc_id long, n_words long, score double, perplexity double")
-
-
-def _probabilities(at: np.ndarray, ngrams: Iterator[np.ndarray], totals: np.ndarray) -> np.ndarray:
-    """Probability of every word. ``totals`` has the counts of the distinct n-grams in key order, then of the root."""
-    sizes = np.diff(at)
-    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    first = np.zeros(len(text), bool)
-    first[at[:-1][sizes > 0]] = True
-    chance, context, done = np.full(len(text), UNSEEN), totals[-1] - sizes[text], 0
-    for level, keys in enumerate(ngrams):
-        order = np.argsort(keys, kind="stable")  # equal n-grams stay in text order
-        ranked, owner = keys[order], text[order]
-        new = np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)]
-        own = np.flatnonzero(new | np.append(True, owner[1:] != owner[:-1])[:len(ranked)])
-        del keys, ranked, owner
-        repeats = np.diff(np.append(own, len(order)))
-        others = np.empty(len(order))
-        others[order] = totals[np.cumsum(new) - 1 + done] - np.repeat(repeats, repeats)
-        done += int(new.sum())
-        # the first word of a text has no context but the root
-        chance = np.where(first & (level > 0), chance, (others + PRIOR * chance) / (context + PRIOR))
-        context = np.append(0.0, others)[:len(text)]
-    return chance
+        counts = [np.concatenate([_unpacked(r["found"], r["size"], np.uint8 if level else np.int64) for r in found if r["part"] // parts == level])
+                  for level in range(LEVELS)]
+        at, hashes = tokens(_column(chunk, "text"))
+        known, base, chance = _chances(at, hashes, [counts[0], *map(from_scale, counts[1:])], train_tokens + 0.5 * (distinct + 1))
+        return pa.table({"doc_id": _column(chunk, "doc_id"), "n_tokens": np.diff(at), "n_known": np.add.reduceat(known.astype(np.int64), at[:-1]),
+                         "train_tokens": np.full(len(at) - 1, train_tokens), "base_score": np.add.reduceat(np.log10(base), at[:-1]),
+                         "score": np.add.reduceat(np.log10(chance), at[:-1])})
+
+    answers = source.mapInArrow(ask, SENT_DDL).groupBy("part").applyInArrow(answer, "chunk long, part int, size long, found binary, texts binary")
+    return answers.groupBy("chunk").applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def _chances(at: np.ndarray, hashes: np.ndarray, counts: list[np.ndarray], total: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(whether it is known, probability by itself, probability in its context) of every token. ``counts`` has those of the
+    distinct n-grams of every level in key order."""
+    first = np.zeros(len(hashes), bool)
+    first[at[:-1]] = True
+    for level, keys in enumerate(_ngrams(at, hashes)):
+        own = counts[level][np.unique(keys, return_inverse=True)[1]]
+        if level == 0:
+            known, base = own > 0, (own + 0.5) / total
+            chance = base
+        else:  # the first word of a text has no context
+            chance = np.where(first, chance, (own + PRIOR * chance) / (context + PRIOR))
+        context = np.append(0.0, own)[:len(own)]
+    return known, base, chance

@@ -14,6 +14,7 @@ from stallwise.llm import decontamination, jaccard, language, mixing, pages, phr
 from stallwise.llm.text import held_out
 
 LABEL_FOLDS, LABEL_FOLD = 4, 2
+TEXT_FOLDS, TEXT_FOLD = 5, 1
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
@@ -63,8 +64,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id, n_words, score, perplexity: how usual each document's wording is among all others."""
-    return language.language_scores(table(spark, folder, "documents"))
+    """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score: how likely each document's wording is,
+    learned from all documents but those of one fold."""
+    held = held_out("doc_id", TEXT_FOLDS, TEXT_FOLD)
+    documents = table(spark, folder, "documents").select("doc_id", "text", (~held).alias("learn"))
+    return language.language_scores(documents, "learn").select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
