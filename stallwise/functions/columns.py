@@ -54,10 +54,12 @@ def code_number(code: str | Column, offset: int = 4) -> Column:
 
 
 def or_default(c: str | Column, default) -> Column:
-    """The shop's ``x || default``: null, '' and 0 all take the default."""
+    """``c``, or the default where it is null, an empty text or the number 0 (0.00 too). The text '0' stays."""
     c = col(c)
     d = default if isinstance(default, Column) else F.lit(default)
-    return F.when(c.isNull() | (c.cast("string").isin("", "0")), d).otherwise(c)
+    text = c.cast("string")
+    empty = F.when(F.typeof(c) == "string", text == "").otherwise(text.try_cast("double") == 0)
+    return F.when(c.isNull() | empty, d).otherwise(c)
 
 
 def blank(c: str | Column) -> Column:

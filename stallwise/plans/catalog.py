@@ -215,7 +215,7 @@ def categories_by_name(spark: SparkSession, source: str | ShopTables) -> DataFra
 
 
 CATEGORY_WALK_SQL = """
-WITH RECURSIVE walk(category_id, head, next_id, depth, visited, names) AS (
+WITH RECURSIVE walk(category_id, head, next_id, depth, visited, names) MAX RECURSION LEVEL {levels} AS (
   SELECT category_id, category_id, parent_category_id, 0, array(category_id), array(name) FROM {category}
   UNION ALL
   SELECT w.category_id, c.category_id, c.parent_category_id, w.depth + 1,
@@ -232,10 +232,11 @@ FROM walk GROUP BY category_id
 def category_tree_paths(spark: SparkSession, source: str | ShopTables) -> DataFrame:
     """Root, depth and 'root > ... > category' path of every category, walking
     parents while they exist and were not visited on this walk (so a cycle
-    stops). A recursive query: each step joins every walk's head to its parent."""
+    stops). A recursive query: each step joins every walk's head to its parent.
+    No walk is longer than there are categories."""
     t = shop_tables(spark, source)
     category = t.category.select("category_id", "name", "parent_category_id")
-    return spark.sql(CATEGORY_WALK_SQL, category=category)
+    return spark.sql(CATEGORY_WALK_SQL, category=category, levels=category.count() + 2)
 
 
 # SQL (DuckDB dialect) stating what each query returns; the tests compare the queries with it.

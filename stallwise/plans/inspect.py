@@ -2,8 +2,9 @@
 values as display text, with the shop's display defaults for empty values.
 
 Text that is null or empty shows 'N/A'; money shows two decimals and '0.00'
-when empty; ratings '0.0'; flags and optional codes 'None'; long text is cut
-with an ellipsis. One output row per table row: (table, key, shown), where
+when empty; ratings '0.0'; flags and optional codes 'None'. Product descriptions
+and delivery addresses are shortened, all other text is shown whole. One output
+row per table row: (table, key, shown), where
 ``shown`` maps column name to display text.
 """
 
@@ -19,20 +20,24 @@ from stallwise.functions.columns import ellipsis
 from stallwise.sources.schemas import PRIMARY_KEYS, SCHEMAS
 from stallwise.sources.tables import ShopTables, shop_tables
 
-TEXT_LIMIT = 50  # long text is cut to this many characters and '...'
+# How the two fields that can be very long are shortened.
+SHORTENED = {
+    ("product", "description"): lambda text: ellipsis(text, 50),
+    ("shop_order", "delivery_address"): lambda text: F.when(text != "", F.concat(F.left(text, F.lit(30)), F.lit("..."))),
+}
 
 # Columns whose empty value shows something other than 'N/A'.
 EMPTY_SHOWN = {"rating": "0.0", "authorisation": "None", "parent_category_id": "None", "category_id": "None"}
 
 
-def shown(name: str, dtype: T.DataType) -> Column:
-    """Display text of one column."""
+def shown(table: str, name: str, dtype: T.DataType) -> Column:
+    """Display text of one column of a table."""
     c = F.col(name)
     if isinstance(dtype, T.DecimalType):
         return F.coalesce(c.cast("string"), F.lit(EMPTY_SHOWN.get(name, "0.00")))
     text = c.cast("string")
-    if isinstance(dtype, T.StringType):
-        text = ellipsis(text, TEXT_LIMIT)
+    if (table, name) in SHORTENED:
+        text = SHORTENED[table, name](text)
     empty = EMPTY_SHOWN.get(name, "N/A")
     return F.when(text.isNull() | (text == ""), F.lit(empty)).otherwise(text)
 
@@ -42,7 +47,7 @@ def listing(t: ShopTables, table: str) -> DataFrame:
     schema = SCHEMAS[table]
     pairs = []
     for f in schema.fields:
-        pairs += [F.lit(f.name), shown(f.name, f.dataType)]
+        pairs += [F.lit(f.name), shown(table, f.name, f.dataType)]
     return t[table].select(F.lit(table).alias("table"), F.col(PRIMARY_KEYS[table]).cast("string").alias("key"),
                            F.create_map(*pairs).alias("shown"))
 

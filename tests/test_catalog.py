@@ -26,3 +26,11 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, fn, sql):
     for folder in (sf001, odd):
         assert_same(fn(spark, folder), folder, sql)
+
+
+def test_category_paths_of_any_depth(spark, scratch):
+    # a made-up chain of 130 categories
+    rows = [(i, f"c{i}", "", i - 1 if i > 1 else None) for i in range(1, 131)]
+    spark.createDataFrame(rows, "category_id long, name string, description string, parent_category_id long").coalesce(1).write.parquet(f"{scratch}/category.parquet")
+    deepest = catalog.category_tree_paths(spark, scratch).orderBy("category_id").collect()[-1]
+    assert (deepest.category_id, deepest.root_id, deepest.depth) == (130, 1, 129) and deepest.path.startswith("c1 > c2 > ")

@@ -41,3 +41,16 @@ def test_inspect_tables_defaults(spark, odd):
     assert roots and all(v["name"] != "" for v in cat.values())
     weights = [r["shown"]["weight"] for r in df.filter("table = 'product'").collect()]
     assert "0.00" in weights or all(w is not None for w in weights)
+
+
+def test_listings_shorten_descriptions_and_addresses_only(spark, odd):
+    t = ShopTables(spark, odd)
+    listed = inspect.inspect_tables(spark, odd)
+    for table, name, key, limit in [("product", "description", "id", 50), ("shop_order", "delivery_address", "order_num", 30), ("review", "comment", "review_id", None)]:
+        wanted = []
+        for r in t[table].select(key, name).collect():
+            text = r[name] or "N/A"
+            cut = limit and r[name] and (len(text) > limit or limit == 30)
+            wanted.append((r[key], text[:limit] + "..." if cut else text))
+        found = [(r.key, r.shown[name]) for r in listed.filter(F.col("table") == table).collect()]
+        assert sorted(found, key=str) == sorted(wanted, key=str)

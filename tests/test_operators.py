@@ -64,6 +64,12 @@ def test_column_helpers(spark):
     assert [tuple(r) for r in got] == [(1234, "00007", "dflt", 1), (0, "123456", "dflt", 5), (0, "00012", "x", 1)]
 
 
+def test_defaults_replace_numbers_of_value_zero_but_no_text(spark):
+    df = spark.sql("SELECT '0' AS text, CAST(0 AS DECIMAL(10,2)) AS zero, CAST(0.5 AS DECIMAL(10,2)) AS half, DATE'2024-01-01' AS day")
+    got = df.select(*[or_default(c, F.lit(None)).alias(c) for c in df.columns]).first()
+    assert (got.text, got.zero, str(got.half), str(got.day)) == ("0", None, "0.50", "2024-01-01")
+
+
 def test_top_n_per_group_with_a_hot_group(spark):
     rows = [("hot", i % 97, f"p{i:05d}") for i in range(5000)] + [("cold", 1, "x"), ("cold", 2, "y")]
     df = spark.createDataFrame(rows, "g string, v int, code string").repartition(7)
