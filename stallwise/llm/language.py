@@ -124,8 +124,9 @@ class EliasFano:
             top[open_[~less]] = middle[~less]
             open_ = open_[low[open_] < top[open_]]
         found = np.full(len(numbers), -1)
-        maybe = np.flatnonzero(low < last)
-        maybe = maybe[self.at(low[maybe]) == numbers[maybe]]
+        inside = (numbers >= np.uint64(self.first)) & (rest >> np.uint64(self.width) < np.uint64(steps))
+        maybe = np.flatnonzero((low < last) & inside)
+        maybe = maybe[self._low(low[maybe]) == wanted[maybe]]  # the high bits are equal here
         found[maybe] = low[maybe]
         return found
 
@@ -150,14 +151,17 @@ class TrieRange:
                    EliasFano.of(number << np.uint64(bits) | keys & np.uint64((1 << bits) - 1)), values, bits)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Value of every key, 0 where it is no node."""
+        """Value of every key, 0 where it is no node. ``keys`` are rising, so each context is looked up once."""
         out = np.zeros(len(keys), self.values.dtype)
-        context = self.contexts.find(keys >> np.uint64(self.bits))
-        known = np.flatnonzero(context >= 0)
-        context = context[known]
-        wanted = context.astype(np.uint64) << np.uint64(self.bits) | keys[known] & np.uint64((1 << self.bits) - 1)
-        place = self.words.find(wanted, self.pointers.at(context).astype(np.int64), self.pointers.at(context + 1).astype(np.int64))
-        out[known[place >= 0]] = self.values[place[place >= 0]]
+        context = keys >> np.uint64(self.bits)
+        heads, sizes = _runs(context)
+        number = self.contexts.find(context[heads])
+        known = number >= 0
+        asked, number, sizes = np.flatnonzero(np.repeat(known, sizes)), number[known], sizes[known]
+        begin, end = (np.repeat(self.pointers.at(n).astype(np.int64), sizes) for n in (number, number + 1))
+        wanted = np.repeat(number.astype(np.uint64) << np.uint64(self.bits), sizes) | keys[asked] & np.uint64((1 << self.bits) - 1)
+        place = self.words.find(wanted, begin, end)
+        out[asked[place >= 0]] = self.values[place[place >= 0]]
         return out
 
 
