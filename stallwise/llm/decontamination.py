@@ -1,8 +1,8 @@
 """Find benchmark items that documents contain, also reworded.
 
 Passages are compared in a latent space: a randomised singular value
-decomposition of TF-IDF word vectors, fitted on a sample of passages. Every run of
-words of every document that lies close to an item (by cosine) is then checked
+decomposition of TF-IDF word vectors, fitted on the passages of all documents. Every
+run of words of every document that lies close to an item (by cosine) is then checked
 in order of words: the longest common subsequence must cover most of the item,
 and so must the end of the item, where its answer stands.
 """
@@ -17,40 +17,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.text import NON_LETTERS, short_batches, slice_words, slices, stored, words
+from stallwise.llm.text import NON_LETTERS, mix, short_batches, slice_words, slices, stored, words
 
 TERM_BITS = 13
 RANK = 64
-SAMPLE_DOCUMENTS = 4000
-SAMPLE_PASSAGE = 64
+PASSAGE = 64
+SKETCH = 256  # random sums of passages that stand for all of them; a power of two
+TERMS_AT_ONCE = 16
 
 
 def _columns(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
-def _passages(at: np.ndarray, columns: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, column) of the distinct words in every run of ``length`` words of each text."""
-    text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    runs = np.concatenate([[0], np.cumsum(-(-np.diff(at) // length))])
-    passage = runs[text] + (np.arange(len(columns)) - at[text]) // length
-    found = np.unique(passage * size + columns)
-    return found // size, found % size
-
-
-def _over_tasks(sample: DataFrame, work, shape: tuple[int, int]) -> np.ndarray:
-    """Sum of what ``work`` makes of every batch of texts; one matrix per task reaches the driver at most."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.float32)
-        for batch in batches:
-            for _, _, data, offsets in slices(batch.column(0)):
-                total += work(*slice_words(data, offsets, NON_LETTERS))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
-
-    out = np.zeros(shape, np.float64)
-    for row in sample.mapInArrow(run, "total binary").toLocalIterator():
-        out += np.frombuffer(row.total, np.float32).reshape(shape)
-    return out
+def _sketch(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """(term, SKETCH + 1): every passage of the texts added, with a random sign, to one of SKETCH columns, and in how many
+    passages each term is. Passages have length 1: long ones do not bend the space. The draw depends on ``seed`` and
+    the passage's place in its text alone."""
+    total = np.zeros((1 << TERM_BITS, SKETCH + 1), np.float32)
+    for batch in batches:
+        seeds = batch.column("seed").to_numpy().view(np.uint64)
+        for first, end, data, offsets in slices(batch.column("text")):
+            at, hashes = slice_words(data, offsets, NON_LETTERS)
+            sizes = np.diff(at)
+            runs = -(-sizes // PASSAGE)
+            before = np.cumsum(runs) - runs
+            passage = np.repeat(before, sizes) + (np.arange(len(hashes)) - np.repeat(at[:-1], sizes)) // PASSAGE
+            found = np.sort(passage << TERM_BITS | _columns(hashes))
+            found = found[np.diff(found, prepend=-1) != 0]
+            passage, term = found >> TERM_BITS, found & ((1 << TERM_BITS) - 1)
+            draw = mix(np.repeat(seeds[first:end], runs) + np.arange(runs.sum(), dtype=np.uint64) - np.repeat(before, runs).astype(np.uint64))
+            share = (1 - 2 * (draw & np.uint64(1)).astype(np.float32)) / np.sqrt(np.maximum(np.bincount(passage, minlength=len(draw)), 1))
+            column = (draw >> np.uint64(32)).astype(np.int64) % SKETCH
+            np.add.at(total.reshape(-1), term * (SKETCH + 1) + column[passage], share.astype(np.float32)[passage])
+            total[:, SKETCH] += np.bincount(term, minlength=len(total))
+    return total
+
+
+def _partial_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = _sketch(batches).reshape(-1, TERMS_AT_ONCE * (SKETCH + 1))
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
+                                     names=["part", "total"])
+
+
+def _add_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, total in zip(batch.column("part").to_pylist(), batch.column("total"), strict=True):
+            sums[part] = sums.get(part, 0.0) + np.frombuffer(total.as_buffer(), np.float32).astype(np.float64)
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.astype(np.float32).tobytes() for x in sums.values()], pa.binary())],
+                                     names=["part", "total"])
 
 
 @dataclass(frozen=True)
@@ -60,44 +76,19 @@ class LatentSpace:
     vectors: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, rank: int = RANK, sample_documents: int = SAMPLE_DOCUMENTS, power: int = 2) -> LatentSpace:
-        """Fit on the passages of at most ``sample_documents`` documents, chosen by hash."""
-        sample = stored(documents.select("text").filter("text is not null").orderBy(F.xxhash64("text")).limit(sample_documents)
-                        .repartition(4))
-        size = 1 << TERM_BITS
-
-        def count(at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-            text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            seen = np.unique(text * size + _columns(hashes)) % size
-            return np.bincount(seen, minlength=size).astype(np.float32)[:, None]
-
-        df = _over_tasks(sample, count, (size, 1))[:, 0]
-        idf = np.log((df.max(initial=0) + 2) / (df + 1)).astype(np.float32)
-
-        def gram(basis: np.ndarray) -> np.ndarray:
-            """A'A times the basis, A being the passages by terms."""
-            def part(at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-                out = np.zeros(basis.shape, np.float32)
-                passage, column = _passages(at, _columns(hashes), SAMPLE_PASSAGE, size)
-                if len(column):
-                    starts = np.flatnonzero(np.diff(passage, prepend=-1))
-                    # passages have length 1: long or repetitive ones do not bend the space
-                    lengths = np.maximum(np.add.reduceat(idf[column] ** 2, starts), 1e-9)
-                    sums = np.add.reduceat((idf[:, None] * basis)[column], starts) / lengths[:, None]
-                    row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(column))))
-                    order = np.argsort(column, kind="stable")
-                    heads = np.flatnonzero(np.diff(column[order], prepend=-1))
-                    out[column[order][heads]] = np.add.reduceat(sums[row[order]], heads)
-                return out * idf[:, None]
-            return _over_tasks(sample, part, basis.shape)
-
-        basis = np.linalg.qr(np.random.default_rng(5).normal(size=(size, rank)))[0].astype(np.float32)
-        for _ in range(power):
-            basis = np.linalg.qr(gram(basis))[0].astype(np.float32)
-        values, turn = np.linalg.eigh(basis.T @ gram(basis))
+    def fit(cls, documents: DataFrame, rank: int = RANK) -> LatentSpace:
+        """Fit on all passages of all documents, read once. The driver gets their sum, whose size is fixed."""
+        short_batches(documents.sparkSession)
+        texts = documents.filter("text is not null").select(F.xxhash64("doc_id").alias("seed"), "text")
+        sums = (texts.mapInArrow(_partial_sketches, "part int, total binary").repartition("part")
+                .mapInArrow(_add_sketches, "part int, total binary").collect())
+        total = np.zeros((1 << TERM_BITS, SKETCH + 1), np.float32)
+        for row in sums:
+            total[row.part * TERMS_AT_ONCE:(row.part + 1) * TERMS_AT_ONCE] = np.frombuffer(row.total, np.float32).reshape(TERMS_AT_ONCE, -1)
+        idf = np.log((total[:, SKETCH].max() + 2) / (total[:, SKETCH] + 1))[:, None]
+        basis, values, _ = np.linalg.svd(idf * total[:, :SKETCH], full_matrices=False)
         # dividing by the singular values keeps common words from making all passages alike
-        scale = 1 / np.sqrt(np.maximum(values, values.max(initial=0) * 1e-6 + 1e-12))
-        return cls((idf[:, None] * (basis @ turn) * scale).astype(np.float32))
+        return cls((idf * basis[:, :rank] / np.maximum(values[:rank], values[0] * 1e-3 + 1e-6)).astype(np.float32))
 
 
 def common_words(one: list[int], other: list[int]) -> int:
@@ -144,31 +135,41 @@ def _find_block(documents: DataFrame, items: DataFrame, space: LatentSpace, cosi
     for size, own in spans.items():
         sums = np.array([space.vectors[_columns(texts[i])].sum(0) for i in own])
         directions[size] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    has = np.zeros((len(texts), 1 << TERM_BITS >> 3), np.uint8)  # a bit for every column that an item has words in
+    for i, text in enumerate(texts):
+        np.bitwise_or.at(has[i], _columns(text) >> 3, (1 << (_columns(text) & 7)).astype(np.uint8))
     model = documents.sparkSession.sparkContext.broadcast(
-        (space.vectors, spans, directions, [t.tolist() for t in texts], rows["item_id"].tolist()))
+        (space.vectors, spans, directions, [t.tolist() for t in texts], rows["item_id"].tolist(), has))
     short_batches(documents.sparkSession)
 
     def search(at: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        vectors, spans, directions, texts, ids = model.value
+        vectors, spans, directions, texts, ids, has = model.value
+        columns = _columns(hashes)
         sums = np.zeros((len(hashes) + 1, vectors.shape[1]), np.float32)
-        np.cumsum(vectors[_columns(hashes)], axis=0, out=sums[1:])
+        np.cumsum(vectors[columns], axis=0, out=sums[1:])
         for size, own in spans.items():
-            step = max(1, size // 4)
+            step, own = max(1, size // 4), np.array(own)
+            least_words = common * np.array([len(texts[i]) for i in own])
             starts = [np.arange(a, max(b - size, a) + step, step) for a, b in zip(at[:-1], at[1:], strict=True)]
             text = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
             starts = np.minimum(np.concatenate([*starts, np.zeros(0, np.int64)]), at[1:][text])
             ends = np.minimum(starts + size, at[1:][text])
-            places = sums[ends] - sums[starts]
-            least = (cosine * np.sqrt(np.einsum("ij,ij->i", places, places)) + 1e-9)[:, None]
-            for k in range(0, len(places), 4096):
-                for p, i in zip(*np.nonzero(places[k:k + 4096] @ directions[size].T >= least[k:k + 4096]), strict=True):
-                    item, p = texts[own[i]], p + k
-                    low, high = max(starts[p] - step, at[text[p]]), min(ends[p] + step, at[text[p] + 1])
-                    passage = hashes[low:high].tolist()
+            lows, highs = np.maximum(starts - step, at[text]), np.minimum(ends + step, at[text + 1])
+            for k in range(0, len(starts), 4096):
+                places = sums[ends[k:k + 4096]] - sums[starts[k:k + 4096]]
+                least = (cosine * np.sqrt(np.einsum("ij,ij->i", places, places)) + 1e-9)[:, None]
+                p, i = np.nonzero(places @ directions[size].T >= least)
+                # a passage with too few of the item's words cannot have them in order
+                word = lows[p + k][:, None] + np.arange(size + 2 * step)
+                column = columns[np.minimum(word, len(columns) - 1)]
+                shared = (has[own[i][:, None], column >> 3] >> (column & 7) & 1 & (word < highs[p + k][:, None])).sum(1)
+                enough = shared >= least_words[i] - 1e-6
+                for p, i in zip(p[enough] + k, own[i[enough]], strict=True):
+                    item, passage = texts[i], hashes[lows[p]:highs[p]].tolist()
                     share = common_words(item, passage) / len(item)
                     end = item[-answer_words:]
                     if share >= common and common_words(end, passage) >= answer_common * len(end):
-                        yield int(text[p]), ids[own[i]], share
+                        yield int(text[p]), ids[i], share
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,10 +4,12 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stallwise.llm import chat, decontamination, fingerprints, jaccard, mixing, pages, quality, toxicity, urls
+from stallwise.llm.text import NON_LETTERS, words
 
 DOCS = "doc_id long, text string, source string, score string"
 
@@ -80,6 +82,14 @@ def test_benchmark_items_are_found_also_reworded(spark, odd_docs):
     assert decontamination.without_items(odd_docs, benchmark).count() == 7
 
 
+def test_benchmark_search_learns_from_every_document(spark):
+    """Each of 6,000 documents has a word of its own; but for a few that cancel each other, these words have a position."""
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.format_string("own%d and common words", "id").alias("text"))
+    vectors = decontamination.LatentSpace.fit(docs).vectors
+    _, hashes = words(pa.array([f"own{i}" for i in range(6000)]), NON_LETTERS)
+    assert np.mean(np.abs(vectors[decontamination._columns(hashes)]).max(1) > 0) > 0.99
+
+
 def test_mixing_follows_weights(spark, odd_docs):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 5000, "big").otherwise("small").alias("source"))
     n = {r.source: r["count"] for r in mixing.mix_sources(docs, {"big": 1, "small": 2}).groupBy("source").count().collect()}
