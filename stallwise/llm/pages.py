@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallwise.llm.text import map_texts
+from stallwise.llm.text import map_texts, slice_words, slices
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -110,7 +110,7 @@ _codes: dict[tuple[str, int], np.ndarray] = {}
 
 
 def _code(name: str, size: int) -> np.ndarray:
-    """A fixed random direction for a mark or word."""
+    """A fixed random direction for a mark."""
     if (name, size) not in _codes:
         if len(_codes) > 50_000:
             _codes.clear()
@@ -118,12 +118,30 @@ def _code(name: str, size: int) -> np.ndarray:
     return _codes[name, size]
 
 
-def describe(block: tuple[list[str], str, float]) -> np.ndarray:
-    marks, text, linked = block
-    words = text[:400].split()[:12]
-    path = sum((_code(m, PATH_SIZE) for m in marks), np.zeros(PATH_SIZE, np.float32))
-    said = sum((_code(w.lower(), WORD_SIZE) for w in words), np.zeros(WORD_SIZE, np.float32)) / max(1, len(words))
-    return np.concatenate([path / 2, said, [np.log1p(len(text)) / 5, linked, 1.0]]).astype(np.float32)
+#: A fixed random direction for every word, found by its hash.
+WORD_CODES = np.random.default_rng(11).normal(size=(1 << 14, WORD_SIZE)).astype(np.float32)
+
+
+def _said(texts: pa.Array) -> np.ndarray:
+    """Mean direction of all words of every text."""
+    out = np.zeros((len(texts), WORD_SIZE), np.float32)
+    for first, end, data, offsets in slices(texts):
+        at, hashes = slice_words(data, offsets)
+        sizes = np.diff(at)
+        if len(hashes):
+            codes = WORD_CODES[(hashes >> np.uint64(50)).astype(np.int64)]
+            out[first:end][sizes > 0] = np.add.reduceat(codes, at[:-1][sizes > 0]) / sizes[sizes > 0][:, None]
+    return out
+
+
+def describe(found: list[tuple[list[str], str, float]]) -> np.ndarray:
+    """One row for every block: its marks, all its words, its length and its share of linked text."""
+    out = np.ones((len(found), PATH_SIZE + WORD_SIZE + 3), np.float32)
+    for row, (marks, text, linked) in zip(out, found, strict=True):
+        row[:PATH_SIZE] = sum((_code(m, PATH_SIZE) for m in marks), np.zeros(PATH_SIZE, np.float32)) / 2
+        row[-3:-1] = np.log1p(len(text)) / 5, linked
+    out[:, PATH_SIZE:-3] = _said(pa.array([text for _, text, _ in found], pa.large_string()))
+    return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -243,7 +261,7 @@ def _layout(rng: np.random.Generator, words: np.ndarray) -> tuple[np.ndarray, np
     if rng.random() < 0.4:
         inside += [b for b in part(False, f"{main} {rng.choice(PARTS[False][3:24])}", 4)] + part(True, main, 8)
     found = others(rng.integers(0, 4)) + inside + others(rng.integers(0, 4))
-    return np.array([describe(b) for b, _ in found]), np.array([float(y) for _, y in found], np.float32)
+    return describe([b for b, _ in found]), np.array([float(y) for _, y in found], np.float32)
 
 
 def extract_text(pages: DataFrame, column: str = "html", keep: list[str] | None = None, sample_pages: int = 50) -> DataFrame:
@@ -253,7 +271,7 @@ def extract_text(pages: DataFrame, column: str = "html", keep: list[str] | None
     and character references are decoded. Null and empty pages, and pages
     without an article, give an empty text. The words for training come
     from at most ``sample_pages`` pages. Columns named like a new one are replaced."""
-    sample = pages.select(F.substring(F.col(f"`{column}`"), 1, 20_000).alias("page")).filter("page is not null")
+    sample = pages.select(F.col(f"`{column}`").alias("page")).filter("page is not null")
     sample = sample.orderBy(F.xxhash64("page")).limit(sample_pages).collect()
     words = sorted({w for row in sample for _, text, _ in blocks(row.page) for w in text.split()}) or ["text"]
     model = pages.sparkSession.sparkContext.broadcast(BlockLabeller.fit(words))
@@ -262,7 +280,8 @@ def extract_text(pages: DataFrame, column: str = "html", keep: list[str] | None
         out = []
         for k in range(0, len(texts), 256):
             found = [blocks(page) for page in texts[k:k + 256].to_pylist()]
-            odds = model.value.label([np.array([describe(b) for b in page]) for page in found])
+            rows = describe([b for page in found for b in page])
+            odds = model.value.label(np.split(rows, np.cumsum([len(page) for page in found])[:-1]))
             out += [" ".join(b[1] for b, p in zip(page, own, strict=True) if p >= 0.5) for page, own in zip(found, odds, strict=True)]
         return [pa.array(out, pa.string()), pa.array([len(t) for t in out], pa.int64())]
 

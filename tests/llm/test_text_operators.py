@@ -128,6 +128,12 @@ def test_page_text_without_page_parts(spark):
     assert found[1] == (wanted, len(wanted)) and found[2] == found[3] == ("", 0)
 
 
+def test_page_blocks_are_described_by_all_their_words():
+    start = text(1, 300)
+    one, other, again = pages.describe([(["p"], f"{start} {end}", 0.0) for end in ("left", "gone", "left")])
+    assert (one == again).all() and (one != other).any()
+
+
 @pytest.mark.parametrize("tag", ["svg", "math", "select", "object", "canvas", "noscript"])
 def test_page_text_goes_on_after_an_element_left_open(tag):
     page = f"<body><article><p>One <{tag}>two</p><p>three</p></article><script>x = '<p>no'"
