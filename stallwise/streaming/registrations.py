@@ -1,9 +1,9 @@
 """Registration attempts over the audit log as a stream.
 
 * ``registration_expiry``: every attempt is confirmed when a success for the same e-mail
-  comes within 30 s (inclusive), else it expires. A stateful processor per e-mail keeps the
-  attempts and successes that can still meet, and a timer drops them when rows that late no
-  longer count. An attempt is reported when it arrives and again when its success does; the
+  comes within 30 s (inclusive), else it expires. E-mails are dealt into groups; a stateful
+  processor per group keeps the attempts and successes that can still meet, and a timer drops
+  them when rows that late no longer count. An attempt is reported when it arrives and again when its success does; the
   latest report counts.
 * ``expiry_counts``: expired attempts per 10-second window of expiry time.
 * ``latest_registration_attempt``: per e-mail the newest attempt and the
@@ -12,9 +12,9 @@
 
 from __future__ import annotations
 
-import bisect
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +31,11 @@ LATE_LIMIT = "7 hours"  # rows arrive up to 6 hours late; the watermark waits a
 LATEST_SCHEMA = "email string, log_id long, attempt_at timestamp, attempts long"
 DECISION_SCHEMA = "log_id long, email string, attempt_at timestamp, confirmed boolean, confirmed_at timestamp"
 
-NEVER = -(1 << 62)  # stands for no confirmation in the processor's rows and state
+GROUPS = 1024  # of e-mails; a checkpoint can only go on with the number it began with
+
+NONE = -(1 << 62)  # in the processor's rows and state: no confirmation, or the log_id of a success
 _REPORT = "log_id long, email string, attempt_us long, confirmed_us long"
-_STATE = "ids array<long>, attempts array<long>, confirmed array<long>, successes array<long>"
+_STATE = "emails array<string>, ids array<long>, times array<long>, confirmed array<long>"
 
 
 def attempts_of(log: DataFrame) -> DataFrame:
@@ -52,43 +54,39 @@ def registration_events(spark: SparkSession, source: str) -> DataFrame:
     return attempts_of(log).select("email", "at", "log_id").union(successes)
 
 
+def first_successes(email: np.ndarray, at: np.ndarray, success: np.ndarray, within: int) -> np.ndarray:
+    """For every row the time of its e-mail's first success from then on, NONE when none comes within the limit."""
+    order = np.lexsort((success, at, email))
+    following = np.minimum.accumulate(np.where(success[order], np.arange(len(order)), len(order))[::-1])[::-1]
+    after = order[np.minimum(following, len(order) - 1)]
+    meets = success[after] & (email[after] == email[order]) & (at[after] <= at[order] + within)
+    first = np.empty(len(order), np.int64)
+    first[order] = np.where(meets, at[after], NONE)
+    return first
+
+
 def decide_attempts(within_us: int):
-    """The processor of one e-mail's events."""
+    """The processor of the events of one group of e-mails."""
 
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ids, attempts, confirmed, successes = state.get if state.exists else ([], [], [], [])
-        open_attempts = {i: (at, None if ok == NEVER else ok) for i, at, ok in zip(ids, attempts, confirmed)}
-        met = set(successes)
-        reports = []
+        emails, *numbers = state.get if state.exists else ([], [], [], [])
+        ids, times, confirmed = (np.array(x, np.int64) for x in numbers)
+        parts = [pd.DataFrame({"email": pd.Series(emails, dtype=object), "log_id": ids, "at_us": times, "before": confirmed, "arrived": False})]
         if not state.hasTimedOut:
-            arrived = {}
-            for batch in batches:
-                for i, at in zip(batch["log_id"], batch["at_us"]):
-                    if pd.isna(i):
-                        met.add(int(at))
-                    elif int(i) not in open_attempts:
-                        arrived[int(i)] = (int(at), None)
-            times = sorted(met)
-            for i, (at, before) in (open_attempts | arrived).items():
-                after = bisect.bisect_left(times, at)
-                first = times[after] if after < len(times) and times[after] <= at + within_us else None
-                if i in arrived or first != before:
-                    reports.append((i, key[0], at, first))
-                open_attempts[i] = (at, first)
+            parts += [batch[["email", "log_id", "at_us"]].assign(before=NONE, arrived=True) for batch in batches]
+        rows = pd.concat([p for p in parts if len(p)] or parts, ignore_index=True).drop_duplicates(["email", "log_id", "at_us"])
+        success = (rows["log_id"] == NONE).to_numpy()
+        rows["confirmed_us"] = first_successes(pd.factorize(rows["email"])[0], rows["at_us"].to_numpy(), success, within_us)
+        reports = rows[~success & (rows["arrived"] | (rows["confirmed_us"] != rows["before"]))]
         # what is older than the watermark by more than the limit can meet nothing that still counts
-        oldest = state.getCurrentWatermarkMs() * 1000 - within_us
-        open_attempts = {i: x for i, x in open_attempts.items() if x[0] >= oldest}
-        met = {s for s in met if s >= oldest}
-        if open_attempts or met:
-            rows = list(open_attempts.items())
-            state.update(([i for i, _ in rows], [x[0] for _, x in rows], [NEVER if x[1] is None else x[1] for _, x in rows], sorted(met)))
-            last = max([x[0] for _, x in rows] + sorted(met))
-            state.setTimeoutTimestamp(max((last + within_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        kept = rows[rows["at_us"] >= state.getCurrentWatermarkMs() * 1000 - within_us]
+        if len(kept):
+            state.update(tuple(kept[c].tolist() for c in ("email", "log_id", "at_us", "confirmed_us")))
+            state.setTimeoutTimestamp(max((int(kept["at_us"].max()) + within_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        if reports:
-            yield pd.DataFrame({"log_id": [r[0] for r in reports], "email": key[0], "attempt_us": [r[2] for r in reports],
-                                "confirmed_us": [NEVER if r[3] is None else r[3] for r in reports]})
+        if len(reports):
+            yield reports[["log_id", "email", "at_us", "confirmed_us"]].rename(columns={"at_us": "attempt_us"})
 
     return decide
 
@@ -97,11 +95,13 @@ def start_registration_expiry(spark: SparkSession, source: str, out: str, checkp
                               late_limit: str = LATE_LIMIT, available_now: bool = True) -> StreamingQuery:
     """Report attempts and their confirmations to ``out``; ``read_decisions`` gives one row per attempt."""
     events = (registration_events(spark, source).withWatermark("at", late_limit)
-              .select(F.coalesce("email", F.concat(F.lit("\n"), "log_id")).alias("email"), "at", "log_id", F.unix_micros("at").alias("at_us")))
-    reports = (events.groupBy("email").applyInPandasWithState(decide_attempts(within_seconds * 1_000_000), _REPORT, _STATE, "update",
+              .select(F.coalesce("email", F.concat(F.lit("\n"), "log_id")).alias("email"), "at", F.coalesce("log_id", F.lit(NONE)).alias("log_id"),
+                      F.unix_micros("at").alias("at_us"))
+              .withColumn("dealt", F.pmod(F.xxhash64("email"), F.lit(GROUPS))))
+    reports = (events.groupBy("dealt").applyInPandasWithState(decide_attempts(within_seconds * 1_000_000), _REPORT, _STATE, "update",
                                                               GroupStateTimeout.EventTimeTimeout))
-    confirmed = F.timestamp_micros(F.nullif("confirmed_us", F.lit(NEVER)))
-    # an attempt without e-mail waits for nobody; it had a group of its own
+    confirmed = F.timestamp_micros(F.nullif("confirmed_us", F.lit(NONE)))
+    # an attempt without e-mail waits for nobody; it had a name of its own
     decisions = reports.select("log_id", F.when(~F.startswith("email", F.lit("\n")), F.col("email")).alias("email"),
                                F.timestamp_micros("attempt_us").alias("attempt_at"), confirmed.isNotNull().alias("confirmed"),
                                confirmed.alias("confirmed_at"))
