@@ -1,3 +1,6 @@
+import random
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +54,35 @@ def test_registration_expiry_equals_batch(spark, sf001, odd):
         assert_same(df, folder, analytics.REGISTRATION_OUTCOMES_SQL)
 
 
+class _State:
+    """Stands in for the state of one group."""
+
+    exists, hasTimedOut, get = False, False, None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        assert at > 0
+
+
+def test_many_emails_are_decided_in_one_call():
+    """Made-up events of 50 e-mails in two deliveries: the last report of every attempt names its first success."""
+    rng = random.Random(3)
+    rows = [(f"u{rng.randrange(50)}@example.com", i if i % 3 else registrations.NONE, rng.randrange(1000)) for i in range(1, 900)]
+    state, decide, last = _State(), registrations.decide_attempts(30), {}
+    for part in (rows[:500], rows[400:]):
+        reports = list(decide((0,), iter([pd.DataFrame(part, columns=["email", "log_id", "at_us"])]), state))
+        assert len(reports) == 1
+        last |= {r.log_id: (r.email, r.attempt_us, r.confirmed_us) for r in reports[0].itertuples()}
+    successes = [(e, at) for e, i, at in rows if i == registrations.NONE]
+    assert last == {i: (e, at, min((s for x, s in successes if x == e and at <= s <= at + 30), default=registrations.NONE))
+                    for e, i, at in rows if i != registrations.NONE}
+
+
 def delivered_in_two_parts(spark, folder, scratch, name, time, run, newer_first=False, tables=()):
     """Run a streaming job over one half of a table, then, restarted, over both."""
     t = ShopTables(spark, folder)
