@@ -2,9 +2,9 @@
 
 * ``registration_expiry``: every attempt is confirmed when a success for the same e-mail
   comes within 30 s (inclusive), else it expires. E-mails are dealt into groups; a stateful
-  processor per group keeps the attempts and successes that can still meet, and a timer drops
-  them when rows that late no longer count. An attempt is reported when it arrives and again when its success does; the
-  latest report counts.
+  processor per group keeps the attempts and successes that can still meet: those not older than the
+  group's latest event by more than rows may be late. A timer drops the rest. An attempt is reported when it arrives and again when its success does; the
+  latest report counts, and a confirmation stays.
 * ``expiry_counts``: expired attempts per 10-second window of expiry time.
 * ``latest_registration_attempt``: per e-mail the newest attempt and the
   number of attempts, kept as state across micro-batches and restarts.
@@ -65,8 +65,8 @@ def first_successes(email: np.ndarray, at: np.ndarray, success: np.ndarray, with
     return first
 
 
-def decide_attempts(within_us: int):
-    """The processor of the events of one group of e-mails."""
+def decide_attempts(within_us: int, late_us: int):
+    """The processor of the events of one group of e-mails, which may come ``late_us`` after newer ones."""
 
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         emails, *numbers = state.get if state.exists else ([], [], [], [])
@@ -78,8 +78,10 @@ def decide_attempts(within_us: int):
         success = (rows["log_id"] == NONE).to_numpy()
         rows["confirmed_us"] = first_successes(pd.factorize(rows["email"])[0], rows["at_us"].to_numpy(), success, within_us)
         reports = rows[~success & (rows["arrived"] | (rows["confirmed_us"] != rows["before"]))]
-        # what is older than the watermark by more than the limit can meet nothing that still counts
-        kept = rows[rows["at_us"] >= state.getCurrentWatermarkMs() * 1000 - within_us]
+        # What is older by more than the limit can meet nothing that still counts. The watermark moves only after a
+        # batch; the group's own latest event keeps a long first batch from staying as state.
+        oldest = max(state.getCurrentWatermarkMs() * 1000, rows["at_us"].max() - late_us)
+        kept = rows[rows["at_us"] >= oldest - within_us]
         if len(kept):
             state.update(tuple(kept[c].tolist() for c in ("email", "log_id", "at_us", "confirmed_us")))
             state.setTimeoutTimestamp(max((int(kept["at_us"].max()) + within_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
@@ -94,11 +96,12 @@ def decide_attempts(within_us: int):
 def start_registration_expiry(spark: SparkSession, source: str, out: str, checkpoint: str, within_seconds: int = CONFIRM_SECONDS,
                               late_limit: str = LATE_LIMIT, available_now: bool = True) -> StreamingQuery:
     """Report attempts and their confirmations to ``out``; ``read_decisions`` gives one row per attempt."""
+    late_us = pd.Timedelta(late_limit) // pd.Timedelta(microseconds=1)
     events = (registration_events(spark, source).withWatermark("at", late_limit)
               .select(F.coalesce("email", F.concat(F.lit("\n"), "log_id")).alias("email"), "at", F.coalesce("log_id", F.lit(NONE)).alias("log_id"),
                       F.unix_micros("at").alias("at_us"))
               .withColumn("dealt", F.pmod(F.xxhash64("email"), F.lit(GROUPS))))
-    reports = (events.groupBy("dealt").applyInPandasWithState(decide_attempts(within_seconds * 1_000_000), _REPORT, _STATE, "update",
+    reports = (events.groupBy("dealt").applyInPandasWithState(decide_attempts(within_seconds * 1_000_000, late_us), _REPORT, _STATE, "update",
                                                               GroupStateTimeout.EventTimeTimeout))
     confirmed = F.timestamp_micros(F.nullif("confirmed_us", F.lit(NONE)))
     # an attempt without e-mail waits for nobody; it had a name of its own
@@ -110,7 +113,7 @@ def start_registration_expiry(spark: SparkSession, source: str, out: str, checkp
 
 def read_decisions(spark: SparkSession, out: str) -> DataFrame:
     """One row per attempt, as far as rows have arrived."""
-    return BatchLog(spark, out, DECISION_SCHEMA).current("log_id")
+    return BatchLog(spark, out, DECISION_SCHEMA).current("log_id", before_all=("confirmed",))
 
 
 def registration_expiry(spark: SparkSession, source: str) -> DataFrame:

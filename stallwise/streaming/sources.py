@@ -66,9 +66,9 @@ class BatchLog:
         """Rows of earlier batches; a retried batch doesn't see its own first attempt."""
         return self.read().filter(F.col("batch_id") < batch_id)
 
-    def current(self, *keys: str) -> DataFrame:
-        """The latest row of every key."""
+    def current(self, *keys: str, before_all: tuple[str, ...] = ()) -> DataFrame:
+        """The latest row of every key, among those with the largest values in ``before_all``."""
         columns = [c for c in self.schema.names if c != "batch_id"]
         others = [c for c in columns if c not in keys]
-        latest = self.read().groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_row"))
+        latest = self.read().groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*before_all, "batch_id")).alias("_row"))
         return latest.select(*keys, "_row.*").select(*columns)

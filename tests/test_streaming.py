@@ -73,7 +73,7 @@ def test_many_emails_are_decided_in_one_call():
     """Made-up events of 50 e-mails in two deliveries: the last report of every attempt names its first success."""
     rng = random.Random(3)
     rows = [(f"u{rng.randrange(50)}@example.com", i if i % 3 else registrations.NONE, rng.randrange(1000)) for i in range(1, 900)]
-    state, decide, last = _State(), registrations.decide_attempts(30), {}
+    state, decide, last = _State(), registrations.decide_attempts(30, 1000), {}
     for part in (rows[:500], rows[400:]):
         reports = list(decide((0,), iter([pd.DataFrame(part, columns=["email", "log_id", "at_us"])]), state))
         assert len(reports) == 1
@@ -83,6 +83,15 @@ def test_many_emails_are_decided_in_one_call():
                     for e, i, at in rows if i != registrations.NONE}
 
 
+def test_a_long_first_delivery_does_not_stay_as_state():
+    """Made-up attempts over a long time: only those that a late success can still meet are kept."""
+    rows = pd.DataFrame([("a@example.com", i, 100 * i) for i in range(1000)], columns=["email", "log_id", "at_us"])
+    state = _State()
+    reports = list(registrations.decide_attempts(30, 1000)((0,), iter([rows]), state))
+    assert len(reports[0]) == 1000
+    assert state.get[1] == list(range(989, 1000))
+
+
 def delivered_in_two_parts(spark, folder, scratch, name, time, run, newer_first=False, tables=()):
     """Run a streaming job over one half of a table, then, restarted, over both."""
     t = ShopTables(spark, folder)
