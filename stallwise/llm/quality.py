@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallwise.llm.text import SPACES, labelled_sample, map_texts, slice_words, slices
+from stallwise.llm.text import SPACES, labelled_sample, map_texts, slice_words, slices, sorted_columns
 
 BUCKET_BITS = 17
 REPEATED_WORD = 0  # bucket of the vector for a word that repeats the one before
@@ -52,16 +52,16 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, n
     return out
 
 
-def _feature_counts(texts: pa.Array) -> list:
-    """Each text's buckets and how often each occurs, as packed int32 values."""
-    buckets, counts = [], []
+def _feature_shares(texts: pa.Array) -> list:
+    """Each text's buckets and their shares of its features, as packed int32 and float32 values."""
+    buckets, shares = [], []
     for _, _, data, offsets in slices(texts):
         kinds = _features(data, offsets)
         for i in range(len(offsets) - 1):
             ids, n = np.unique(np.concatenate([f[at[i]:at[i + 1]] for at, f in kinds]), return_counts=True)
             buckets.append(ids.astype(np.int32).tobytes())
-            counts.append(n.astype(np.int32).tobytes())
-    return [pa.array(buckets, pa.binary()), pa.array(counts, pa.binary())]
+            shares.append((n / n.sum()).astype(np.float32).tobytes())
+    return [pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())]
 
 
 @dataclass(frozen=True)
@@ -76,15 +76,13 @@ class QualityModel:
             width: int = 16, epochs: int = 6, rate: float = 0.5, seed: int = 7) -> QualityModel:
         """Learn from at most ``sample_rows`` labelled documents. Without any
         labelled document every score is 0.5."""
-        fields = [T.StructField("buckets", T.BinaryType()), T.StructField("counts", T.BinaryType())]
-        rows = map_texts(labelled_sample(documents, labels, label, sample_rows), fields, _feature_counts,
-                         keep=["label"]).collect()
-        rows.sort(key=lambda r: (bytes(r.buckets), r.label))
+        fields = [T.StructField("buckets", T.BinaryType()), T.StructField("shares", T.BinaryType())]
+        rows = map_texts(labelled_sample(documents, labels, label, sample_rows), fields, _feature_shares, keep=["label"])
         rng = np.random.default_rng(seed)
         vectors = rng.uniform(-1 / width, 1 / width, (1 << BUCKET_BITS, width)).astype(np.float32)
         layer, bias = np.zeros((2, width), np.float32), np.zeros(2, np.float32)
-        examples = [(np.frombuffer(r.buckets, np.int32), np.frombuffer(r.counts, np.int32), r.label) for r in rows]
-        examples = [(ids, (n / n.sum()).astype(np.float32), int(y > 0)) for ids, n, y in examples if len(ids)]
+        columns = sorted_columns(rows, ["buckets", "label"], "buckets", "shares", "label")
+        examples = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32), int(y > 0)) for b, s, y in zip(*columns, strict=True) if b.size]
         steps, done = max(1, epochs * len(examples)), 0
         for _ in range(epochs):
             for i in rng.permutation(len(examples)):

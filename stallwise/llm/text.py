@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -188,6 +189,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def sorted_columns(rows: DataFrame, by: list[str], *names: str) -> list[list]:
+    """The named columns of a few rows, sorted on the driver. Binary values are views of what arrived, not copies."""
+    table = rows.toArrow()
+    order = pc.sort_indices(table, sort_keys=[(c, "ascending") for c in by]).to_pylist()
+    columns = [[value for chunk in table.column(name).chunks for value in chunk] for name in names]
+    return [[c[i].as_buffer() if isinstance(c[i], pa.BinaryScalar) else c[i].as_py() for i in order] for c in columns]
+
+
 def held_out(column: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the fold kept back from learning: the CRC-32 of the id as text, modulo ``folds``."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % folds == fold, F.lit(False))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallwise.llm.text import NON_LETTERS, labelled_sample, map_texts, slice_words, slices
+from stallwise.llm.text import NON_LETTERS, labelled_sample, map_texts, slice_words, slices, sorted_columns
 
 PREFIXES = (4, 5, 6)
 BLOCK = 64
@@ -50,6 +50,13 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return span, np.arange(len(span)) + (starts - np.cumsum(sizes) + sizes)[span]
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before; the first does."""
+    changes = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:])
+    return changes
+
+
 @dataclass
 class BlockMaxIndex:
     """Examples' unit vectors by term, with the largest weight per term and block.
@@ -73,22 +80,26 @@ class BlockMaxIndex:
 
     @classmethod
     def build(cls, terms: np.ndarray, idf: np.ndarray, examples: list[tuple[np.ndarray, np.ndarray]]) -> BlockMaxIndex:
-        """``examples`` has each one's sorted distinct terms and their counts. Vectors go into flat arrays one by one,
-        so the examples are never held twice."""
+        """``examples`` has each one's sorted distinct terms and their counts. Terms are counted first, so every weight
+        goes straight to its place and nothing is held twice or sorted."""
         index = cls(terms, idf.astype(np.float32), *[np.zeros(0)] * 6, len(examples))
-        ends = np.cumsum([0] + [len(e[0]) for e in examples])
-        term, example, weight = (np.zeros(ends[-1], kind) for kind in (np.int32, np.int32, np.float32))
+        sizes = np.zeros(len(terms), np.int64)
+        for found, counts in examples:
+            sizes[index.vector(found, counts)[0]] += 1
+        free = np.cumsum(sizes) - sizes
+        example, weight = np.zeros(sizes.sum(), np.int32), np.zeros(sizes.sum(), np.float32)
         for i, (found, counts) in enumerate(examples):
-            own = slice(ends[i], ends[i + 1])
-            term[own], weight[own] = index.vector(found, counts)
-            example[own] = i
-        order = np.argsort(term, kind="stable")
-        term, example, weight = term[order], example[order], weight[order]
-        block = example // BLOCK
-        heads = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+            at, own = index.vector(found, counts)
+            example[free[at]], weight[free[at]] = i, own
+            free[at] += 1
+        term, block = np.repeat(np.arange(len(terms), dtype=np.int32), sizes), example // BLOCK
+        heads = np.flatnonzero(_changes(term) | _changes(block))
+        index.blocks = block[heads]
+        index.cells = np.searchsorted(term[heads], np.arange(len(terms) + 1, dtype=np.int32)).astype(np.int32)
+        del term, block
         index.most = np.maximum.reduceat(weight, heads) if len(heads) else weight
-        index.cells = np.searchsorted(term[heads], np.arange(len(terms) + 1)).astype(np.int32)
-        index.blocks, index.starts = block[heads].astype(np.int32), np.append(heads, len(term)).astype(np.int32)
+        index.starts = np.full(len(heads) + 1, len(weight), np.int32)
+        index.starts[:-1] = heads
         index.examples, index.weights = example, weight
         sizes = np.diff(index.starts[index.cells])
         index.common = np.flatnonzero(sizes > max(COMMON * len(examples), BLOCK)).astype(np.int32)
@@ -155,7 +166,11 @@ class BlockMaxIndex:
 def _weighted_terms(examples: list[tuple[np.ndarray, np.ndarray, int]], marking: float) -> tuple[np.ndarray, np.ndarray]:
     """(all terms of the examples, their IDF). Terms in at least three toxic
     examples and hardly any other weigh ``marking`` times as much."""
-    terms, df = np.unique(np.concatenate([e[0] for e in examples] + [np.zeros(0, np.uint64)]), return_counts=True)
+    every = np.concatenate([e[0] for e in examples] + [np.zeros(0, np.uint64)])
+    every.sort()  # in place: this is the largest array of the fit
+    first = np.flatnonzero(_changes(every))
+    terms, df = every[first], np.diff(first, append=len(every))
+    del every
     found = np.concatenate([e[0] for e in examples if e[2]] + [np.zeros(0, np.uint64)])
     toxic = np.bincount(np.searchsorted(terms, found), minlength=len(terms))
     marks = (toxic >= 3) & (toxic >= 0.85 * (df + 0.5))
@@ -177,11 +192,10 @@ class ToxicityModel:
         those that mark toxic text weigh ``marking`` times as much. Without toxic examples every score is the prior."""
         fields = [T.StructField("terms", T.BinaryType()), T.StructField("counts", T.BinaryType())]
         rows = map_texts(labelled_sample(documents, labels, label, sample_rows), fields, _term_counts,
-                         keep=["doc_id", "label"]).collect()
-        rows.sort(key=lambda r: (r.doc_id, bytes(r.terms)))
-        examples = [(np.frombuffer(r.terms, np.uint64), np.frombuffer(r.counts, np.float32), int(r.label > 0))
-                    for r in rows]
-        return cls.of(examples, np.array([r.doc_id for r in rows], np.int64), marking, neighbours)
+                         keep=["doc_id", "label"])
+        terms, counts, ids, toxic = sorted_columns(rows, ["doc_id", "terms"], "terms", "counts", "doc_id", "label")
+        examples = [(np.frombuffer(t, np.uint64), np.frombuffer(n, np.float32), int(y > 0)) for t, n, y in zip(terms, counts, toxic, strict=True)]
+        return cls.of(examples, np.array(ids, np.int64), marking, neighbours)
 
     @classmethod
     def of(cls, examples: list[tuple[np.ndarray, np.ndarray, int]], ids: np.ndarray, marking: float, neighbours: int) -> ToxicityModel:

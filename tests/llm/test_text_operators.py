@@ -1,6 +1,7 @@
 """Small made-up texts: each operator against a plain version of its rule, and with odd rows."""
 
 import itertools
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -154,6 +155,19 @@ def test_toxicity_compares_whole_texts(spark):
     assert found[500].predicted == 1 and found[500].evidence[0] == 3 and len(found[501].evidence) == 3
 
 
+def test_fitting_takes_little_more_memory_than_the_index():
+    """Made-up examples: the fit may not copy its largest arrays over and over."""
+    rng = np.random.default_rng(5)
+    terms = [np.unique(rng.integers(0, 20_000, 400).astype(np.uint64)) for _ in range(500)]
+    examples = [(t, np.ones(len(t), np.float32), int(i % 7 == 0)) for i, t in enumerate(terms)]
+    tracemalloc.start()
+    model = toxicity.ToxicityModel.of(examples, np.arange(500), 8.0, 15)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    index = model.index
+    assert most < 2.2 * sum(x.nbytes for x in (index.blocks, index.most, index.starts, index.examples, index.weights))
+
+
 @pytest.mark.parametrize("common", [0.05, 0.25, 1.0])
 def test_nearest_examples_match_all_cosines(monkeypatch, common):
     """The same neighbours whether terms count as common or not."""
