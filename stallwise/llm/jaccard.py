@@ -220,8 +220,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, width: int =
                   .filter("doc_id is not null"))
     named = documents.filter("doc_id is not null")
     frequent = (meeting_bits(named, np.zeros(0, np.uint64), width, percent).groupBy("bit").count()
-                .filter(F.col("count") > FREQUENT).orderBy(F.desc("count"), "bit").limit(FREQUENT_BITS).toPandas()["bit"])
-    meeting = meeting_bits(named, frequent.to_numpy(np.int64).view(np.uint64), width, percent)
+                .filter(F.col("count") > FREQUENT).orderBy(F.desc("count"), "bit").limit(FREQUENT_BITS).select("bit").toArrow()["bit"])
+    meeting = meeting_bits(named, frequent.to_numpy().astype(np.int64, copy=False).view(np.uint64), width, percent)
     by_bit = Window.partitionBy("bit").orderBy("n", "set_id")
     whole = by_bit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     met = stored(meeting.withColumn("centre", F.first(F.struct("set_id", "n", "at")).over(whole)).withColumn("end", F.last("set_id").over(whole))

@@ -216,6 +216,15 @@ class ToxicityModel:
                 judged.append((float((votes @ self.toxic[nearest] + DOUBT * self.prior) / (votes.sum() + DOUBT)), self.ids[nearest[:3]].tolist()))
         return judged
 
+    def judge_texts(self, texts: pa.Array) -> tuple[list[float], list[list[int]]]:
+        """Scores of whole texts and the ids of their nearest examples; the terms of ``AT_ONCE`` texts at most are in memory."""
+        judged = []
+        for first in range(0, len(texts), AT_ONCE):
+            found = zip(*_term_counts(texts.slice(first, AT_ONCE)), strict=True)
+            judged += self.judge([(np.frombuffer(terms.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.float32))
+                                  for terms, counts in found])
+        return [score for score, _ in judged], [ids for _, ids in judged]
+
     def score(self, documents: DataFrame, name: str = "score", evidence: str | None = "evidence",
               keep: list[str] | None = None) -> DataFrame:
         """Add the toxicity (0 to 1) of every whole text and the doc_ids of
@@ -227,9 +236,7 @@ class ToxicityModel:
             fields.append(T.StructField(evidence, T.ArrayType(T.LongType())))
 
         def work(texts: pa.Array) -> list:
-            found = [(np.frombuffer(terms.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.float32))
-                     for terms, counts in zip(*_term_counts(texts), strict=True)]
-            scores, examples = zip(*model.value.judge(found)) if found else ((), ())
+            scores, examples = model.value.judge_texts(texts)
             return [pa.array(scores, pa.float64()), pa.array(examples, pa.list_(pa.int64()))][:len(fields)]
 
         return map_texts(documents, fields, work, keep=keep)

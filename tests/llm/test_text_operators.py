@@ -168,6 +168,19 @@ def test_fitting_takes_little_more_memory_than_the_index():
     assert most < 2.2 * sum(x.nbytes for x in (index.blocks, index.most, index.starts, index.examples, index.weights))
 
 
+def test_toxicity_keeps_the_terms_of_few_texts_in_memory(monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = pa.array([" ".join(f"word{n}" for n in rng.integers(0, 400, 30)) for _ in range(500)])
+    examples = [(np.frombuffer(t.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.float32), int(i % 5 == 0))
+                for i, (t, n) in enumerate(zip(*toxicity._term_counts(texts)))]
+    model = toxicity.ToxicityModel.of(examples, np.arange(500), 8.0, 15)
+    sizes, count = [], toxicity._term_counts
+    monkeypatch.setattr(toxicity, "_term_counts", lambda some: sizes.append(len(some)) or count(some))
+    scores, nearest = model.judge_texts(texts)
+    assert sum(sizes) == 500 and max(sizes) <= toxicity.AT_ONCE
+    assert list(zip(scores, nearest)) == model.judge([e[:2] for e in examples])
+
+
 @pytest.mark.parametrize("common", [0.05, 0.25, 1.0])
 def test_nearest_examples_match_all_cosines(monkeypatch, common):
     """The same neighbours whether terms count as common or not."""
