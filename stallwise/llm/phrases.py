@@ -4,12 +4,12 @@ A phrase is a run of words without punctuation between them. Every run gets a
 fingerprint from prefix sums of a polynomial over its word hashes, so a run of
 any length costs two look-ups.
 
-First, tasks count fingerprints alone and a shuffle adds the counts; longer runs
-are counted only where their shorter runs are frequent. What may be frequent is
-marked in a bit table of bounded size. Then the marked runs are counted exactly,
-with a second fingerprint against collisions and a pointer to one occurrence, and
-only phrases that are frequent are read back from the texts. A full bit table
-lets more runs through and changes no result.
+Tasks count fingerprints and a shuffle adds the counts; longer runs are counted
+only where their shorter runs are frequent, which a bit table of bounded size
+marks. Each count names a part of the texts (one of 256) in which the run occurs.
+A last pass looks for frequent runs in that part alone, so that few tasks send an
+occurrence of the same phrase, and these are read back from the texts. A full bit
+table lets more runs through and changes no result.
 """
 
 from __future__ import annotations
@@ -28,16 +28,15 @@ from stallwise.operators.ranking import top_n_per_group
 
 MAX_WORDS = 4
 FILTER_BITS = 27
-#: Fingerprints are first counted by their upper 40 bits; bucket and count then fit one 64-bit number.
-COUNT_BITS = 24
-MAX_COUNT = (1 << COUNT_BITS) - 1
 #: A task hands on its counts when it holds so many, in batches of BATCH_ROWS.
-PENDING_ROWS = 4_000_000
+PENDING_ROWS = 3_000_000
 BATCH_ROWS = 50_000
 
 _PIECE_ENDS = byte_table(b".,;:!?\n\v\f\r")
 _BREAKS = _PIECE_ENDS | byte_table(b" \t")
-_COUNTS = "fingerprint long, check int, n int, words int, text_key long, begin int, size int"
+#: ``check`` has bits of the second fingerprint and, in the last three, the number of words.
+_COUNTS = "fingerprint long, check int, n long, part int"
+_OCCURRENCES = "fingerprint long, check int, text_key long, begin int, size int"
 
 
 class RunHashes:
@@ -91,14 +90,22 @@ class Words:
         self.hashes = [runs(letters[data], self.begin, self.end) for runs, letters in _HASHES]
 
     def runs(self, words: int) -> np.ndarray:
-        """First words of all runs of so many words."""
+        """First words of all runs of so many words; every word has a run of none."""
+        words = max(words, 1)
         last = len(self.begin) - words + 1
         return np.flatnonzero(self.piece[:max(last, 0)] == self.piece[words - 1:])
 
     def prints(self, at: np.ndarray, words: int, which: int = 0) -> np.ndarray:
-        """Fingerprints of the runs that start at the given words; equal phrases of two languages differ."""
+        """Fingerprints of the runs that start at the given words; equal phrases of two languages differ.
+        All runs of no words in a language have the same."""
+        if not words:
+            return self.seed[at]
         return mix(_HASHES[which][0](self.hashes[which], at, at + words) ^ self.seed[at])
 
+    def checks(self, at: np.ndarray, words: int) -> np.ndarray:
+        """What tells runs apart that share the fingerprint."""
+        return (self.prints(at, words, 1) >> np.uint64(35) << np.uint64(3) | np.uint64(words)).astype(np.uint32).view(np.int32)
+
 
 def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     """Rows of equal fingerprints as one: counts (column 0) added, of the others the values of one row."""
@@ -109,13 +116,18 @@ def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     return [np.add.reduceat(columns[0][order], first), *[c[order[first]] for c in columns[1:]]]
 
 
-def _bucket_sums(packed: np.ndarray) -> np.ndarray:
-    """Bucket and count share a number (the count below); one number per bucket, counts added up to their largest value."""
-    packed = np.sort(packed)
-    buckets = packed >> np.uint64(COUNT_BITS)
-    first = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]])) if len(packed) else np.zeros(0, np.int64)
-    sums = np.add.reduceat(packed & np.uint64(MAX_COUNT), first) if len(packed) else packed
-    return buckets[first] << np.uint64(COUNT_BITS) | np.minimum(sums, np.uint64(MAX_COUNT))
+def _batches(schema: str, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Columns in the order of ``schema`` as batches of bounded size."""
+    names, kinds = zip(*(c.split() for c in schema.split(", ")))
+    for at in range(0, len(columns[0]), BATCH_ROWS):
+        some = [c[at:at + BATCH_ROWS].astype(np.int64 if kind == "long" else np.int32, copy=False) for c, kind in zip(columns, kinds)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in some], names=names)
+
+
+def _in_part(prints: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Fingerprints of runs in one part of the texts: both ends of the number change with the part."""
+    part = part.astype(np.uint64)
+    return prints ^ part ^ part << np.uint64(56)
 
 
 class Seeds:
@@ -134,119 +146,107 @@ class Seeds:
 
 
 class BitTable:
-    """Marks of buckets in which a frequent run may lie, shared with all tasks: for each bucket two bits of a table,
-    at the places that its first and its last bits name."""
-
-    def __init__(self, buckets: DataFrame):
-        self.bits = min(max(math.ceil(math.log2(32 * max(buckets.count(), 1))), 12), FILTER_BITS)
-        places = F.explode(F.array(F.shiftright("bucket", 64 - COUNT_BITS - self.bits), F.col("bucket").bitwiseAND((1 << self.bits) - 1)))
-        cells = (buckets.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("cell"))
-                 .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("marks")).toPandas())
+    """Marks of fingerprints, shared with all tasks: for each two bits of a table, at the places that its first and its last bits name."""
+
+    def __init__(self, prints: DataFrame):
+        prints = prints.toDF("print")
+        self.bits = min(max(math.ceil(math.log2(32 * max(prints.count(), 1))), 12), FILTER_BITS)
+        places = F.explode(F.array(F.shiftrightunsigned("print", 64 - self.bits), F.col("print").bitwiseAND((1 << self.bits) - 1)))
+        cells = (prints.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("cell"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("marks")).toArrow())
         table = np.zeros(1 << (self.bits - 6), np.uint64)
-        table[cells["cell"].to_numpy(np.int64)] = cells["marks"].to_numpy(np.int64).view(np.uint64)
-        self.table = buckets.sparkSession.sparkContext.broadcast(table)
+        table[cells["cell"].to_numpy()] = cells["marks"].to_numpy().astype(np.int64, copy=False).view(np.uint64)
+        self.table = prints.sparkSession.sparkContext.broadcast(table)
 
     def holds(self, prints: np.ndarray) -> np.ndarray:
         table = self.table.value
         first = prints >> np.uint64(64 - self.bits)
-        last = prints >> np.uint64(COUNT_BITS) & np.uint64((1 << self.bits) - 1)
+        last = prints & np.uint64((1 << self.bits) - 1)
         return (table[first >> np.uint64(6)] >> (first & np.uint64(63)) & table[last >> np.uint64(6)] >> (last & np.uint64(63))
                 & np.uint64(1)) == 1
 
 
-def _frequent_buckets(documents: DataFrame, min_count: int, lengths: tuple[int, ...], shorter: BitTable | None = None) -> DataFrame:
-    """Buckets of fingerprints in which runs of the given lengths may reach ``min_count``: their counts together do.
+def _frequent_runs(documents: DataFrame, min_count: int, lengths: tuple[int, ...], shorter: BitTable | None = None) -> DataFrame:
+    """The runs of the given lengths that occur at least ``min_count`` times, how often, and a part of the texts that has them.
     ``shorter`` holds the frequent runs one word shorter than the shortest asked for; runs with others inside are passed over.
-    Where these are pairs, the buckets of their words are returned too: no other single word is part of a frequent phrase."""
+    Runs of no words count all words of a language and always stay."""
     inner = min(lengths) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, parts, pending = Seeds(), [], 0
 
-        def rows(packed: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for at in range(0, len(packed), BATCH_ROWS):
-                some = packed[at:at + BATCH_ROWS]
-                yield pa.RecordBatch.from_arrays([pa.array((some >> np.uint64(COUNT_BITS)).view(np.int64)),
-                                                  pa.array((some & np.uint64(MAX_COUNT)).astype(np.int64))], names=["bucket", "n"])
+        def rows(merged: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            n, prints, checks, part = merged
+            return _batches(_COUNTS, [prints.view(np.int64), checks, n, part])
 
         for batch in batches:
             code = seeds.codes(batch.column("lang").to_pylist())
+            own = batch.column("text_key").to_numpy(zero_copy_only=False).astype(np.uint8)
             for first, end, data, offsets in slices(batch.column("text")):
                 found = Words(data, offsets, seeds.values[code[first:end]])
                 if shorter is not None:
                     at = found.runs(inner)
                     frequent = np.zeros(len(found.begin), bool)
                     frequent[at] = shorter.holds(found.prints(at, inner))
-                    if inner == 2:
-                        inside = frequent.copy()
-                        inside[1:] |= frequent[:-1]
-                        part = found.prints(np.flatnonzero(inside), 1)
-                        parts.append(_bucket_sums(part | np.uint64(MAX_COUNT)))
-                        pending += len(parts[-1])
                 for words in lengths:
                     at = found.runs(words)
                     for step in range(words - inner + 1 if shorter is not None else 0):
                         at = at[frequent[at + step]]
-                    prints = found.prints(at, words)
-                    parts.append(_bucket_sums(prints >> np.uint64(COUNT_BITS) << np.uint64(COUNT_BITS) | np.uint64(1)))
-                    pending += len(parts[-1])
+                    if len(at):
+                        parts.append(_merged([[np.ones(len(at), np.int64), found.prints(at, words), found.checks(at, words),
+                                               own[first:end][found.text[at]]]]))
+                        pending += len(parts[-1][0])
                 if pending > PENDING_ROWS:
-                    parts = [_bucket_sums(np.concatenate(parts))]
-                    pending = len(parts[0])
+                    parts = [_merged(parts)]
+                    pending = len(parts[0][0])
                     if pending > PENDING_ROWS // 2:
                         yield from rows(parts[0])
                         parts, pending = [], 0
         if parts:
-            yield from rows(_bucket_sums(np.concatenate(parts)))
+            yield from rows(_merged(parts))
 
-    return stored(documents.select("text", "lang").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-                  .filter(F.col("n") >= min(min_count, MAX_COUNT)).select("bucket"))
+    return stored(documents.mapInArrow(count, _COUNTS).groupBy("fingerprint", "check").agg(F.sum("n").alias("n"), F.min("part").alias("part"))
+                  .filter((F.col("n") >= min_count) | (F.col("check").bitwiseAND(7) == 0)))
 
 
-def _run_counts(documents: DataFrame, likely: BitTable) -> DataFrame:
-    """How often the runs of one to four words occur that ``likely`` holds, as fingerprints with a pointer to one
-    occurrence. Runs of length 0 count all words of a language."""
+def _occurrences(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """Where ``runs`` occur in the part of the texts that each names: at least one place of each, at most one from a task,
+    and those of some other runs."""
+    part = F.col("part").cast("long")
+    frequent = BitTable(runs.select("fingerprint"))
+    placed = BitTable(runs.select(F.col("fingerprint").bitwiseXOR(part).bitwiseXOR(F.shiftleft(part, 56))))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, parts, pending = Seeds(), [], 0
 
-        def rows(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for start in range(0, len(columns[0]), BATCH_ROWS):
-                n, fingerprint, check, *others = (c[start:start + BATCH_ROWS] for c in columns)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(fingerprint.view(np.int64)), pa.array(check), *[pa.array(c.astype(np.int32)) for c in (n, others[0])],
-                     pa.array(others[1]), *[pa.array(c.astype(np.int32)) for c in others[2:]]],
-                    names=[c.split()[0] for c in _COUNTS.split(", ")])
+        def rows(merged: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            return _batches(_OCCURRENCES, [merged[1].view(np.int64), *merged[2:]])
 
         for batch in batches:
             code = seeds.codes(batch.column("lang").to_pylist())
             keys = batch.column("text_key").to_numpy(zero_copy_only=False)
             for first, end, data, offsets in slices(batch.column("text")):
                 found = Words(data, offsets, seeds.values[code[first:end]])
+                own = keys[first:end]
                 for words in range(MAX_WORDS + 1):
-                    at = found.runs(max(words, 1))
-                    prints = found.prints(at, words) if words else found.seed
-                    if words:
-                        at, prints = (x[likely.holds(prints)] for x in (at, prints))
+                    at = found.runs(words)
+                    prints = found.prints(at, words)
+                    hit = placed.holds(_in_part(prints, own.astype(np.uint8)[found.text[at]]))
+                    at, prints = at[hit], prints[hit]
+                    hit = frequent.holds(prints)
+                    at, prints = at[hit], prints[hit]
                     if len(at):
-                        text = found.text[at]
-                        checks = (found.prints(at, words, 1) if words else np.zeros(len(at), np.uint64)) >> np.uint64(32)
-                        begin, end = found.begin[at], found.end[at + max(words, 1) - 1]
-                        parts.append(_merged([[np.ones(len(at), np.int64), prints, checks.astype(np.uint32).view(np.int32),
-                                               np.full(len(at), words, np.int8), keys[text + first], begin - offsets[text], end - begin]]))
+                        text, begin = found.text[at], found.begin[at]
+                        parts.append(_merged([[np.ones(len(at), np.int8), prints, found.checks(at, words), own[text], begin - offsets[text],
+                                               found.end[at + max(words, 1) - 1] - begin]]))
                         pending += len(parts[-1][0])
                 if pending > PENDING_ROWS // 4:
-                    parts = [_merged(parts)]
-                    pending = len(parts[0][0])
-                    if pending > PENDING_ROWS // 8:
-                        yield from rows(parts[0])
-                        parts, pending = [], 0
+                    yield from rows(_merged(parts))
+                    parts, pending = [], 0
         if parts:
             yield from rows(_merged(parts))
 
-    # the pointer's columns are those of one row: every "first" takes the same one
-    return (documents.mapInArrow(count, _COUNTS).groupBy("fingerprint", "check", "words")
-            .agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("text_key", "begin", "size")]))
+    return documents.mapInArrow(find, _OCCURRENCES)
 
 
 def _read_back(counts: DataFrame, documents: DataFrame) -> DataFrame:
@@ -261,17 +261,19 @@ def _read_back(counts: DataFrame, documents: DataFrame) -> DataFrame:
 
 def frequent_phrases(documents: DataFrame, min_count: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
     """(lang, phrase, words, n) of every phrase of two to four words that occurs at least ``min_count``
-    times in the texts of its language, overlaps included, of the single words in them, and of the empty
+    times in the texts of its language, overlaps included, of the single words that do, and of the empty
     phrase, which counts all words of the language. Letters A-Z count as a-z. Null texts count as empty, null languages as ``und``."""
     short_batches(documents.sparkSession)
     whole = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     source = documents.select(whole.alias("text"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"),
                               F.xxhash64(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")), whole).alias("text_key"))
-    words = _frequent_buckets(source, min_count, (1,))
-    pairs = _frequent_buckets(source, min_count, (2,), BitTable(words))
-    longer = _frequent_buckets(source, min_count, (3, 4), BitTable(pairs))
-    likely = BitTable(pairs.union(longer))
-    counts = stored(_run_counts(source, likely).filter((F.col("n") >= min_count) | (F.col("words") == 0)))
+    words = _frequent_runs(source, min_count, (0, 1))
+    pairs = _frequent_runs(source, min_count, (2,), BitTable(words.select("fingerprint")))
+    longer = _frequent_runs(source, min_count, (3, 4), BitTable(pairs.select("fingerprint")))
+    runs = words.union(pairs).union(longer)
+    # the columns of an occurrence are those of one row: every "first" takes the same one
+    places = _occurrences(source, runs).groupBy("fingerprint", "check").agg(*[F.first(c).alias(c) for c in ("text_key", "begin", "size")])
+    counts = stored(runs.join(places, ["fingerprint", "check"]).withColumn("words", F.col("check").bitwiseAND(7)))
     return _read_back(counts, source)
 
 

@@ -61,6 +61,16 @@ def test_full_bit_table_changes_no_result(spark, monkeypatch):
     assert got == plain_collocations(made_up_texts(), 10)
 
 
+def test_few_tasks_send_the_same_phrase(spark):
+    """However many tasks hold a phrase, only those with texts of one part send a place where it occurs."""
+    rows = [(f"the old harbour master number{i}", "en", i * 7919) for i in range(512)]
+    source = spark.createDataFrame(rows, "text string, lang string, text_key long").repartition(64)
+    runs = phrases._frequent_runs(source, 30, (0, 1))
+    assert sorted(r.n for r in runs.collect()) == [512] * 4 + [512 * 5]
+    found = phrases._occurrences(source, runs).join(runs, ["fingerprint", "check"]).groupBy("fingerprint").count().collect()
+    assert len(found) == 5 and max(r["count"] for r in found) <= 2
+
+
 def test_collocations_of_nothing(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
