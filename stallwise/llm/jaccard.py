@@ -1,23 +1,21 @@
 """Exact near-duplicate join of documents by Jaccard similarity of word shingles.
 
-A document's shingle hashes toggle bits of a parity sketch. The XOR of two
-sketches has a bit only where the shingle sets differ, so its number of bits
-(the Hamming distance) is at most the size of the sets' symmetric difference.
-The sketch is used at two widths:
-
-* Wide (one position per 64-bit hash, kept as the list of set bits). A set that
-  is similar enough to another lacks at most a quarter of its own bits there
-  (at threshold 0.75), so of any quarter plus one of them the two share at
-  least one: the pigeonhole principle. Documents meet on those bits. All take
-  them in one global order, frequent bits last, so passages that many documents
-  quote do not bring them together.
-* Narrow (two to four bits per shingle, dense). Its Hamming distance drops
-  candidates whose sets must differ by too much, before any text is read again.
-
-What is left is verified on the full shingle sets. Every set is first compared
-with the one it meets on most bits, then groups that meet with one pair
-of their sets, a few times. Sets that share a bit and are still not connected are compared with
-one of them, and those that are apart even after that with each other. Equal sets count as one from the start.
+At threshold 0.75 a set of shingles that is similar to another one has at least
+three quarters of its own in common with it. So the work goes in three steps:
+
+* The shingle hashes of all texts meet in ranges, which tell every text the ones
+  that other texts have as well. Most texts have too few of them and are done.
+* Of what a set shares, it may lack only so many in a similar set. Any one more
+  than that holds a common one: the pigeonhole principle. Sets that meet on one
+  of those, directly or through others, form a family; all take their rarest
+  hashes, so a passage that many documents quote does not bring them together.
+* Sets are compared inside their family. Hashes toggle bits of a parity sketch;
+  the XOR of two sketches has a bit only where the sets differ, so its number of
+  bits (the Hamming distance) drops most pairs before their hashes are compared.
+  Sets that are already connected are not compared again. A large family is cut
+  into blocks, and every two blocks are compared in a task of their own.
+
+Equal sets count as one from the start.
 """
 
 from __future__ import annotations
@@ -26,22 +24,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallwise.llm.components import connected_components
-from stallwise.llm.text import broadcast_if_small, map_texts, mix, shingles, short_batches, stored, words
+from stallwise.llm.text import broadcast_if_small, chunks, column, mix, packed, shingles, short_batches, stored, unpacked, words
 
-GROUP_TURNS = 3  # times that groups are compared by one pair before the rest is compared in full
-FREQUENT = 16  # sets that share a bit from which it counts as frequent
-FREQUENT_BITS = 1 << 20  # most entries in the broadcast list of frequent bits; any list gives the same links
+RANGE_BYTES = 1 << 24  # text of the corpus for each range of hashes
+BLOCK_HASHES = 1 << 20  # hashes of a family that are compared in one task
+HASH_BITS = 48  # of a shingle's hash; the bits above them say how many texts have it
 
-
-def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Every text's distinct shingle hashes, ascending."""
-    at, hashes = shingles(*words(texts), width)
-    return [np.unique(hashes[at[i]:at[i + 1]]) for i in range(len(at) - 1)]
+SENT = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("size", pa.int64()), ("hashes", pa.binary()), ("owners", pa.binary()),
+                  ("texts", pa.binary())])
+SENT_DDL = "chunk long, part int, size long, hashes binary, owners binary, texts binary"
 
 
 def set_id(found: np.ndarray) -> int:
@@ -50,159 +47,148 @@ def set_id(found: np.ndarray) -> int:
     return int((mix(both) * np.array([1, 3], np.uint64)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def narrow_sketch(found: np.ndarray) -> bytes:
-    """Parity of the hashes per position; a power of two of at least two bits a hash."""
-    size = 1 << max(6, int(2 * len(found) - 1).bit_length())
-    parity = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
-    return np.packbits(parity.astype(np.uint8)).tobytes()
-
-
-def sketch_distance(one: bytes, other: bytes) -> int:
-    """Hamming distance; the wider sketch is folded onto the width of the other."""
-    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
-    while len(b) > len(a):
-        b = b[:len(b) // 2] ^ b[len(b) // 2:]
-    return int(np.bitwise_count(a ^ b).sum())
-
-
-def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (null for an empty set), sketch."""
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
-              T.StructField("sketch", T.BinaryType())]
-
-    def work(texts: pa.Array) -> list:
-        sets = _sets(texts, width)
-        return [np.array([len(s) for s in sets], np.int64),
-                pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([narrow_sketch(s) if len(s) else None for s in sets], pa.binary())]
-
-    return map_texts(documents, fields, work, keep=["doc_id"])
-
-
-def meeting_bits(documents: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(bit, set_id, n, at): from every set enough bits that similar sets share one.
-    The bits in ``frequent`` (most frequent first) are taken last, the rarest of them before the others.
-
-    With I >= percent * U / 100 and U at least the set's size n, at most
-    n * (100 - percent) / 100 of its bits are missing from the other set."""
-    order = np.argsort(frequent)
-    common = documents.sparkSession.sparkContext.broadcast((frequent[order], order))
+def parity_sketches(owners: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` sets the parity of its hashes per position: a row of 64-bit numbers, about two bits a hash."""
+    width = 1 << max(6, int(2 * len(hashes) // max(size, 1)).bit_length())
+    parity = np.bincount(owners * width + (hashes & (width - 1)), minlength=size * width) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.uint64).reshape(size, -1)
+
+
+def _shared_by_several(sent: pa.Table) -> pa.Table:
+    """Of the hashes of one range those that several texts have, with the logarithm of how many above them."""
+    rows = sent.to_pylist()
+    out = [r for r in rows if r["texts"] is not None]
+    asking = [(r, np.cumsum(unpacked(r["hashes"], r["size"], np.uint64))) for r in rows if r["texts"] is None]
+    if asking:
+        found = np.sort(np.concatenate([hashes for _, hashes in asking]))
+        heads = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        texts = np.diff(np.append(heads, len(found)))
+        shared, texts = found[heads[texts > 1]], texts[texts > 1]
+        ranked = np.log2(texts).astype(np.uint64) << np.uint64(HASH_BITS) | shared
+        for r, hashes in asking if len(shared) else []:
+            place = np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)
+            known = shared[place] == hashes
+            if known.any():
+                owners = unpacked(r["owners"], r["size"], np.uint16)[known]
+                out.append(r | {"size": len(owners), "hashes": packed(ranked[place[known]]), "owners": packed(owners)})
+    return pa.Table.from_pylist(out, SENT)
+
+
+def shingle_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles, set_id (null for an empty set) and shared: the hashes that other texts have too, rarest first;
+    null where they are too few for a similar set, or where an equal text stands for this one."""
     short_batches(documents.sparkSession)
-    schema = "bit long, set_id long, n int, at int"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late, rank = common.value
-        maybe = np.zeros(1 << 22, bool)
-        maybe[late >> np.uint64(42)] = True
-        for batch in batches:
-            bits, ids, sizes = [], [], []
-            for found in _sets(batch.column(0), width):
-                take = len(found) * (100 - percent) // 100 + 1
-                if not len(found):
-                    continue
-                places = np.flatnonzero(maybe[found >> np.uint64(42)])
-                at = np.searchsorted(late, found[places]) % max(len(late), 1)
-                known = late[at] == found[places]
-                places = places[known][np.argsort(-rank[at[known]])]
-                bits.append(np.concatenate([np.delete(found, places), found[places]])[:take])
-                ids.append(set_id(found))
-                sizes.append(len(found))
-            if bits:
-                taken = [len(b) for b in bits]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(bits).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), taken)),
-                     pa.array(np.repeat(np.array(sizes, np.int32), taken)),
-                     pa.array(np.concatenate([np.arange(t, dtype=np.int32) for t in taken]))],
-                    names=["bit", "set_id", "n", "at"])
-
-    return documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
-
-
-def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those (a, b) of ``pairs`` whose shingle sets are similar enough."""
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("n_a", "n_b", "sketch_a", "sketch_b")]
-            # I >= percent * U / 100 leaves (100 - percent) * (n_a + n_b) / (100 + percent) elements to differ at most
-            keep = [(100 + percent) * sketch_distance(x, y) <= (100 - percent) * (n + m)
-                    for n, m, x, y in zip(*columns, strict=True)]
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
-
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.toDF(*[name if c == "set_id" else f"{c}_{name}" for c in table.columns])
-
-    def hashes(texts: pa.Array) -> list:
-        found = _sets(texts, width)
-        at = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
-        flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
-        return [pa.array([set_id(s) if len(s) else None for s in found], pa.int64()), pa.ListArray.from_arrays(at, flat)]
-
-    def with_hashes(wanted: DataFrame, name: str) -> DataFrame:
-        """The shingle hashes of the sets in column ``name``, read from one text each."""
-        fields = [T.StructField("made", T.LongType()), T.StructField(f"hashes_{name}", T.ArrayType(T.LongType()))]
-        wanted = stored(wanted.join(side(sets.select("set_id", "doc_id"), name), name).withColumnRenamed(f"doc_id_{name}", "doc_id"))
-        texts = documents.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
-        made = map_texts(texts, fields, hashes, keep=[c for c in wanted.columns if c != "doc_id"])
-        return made.filter(F.col("made") == F.col(name)).drop("made")
-
-    about = sets.select("set_id", "n", "sketch")
-    near = stored(pairs.join(side(about, "a"), "a").join(side(about, "b"), "b")
-                  .mapInArrow(close, "a long, b long"))
-    both = with_hashes(near, "b").join(with_hashes(near.select("a").distinct(), "a"), "a")
-    shared = both.select("a", "b", F.size("hashes_a").alias("n_a"), F.size("hashes_b").alias("n_b"),
-                         F.size(F.array_intersect("hashes_a", "hashes_b")).alias("n"))
-    return stored(shared.filter(f"100 * n >= {percent} * (n_a + n_b - n)").select("a", "b"))
-
-
-def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(bit, set_id, n, at, component, members of the component) of the bits whose sets belong to several groups so far."""
-    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
-    placed = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "bit", "set_id", "n", "at", F.coalesce("component", "set_id").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
-    split = placed.groupBy("bit").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(split.filter("low < high").select("bit"), "bit")
-
-
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets (n elements, this bit at place ``at``) can be similar enough if this is the first bit they share:
-    all that they have in common lies from there on."""
-    n = [f"{side}n" for side in (a, b)]
-    rest = [f"({side}n - {side}at)" for side in (a, b)]
-    return F.expr(f"{100 + percent} * least({', '.join(rest)}) >= {percent} * ({' + '.join(n)})")
-
-
-def _centre(turn: int) -> Column:
-    """One of the sets that share a bit, from the largest group among them; another one every turn."""
-    first = F.struct(-F.col("size"), "component", F.xxhash64("set_id", F.lit(turn)))
-    return F.min_by(F.struct("component", "set_id", "n", "at"), first).alias("centre")
-
-
-def _groups_once(apart: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
-    """One pair of sets for every two groups that meet, the one with most bits in common; all is left."""
-    centres = apart.groupBy("bit").agg(_centre(turn))
-    met = (apart.join(centres, "bit").filter("component <> centre.component").filter(_may_link("", "centre.", percent))
-           .groupBy(F.col("centre.component").alias("other"), "component", F.col("centre.set_id").alias("a"),
-                    F.col("set_id").alias("b")).count())
-    best = met.groupBy("other", "component").agg(F.max(F.struct("count", "a", "b")).alias("best"))
-    return best.select("best.a", "best.b"), apart.select("bit", "set_id", "n", "at")
-
-
-def _with_one_of_them(apart: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
-    """For every bit one set with all those of other groups; what is left without it."""
-    centres = apart.groupBy("bit").agg(_centre(turn))
-    both = apart.join(centres, "bit")
-    pairs = (both.filter("component <> centre.component").filter(_may_link("", "centre.", percent))
-             .select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b")))
-    return pairs.distinct(), both.filter("set_id <> centre.set_id").select("bit", "set_id", "n", "at")
-
-
-def _with_each_other(apart: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
-    """All pairs of sets that share a bit, belong to different groups and have sizes that allow a link; nothing is left."""
-    other = apart.drop("size").toDF("bit", "b", "other_n", "other_at", "other")
-    pairs = (apart.withColumnRenamed("set_id", "a").join(other, "bit")
-             .filter("component < other").filter(_may_link("", "other_", percent))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    return pairs.distinct(), apart.limit(0)
+    source = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    parts = max(8, -(-(source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.array([(k << HASH_BITS) // parts for k in range(parts)], np.uint64)
+        for number, chunk in enumerate(chunks(batches)):
+            task = TaskContext.get().partitionId()
+            name = (task << 32) + number
+            at, hashes = shingles(*words(column(chunk, "text")), width)
+            sets = [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+            ids = np.array([set_id(s) for s in sets], np.int64)
+            first = np.unique(ids, return_index=True)[1]
+            kept = np.concatenate([np.zeros(0, np.uint64), *[sets[i] for i in first]])
+            owners = np.repeat(first.astype(np.uint64), np.array([len(sets[i]) for i in first], np.int64))
+            low = np.uint64(64 - HASH_BITS)
+            both = np.sort(kept >> low << low | owners)
+            kept, owners = both >> low, both.astype(np.uint16)
+            cuts = np.append(np.searchsorted(kept, starts), len(kept))
+            rows = [(name, part, b - a, packed(np.diff(kept[a:b], prepend=np.uint64(0))), packed(owners[a:b]), None)
+                    for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+            sizes = np.array([len(s) for s in sets], np.int64)
+            table = pa.table({"doc_id": chunk.column("doc_id"), "n_shingles": sizes, "set_id": pa.array(ids, mask=sizes == 0)})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema) as out:
+                out.write_table(table)
+            rows.append((name, (task + number) % parts, 0, None, None, sink.getvalue().to_pybytes()))
+            yield pa.RecordBatch.from_pylist([dict(zip(SENT.names, r, strict=True)) for r in rows], SENT)
+
+    def gather(answers: pa.Table) -> pa.Table:
+        rows = answers.to_pylist()
+        table = pa.ipc.open_stream(next(r["texts"] for r in rows if r["texts"] is not None)).read_all()
+        found = [r for r in rows if r["texts"] is None]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *[unpacked(r["hashes"], r["size"], np.uint64) for r in found]])
+        owners = np.concatenate([np.zeros(0, np.uint16), *[unpacked(r["owners"], r["size"], np.uint16) for r in found]])
+        sizes = table.column("n_shingles").to_numpy()
+        counts = np.bincount(owners, minlength=len(sizes))
+        enough = (counts > 0) & (100 * counts >= percent * sizes)
+        hashes, owners = hashes[enough[owners]], owners[enough[owners]]
+        hashes = hashes[np.lexsort((hashes, owners))].view(np.int64)
+        at = np.append(0, np.cumsum(np.where(enough, counts, 0))).astype(np.int32)
+        return table.append_column("shared", pa.ListArray.from_arrays(pa.array(at), pa.array(hashes), mask=pa.array(~enough)))
+
+    schema = T.StructType([documents.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
+                           T.StructField("shared", T.ArrayType(T.LongType()))])
+    return (source.mapInArrow(send, SENT_DDL).groupBy("part").applyInArrow(_shared_by_several, SENT_DDL)
+            .groupBy("chunk").applyInArrow(gather, schema))
+
+
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the sets that meet on one of their rarest shared hashes, directly or through others."""
+    # of the n hashes of a set, a similar one has at least n * percent / 100
+    enough = f"size(shared) - ceil(n * {percent} / 100) + 1"
+    members = sets.select("set_id", F.explode(F.expr(f"slice(shared, 1, cast({enough} as int))")).alias("hash"))
+    first = members.groupBy("hash").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).filter("a < last")
+    return connected_components(members.join(first, "hash").select("a", F.col("set_id").alias("b")))
+
+
+def similar_sets(ids: np.ndarray, n: np.ndarray, side: np.ndarray, at: np.ndarray, hashes: np.ndarray,
+                 percent: int) -> tuple[list[int], list[int]]:
+    """Links (a, b) that connect all sets of which a pair, or a chain of pairs, is similar enough. ``n`` are the sizes of the
+    sets, ``hashes`` from ``at[i]`` to ``at[i + 1]`` those that set i shares. With two sides, pairs have one set of each."""
+    size, counts = len(ids), np.diff(at)
+    owners = np.repeat(np.arange(size), counts)
+    sketches = parity_sketches(owners, hashes, size)
+    known, places = np.unique(hashes, return_inverse=True)
+    rarest = np.arange(len(hashes)) - at[owners] <= (counts - -(-n * percent // 100))[owners]
+    order = np.flatnonzero(rarest)[np.argsort(places[rarest], kind="stable")]
+    holders, begin = owners[order], np.searchsorted(places[order], np.arange(len(known) + 1))
+    group, two_sides = np.arange(size), side.min() < side.max()
+    own, links = np.zeros(len(known), bool), ([], [])
+    for i in range(size - 1):
+        mine = places[at[i]:at[i + 1]]
+        met = np.zeros(size, bool)
+        for k in mine[rarest[at[i]:at[i + 1]]]:
+            met[holders[begin[k]:begin[k + 1]]] = True
+        met[:i + 1] = False
+        others = np.flatnonzero(met & (group != group[i]) & (side != side[i] if two_sides else True))
+        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(1, dtype=np.int64) + (n - counts)[others] + n[i] - counts[i]
+        # I >= percent * U / 100 leaves (100 - percent) * (n_a + n_b) / (100 + percent) elements to differ at most
+        others = others[(100 + percent) * apart <= (100 - percent) * (n[others] + n[i])]
+        if not len(others):
+            continue
+        own[mine] = True
+        ends = np.cumsum(counts[others])
+        common = own[places[np.arange(ends[-1]) + np.repeat(at[others] - ends + counts[others], counts[others])]]
+        common = np.add.reduceat(common.astype(np.int64), ends - counts[others])
+        own[mine] = False
+        others = others[100 * common >= percent * (n[others] + n[i] - common)]
+        others = others[np.unique(group[others], return_index=True)[1]]
+        group[np.isin(group, group[others])] = group[i]
+        links[0].extend([ids[i]] * len(others))
+        links[1].extend(ids[others])
+    return links
+
+
+def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """(a, b): similar sets that connect each group of near duplicates."""
+    def compare(sets: pa.Table) -> pa.Table:
+        shared = column(sets, "shared")
+        ids, n, side = (sets.column(c).to_numpy() for c in ("set_id", "n", "block"))
+        at = np.append(0, np.cumsum(shared.value_lengths().to_numpy())).astype(np.int64)
+        a, b = similar_sets(ids, n, side, at, shared.flatten().to_numpy(), percent)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    members = stored(sets.join(families, F.col("set_id") == F.col("node")).drop("node"))
+    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.size("shared")) / BLOCK_HASHES).alias("blocks"))
+    placed = (members.join(blocks, "component").withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
+              .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))))
+    return (placed.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                          "block", "set_id", "n", "shared")
+            .groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -213,33 +199,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, width: int =
     its group; its own when it has no partner). A text of fewer words is one
     shingle; a text without words, or null, has none and no partner. A row
     without doc_id belongs to its group but does not name it."""
-    rows = stored(shingle_sets(documents, width))
-    # rows of documents without an id cannot be found again by it; another row of the same set stands for them
+    rows = stored(shingle_sets(documents, width, percent))
     sets = stored(rows.filter("set_id is not null").groupBy("set_id")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("shared", ignorenulls=True).alias("shared"))
                   .filter("doc_id is not null"))
-    named = documents.filter("doc_id is not null")
-    frequent = (meeting_bits(named, np.zeros(0, np.uint64), width, percent).groupBy("bit").count()
-                .filter(F.col("count") > FREQUENT).orderBy(F.desc("count"), "bit").limit(FREQUENT_BITS).select("bit").toArrow()["bit"])
-    meeting = meeting_bits(named, frequent.to_numpy().astype(np.int64, copy=False).view(np.uint64), width, percent)
-    by_bit = Window.partitionBy("bit").orderBy("n", "set_id")
-    whole = by_bit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    met = stored(meeting.withColumn("centre", F.first(F.struct("set_id", "n", "at")).over(whole)).withColumn("end", F.last("set_id").over(whole))
-                 .withColumn("before", F.lag("set_id").over(by_bit))
-                 .filter("centre.set_id <> end and (before is null or set_id <> before)").select("bit", "centre", "set_id", "n", "at"))
-    # first every set with the one that it meets most often: most groups come together by this alone
-    often = (met.filter("set_id <> centre.set_id").filter(_may_link("", "centre.", percent))
-             .groupBy("set_id", F.col("centre.set_id").alias("centre")).count())
-    links = _links(often.groupBy("set_id").agg(F.max_by("centre", F.struct("count", "centre")).alias("a"))
-                   .select("a", F.col("set_id").alias("b")), sets, documents, width, percent)
-    groups, members = connected_components(links), met.select("bit", "set_id", "n", "at")
-    for turn, comparison in enumerate([*[_groups_once] * GROUP_TURNS, _with_one_of_them, _with_each_other]):
-        apart = stored(_still_apart(members, groups))
-        if apart.isEmpty():
-            break
-        pairs, members = comparison(apart, percent, turn)
-        links = stored(links.union(_links(pairs, sets, documents, width, percent)))
-        groups = connected_components(links)
+    alike = sets.filter("shared is not null").select("set_id", "n", "shared")
+    groups = connected_components(_links(alike, _families(alike, percent), percent))
 
     names = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))

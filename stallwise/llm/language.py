@@ -25,11 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.text import mix, short_batches, words
+from stallwise.llm.text import chunks, column, mix, packed, short_batches, unpacked, words
 
 LEVELS = 3
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
-CHUNK_BYTES = 1 << 23
 RANGE_TOKENS = 1 << 21  # words of the corpus for each range of a level
 PRIOR = 3.0  # how many observations the shorter ending counts for
 HALF = 28  # bits that name a context, and a word within it
@@ -205,35 +204,6 @@ def _range_starts(parts: int) -> np.ndarray:
     return np.array([(level << 62) + (k << (2 * HALF if level else 62)) // parts for level in range(LEVELS) for k in range(parts)], np.uint64)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches joined to about ``CHUNK_BYTES``."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= CHUNK_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
-def _column(table: pa.Table, name: str) -> pa.Array:
-    column = table.column(name).combine_chunks()
-    return pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, as most have only few bytes that are not 0."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    raw = np.frombuffer(pa.decompress(data, width * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(raw.reshape(width, size).T).view(kind)[:, 0]
-
-
 def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(distinct keys, how often each occurs where ``learn`` is 1)."""
     order = np.argsort(keys, kind="stable")
@@ -250,9 +220,9 @@ ANSWER = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("size", pa.int
 def _corpus_size(source: DataFrame) -> tuple[int, int, int]:
     """(tokens, tokens to learn from, distinct ones of those)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            at, hashes = tokens(_column(chunk, "text"))
-            learn = np.repeat(_column(chunk, "learn").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(at))
+        for chunk in chunks(batches):
+            at, hashes = tokens(column(chunk, "text"))
+            learn = np.repeat(column(chunk, "learn").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(at))
             keys, counts = _counted(hashes, learn)
             keys, counts = np.append(keys[counts > 0].view(np.int64), 0), np.append(counts[counts > 0], 0)
             every = np.zeros(len(keys), np.int64)
@@ -284,11 +254,11 @@ def language_scores(documents: DataFrame, learn: str | None = None, parts: int |
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = _range_starts(parts)
-        for number, chunk in enumerate(_chunks(batches)):
+        for number, chunk in enumerate(chunks(batches)):
             task = TaskContext.get().partitionId()
             name = (task << 32) + number
-            at, hashes = tokens(_column(chunk, "text"))
-            learned = np.repeat(_column(chunk, "learn").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(at))
+            at, hashes = tokens(column(chunk, "text"))
+            learned = np.repeat(column(chunk, "learn").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(at))
             rows = []
             for level, ngrams in enumerate(_ngrams(at, hashes)):
                 keys, counts = _counted(ngrams, learned)
@@ -297,7 +267,7 @@ def language_scores(documents: DataFrame, learn: str | None = None, parts: int |
                 for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True), level * parts):
                     if a < b:
                         e = EliasFano.of(keys[a:b])
-                        rows.append((name, part, e.size, e.first, e.width, e.low, e.high, _packed(counts[a:b]), None))
+                        rows.append((name, part, e.size, e.first, e.width, e.low, e.high, packed(counts[a:b]), None))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
                 out.write_table(chunk)
@@ -311,10 +281,10 @@ def language_scores(documents: DataFrame, learn: str | None = None, parts: int |
         if asking:
             level = asking[0]["part"] // parts
             sent = [EliasFano(r["size"], int(r["first"]), r["width"], r["low"], r["high"]).keys() for r in asking]
-            keys, counts = _counted(np.concatenate(sent), np.concatenate([_unpacked(r["counts"], r["size"], np.int64) for r in asking]))
+            keys, counts = _counted(np.concatenate(sent), np.concatenate([unpacked(r["counts"], r["size"], np.int64) for r in asking]))
             keys, counts = keys[counts > 0], counts[counts > 0]
             trie = TrieRange.of(keys, to_scale(counts) if level else counts, HALF if level else 62)
-            out += [{"chunk": r["chunk"], "part": r["part"], "size": r["size"], "texts": None, "found": _packed(trie.find(k))}
+            out += [{"chunk": r["chunk"], "part": r["part"], "size": r["size"], "texts": None, "found": packed(trie.find(k))}
                     for r, k in zip(asking, sent, strict=True)]
         return pa.Table.from_pylist(out, ANSWER)
 
@@ -322,11 +292,11 @@ def language_scores(documents: DataFrame, learn: str | None = None, parts: int |
         rows = answers.to_pylist()
         chunk = pa.ipc.open_stream(next(r["texts"] for r in rows if r["texts"] is not None)).read_all()
         found = sorted((r for r in rows if r["texts"] is None), key=lambda r: r["part"])
-        counts = [np.concatenate([_unpacked(r["found"], r["size"], np.uint8 if level else np.int64) for r in found if r["part"] // parts == level])
+        counts = [np.concatenate([unpacked(r["found"], r["size"], np.uint8 if level else np.int64) for r in found if r["part"] // parts == level])
                   for level in range(LEVELS)]
-        at, hashes = tokens(_column(chunk, "text"))
+        at, hashes = tokens(column(chunk, "text"))
         known, base, chance = _chances(at, hashes, [counts[0], *map(from_scale, counts[1:])], train_tokens + 0.5 * (distinct + 1))
-        return pa.table({"doc_id": _column(chunk, "doc_id"), "n_tokens": np.diff(at), "n_known": np.add.reduceat(known.astype(np.int64), at[:-1]),
+        return pa.table({"doc_id": column(chunk, "doc_id"), "n_tokens": np.diff(at), "n_known": np.add.reduceat(known.astype(np.int64), at[:-1]),
                          "train_tokens": np.full(len(at) - 1, train_tokens), "base_score": np.add.reduceat(np.log10(base), at[:-1]),
                          "score": np.add.reduceat(np.log10(chance), at[:-1])})
 

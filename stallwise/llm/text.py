@@ -21,6 +21,7 @@ from stallwise.session import checkpoint_dir
 
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = 2000
+CHUNK_BYTES, CHUNK_ROWS = 1 << 23, 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -163,6 +164,35 @@ def map_texts(df: DataFrame, fields: list[T.StructField], work: Callable[[pa.Arr
     return source.mapInArrow(run, schema)
 
 
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches joined to about ``CHUNK_BYTES``, or ``CHUNK_ROWS`` short rows."""
+    held, size, rows = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        size, rows = size + batch.nbytes, rows + len(batch)
+        if size >= CHUNK_BYTES or rows >= CHUNK_ROWS:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size, rows = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def column(table: pa.Table, name: str) -> pa.Array:
+    found = table.column(name).combine_chunks()
+    return pa.concat_arrays(found.chunks) if isinstance(found, pa.ChunkedArray) else found
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, as most have only few bytes that are not 0."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, width * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, size).T).view(kind)[:, 0]
+
+
 def short_batches(spark: SparkSession) -> None:
     """Texts can be long: hand a bounded number of rows at once to Python workers, so a batch fits their memory."""
     if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) not in range(1, BATCH_ROWS + 1):

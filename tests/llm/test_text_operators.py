@@ -44,6 +44,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_many_near_copies_are_compared_in_blocks_and_linked_few_times(spark, monkeypatch):
+    """A large group of made-up near copies: same groups as brute force, and at most one link per text and two blocks."""
+    monkeypatch.setattr(jaccard, "BLOCK_HASHES", 4000)
+    rng, base = np.random.default_rng(5), text(0, 80).split()
+    rows = [(i, " ".join(f"x{i}" if k in rng.integers(0, 80, i % 5) else w for k, w in enumerate(base))) for i in range(150)]
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(76)} for _, t in rows]
+    group = list(range(150))
+    for a, b in itertools.combinations(range(150), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.component_id for r in jaccard.near_duplicate_groups(docs).orderBy("doc_id").collect()] == group
+    found = jaccard.shingle_sets(docs, 5, 75).filter("shared is not null").withColumnRenamed("n_shingles", "n").dropDuplicates(["set_id"])
+    size, blocks = found.count(), -(-found.select(F.sum(F.size("shared"))).first()[0] // 4000)
+    assert blocks > 1 and jaccard._links(found.select("set_id", "n", "shared"), jaccard._families(found, 75), 75).count() < size * blocks
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, odd_docs):
     rows = [(i, text(i, 40) + (" vile vile scum" if i % 3 == 0 else ""), "s", None) for i in range(120)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0), int(i % 3 == 0)) for i in range(90)], "doc_id long, quality int, toxic int")
