@@ -3,8 +3,8 @@
 * ``registration_expiry``: every attempt is confirmed when a success for the same e-mail
   comes within 30 s (inclusive), else it expires. E-mails are dealt into groups; a stateful
   processor per group keeps the attempts and successes that can still meet: those not older than the
-  group's latest event by more than rows may be late. A timer drops the rest. An attempt is reported when it arrives and again when its success does; the
-  latest report counts, and a confirmation stays.
+  group's latest event by more than rows may be late. The group's next event drops the rest. An attempt is reported when it
+  arrives and again when its success does; the latest report counts, and a confirmation stays.
 * ``expiry_counts``: expired attempts per 10-second window of expiry time.
 * ``latest_registration_attempt``: per e-mail the newest attempt and the
   number of attempts, kept as state across micro-batches and restarts.
@@ -33,7 +33,7 @@ DECISION_SCHEMA = "log_id long, email string, attempt_at timestamp, confirmed bo
 
 GROUPS = 1024  # of e-mails; a checkpoint can only go on with the number it began with
 
-NONE = -(1 << 62)  # in the processor's rows and state: no confirmation, or the log_id of a success
+NONE = -(1 << 62)  # in the processor's rows and state: no confirmation, no time, or the log_id of a success
 _REPORT = "log_id long, email string, attempt_us long, confirmed_us long"
 _STATE = "emails array<string>, ids array<long>, times array<long>, confirmed array<long>"
 
@@ -65,30 +65,44 @@ def first_successes(email: np.ndarray, at: np.ndarray, success: np.ndarray, with
     return first
 
 
+def first_of_copies(*columns: np.ndarray) -> np.ndarray:
+    """For every row whether no earlier one has the same values."""
+    order = np.lexsort(columns)
+    first = np.ones(len(order), bool)
+    first[order[1:]] = np.any([column[order[1:]] != column[order[:-1]] for column in columns], axis=0)
+    return first
+
+
 def decide_attempts(within_us: int, late_us: int):
     """The processor of the events of one group of e-mails, which may come ``late_us`` after newer ones."""
 
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:  # checkpoints of earlier versions hold timers
+            state.remove()
+            return
         emails, *numbers = state.get if state.exists else ([], [], [], [])
-        ids, times, confirmed = (np.array(x, np.int64) for x in numbers)
-        parts = [pd.DataFrame({"email": pd.Series(emails, dtype=object), "log_id": ids, "at_us": times, "before": confirmed, "arrived": False})]
-        if not state.hasTimedOut:
-            parts += [batch[["email", "log_id", "at_us"]].assign(before=NONE, arrived=True) for batch in batches]
-        rows = pd.concat([p for p in parts if len(p)] or parts, ignore_index=True).drop_duplicates(["email", "log_id", "at_us"])
-        success = (rows["log_id"] == NONE).to_numpy()
-        rows["confirmed_us"] = first_successes(pd.factorize(rows["email"])[0], rows["at_us"].to_numpy(), success, within_us)
-        reports = rows[~success & (rows["arrived"] | (rows["confirmed_us"] != rows["before"]))]
+        before = len(emails)
+        # Plain arrays: most groups hold few rows, for which every operation on a data frame costs more than the work itself.
+        parts = [(np.array(emails, object), *(np.array(x, np.int64) for x in numbers))]
+        parts += [(*(batch[c].to_numpy() for c in ("email", "log_id", "at_us")), np.full(len(batch), NONE)) for batch in batches]
+        emails, ids, times, known = (np.concatenate(column) for column in zip(*parts, strict=True))
+        names, arrived = pd.factorize(emails)[0], np.arange(len(ids)) >= before
+        first = first_of_copies(names, ids, times)
+        emails, names, ids, times, known, arrived = (column[first] for column in (emails, names, ids, times, known, arrived))
+        success = ids == NONE
+        confirmed = first_successes(names, times, success, within_us)
         # What is older by more than the limit can meet nothing that still counts. The watermark moves only after a
-        # batch; the group's own latest event keeps a long first batch from staying as state.
-        oldest = max(state.getCurrentWatermarkMs() * 1000, rows["at_us"].max() - late_us)
-        kept = rows[rows["at_us"] >= oldest - within_us]
-        if len(kept):
-            state.update(tuple(kept[c].tolist() for c in ("email", "log_id", "at_us", "confirmed_us")))
-            state.setTimeoutTimestamp(max((int(kept["at_us"].max()) + within_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        # batch; the group's own latest event keeps a long first batch from staying as state. No timer drops the rest: a
+        # call for every quiet group would cost as much as one with events, and its next event drops the same rows.
+        oldest = max(state.getCurrentWatermarkMs() * 1000, int(times.max()) - late_us)
+        kept = times >= oldest - within_us
+        if kept.any():
+            state.update(tuple(column[kept].tolist() for column in (emails, ids, times, confirmed)))
         elif state.exists:
             state.remove()
-        if len(reports):
-            yield reports[["log_id", "email", "at_us", "confirmed_us"]].rename(columns={"at_us": "attempt_us"})
+        told = ~success & (arrived | (confirmed != known))
+        if told.any():
+            yield pd.DataFrame({"log_id": ids[told], "email": emails[told], "attempt_us": times[told], "confirmed_us": confirmed[told]})
 
     return decide
 
@@ -99,14 +113,14 @@ def start_registration_expiry(spark: SparkSession, source: str, out: str, checkp
     late_us = pd.Timedelta(late_limit) // pd.Timedelta(microseconds=1)
     events = (registration_events(spark, source).withWatermark("at", late_limit)
               .select(F.coalesce("email", F.concat(F.lit("\n"), "log_id")).alias("email"), "at", F.coalesce("log_id", F.lit(NONE)).alias("log_id"),
-                      F.unix_micros("at").alias("at_us"))
+                      F.coalesce(F.unix_micros("at"), F.lit(NONE)).alias("at_us"))
               .withColumn("dealt", F.pmod(F.xxhash64("email"), F.lit(GROUPS))))
     reports = (events.groupBy("dealt").applyInPandasWithState(decide_attempts(within_seconds * 1_000_000, late_us), _REPORT, _STATE, "update",
                                                               GroupStateTimeout.EventTimeTimeout))
-    confirmed = F.timestamp_micros(F.nullif("confirmed_us", F.lit(NONE)))
+    attempt_at, confirmed = (F.timestamp_micros(F.nullif(c, F.lit(NONE))) for c in ("attempt_us", "confirmed_us"))
     # an attempt without e-mail waits for nobody; it had a name of its own
     decisions = reports.select("log_id", F.when(~F.startswith("email", F.lit("\n")), F.col("email")).alias("email"),
-                               F.timestamp_micros("attempt_us").alias("attempt_at"), confirmed.isNotNull().alias("confirmed"),
+                               attempt_at.alias("attempt_at"), confirmed.isNotNull().alias("confirmed"),
                                confirmed.alias("confirmed_at"))
     return start(decisions, BatchLog(spark, out, DECISION_SCHEMA).write_batch, checkpoint, "update", available_now)
 

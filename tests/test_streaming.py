@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise.plans import analytics, forms
+from stallwise.sources.schemas import schema_of
 from stallwise.sources.tables import ShopTables
 from stallwise.streaming import audit, orders, registrations
 from stallwise.streaming.sources import BatchLog
@@ -92,6 +93,36 @@ def test_a_long_first_delivery_does_not_stay_as_state():
     assert state.get[1] == list(range(989, 1000))
 
 
+def test_a_quiet_group_is_not_called_again():
+    """A made-up attempt: its group sets no timer, and its next event, much later, replaces what was kept."""
+    class Untimed(_State):
+        def setTimeoutTimestamp(self, at):
+            raise AssertionError("a timer calls every group once more")
+
+    state, decide = Untimed(), registrations.decide_attempts(30, 1000)
+    for at in (5, 9000):
+        rows = pd.DataFrame([("a@example.com", at, at)], columns=["email", "log_id", "at_us"])
+        assert [len(x) for x in decide((0,), iter([rows]), state)] == [1]
+        assert state.get == (["a@example.com"], [at], [at], [registrations.NONE])
+
+
+def test_odd_registration_rows_are_reported_once(spark, scratch):
+    """Made-up log rows: copies, no e-mail, no time, a success at the same moment and one of an unknown client."""
+    second = lambda n: pd.Timestamp(2025, 1, 1, 12, 0, n).to_pydatetime()
+    attempt = lambda i, email, at: (i, "CLIENT_REGISTER_ATTEMPT", "client", None, email and f"Client registration attempt for {email}", at)
+    log = [attempt(1, "a@example.com", second(0)), attempt(1, "a@example.com", second(0)), attempt(2, None, second(1)),
+           attempt(3, "a@example.com", None), attempt(4, " A@example.com", second(9)), attempt(5, "b@example.com", second(9)),
+           (6, "REGISTER_SUCCESS", "client", "7", None, second(9)), (7, "REGISTER_SUCCESS", "client", "8", None, second(10))]
+    columns = "log_id long, action string, resource_type string, resource_id string, details string, created_at timestamp"
+    empty = {name: spark.createDataFrame([], schema_of(name)) for name in ("audit_log", "client")}
+    for name, rows in (("audit_log", spark.createDataFrame(log, columns)),
+                       ("client", spark.createDataFrame([(7, "a@example.com")], "client_id long, email string"))):
+        empty[name].unionByName(rows, allowMissingColumns=True).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    found = sorted(tuple(r) for r in registrations.registration_expiry(spark, scratch).collect())
+    assert found == [(1, "a@example.com", second(0), True, second(9)), (2, None, second(1), False, None), (3, "a@example.com", None, False, None),
+                     (4, "a@example.com", second(9), True, second(9)), (5, "b@example.com", second(9), False, None)]
+
+
 def delivered_in_two_parts(spark, folder, scratch, name, time, run, newer_first=False, tables=()):
     """Run a streaming job over one half of a table, then, restarted, over both."""
     t = ShopTables(spark, folder)
