@@ -46,3 +46,9 @@ def test_ranking_moves_only_per_task_counts_to_one_partition(spark, sf001, monke
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line and i > 0 and "Window [" in lines[i - 1]:
             assert "_rank_part" in lines[i - 1], lines[i - 1]
+
+
+def test_order_lines_reach_their_orders_as_plain_rows(spark, sf001):
+    lines = _plan(orders.store_orders(spark, sf001)).split("\n")
+    below = [lines[i + 1] for i, line in enumerate(lines) if "partial_collect_list" in line]
+    assert len(below) == 1 and "Exchange hashpartitioning(order_num" in below[0], below
