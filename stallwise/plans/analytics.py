product_co_purchase: deal order lines to their orders once

Symptom: Finding products bought together shuffles several times the data it reads.
Evidence: Lines were made distinct, then joined with the frequent products and with themselves. The plan did the cut for both sides of the self-join: 11 exchanges, two of them moving all remaining lines to their orders.
Fix: Frequent products are found from the lines as they are, which keeps every product that can reach the threshold; the last filter stays exact. The remaining lines go to their orders once, and pairs come from each order's set of products.
Effect: at 1 GB of input CPU 488 -> 349 s, shuffle 1.63 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 269 MB; at 6 GB of input CPU 1931 -> 1293 s, shuffle 11.54 -> 6.24 GB, spill 0.00 -> 0.26 GB, read 0.51 -> 1.02 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 873 -> 940 MB; with hot keys, at 1 GB of input CPU 447 -> 360 s, shuffle 1.52 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -256,17 +256,18 @@ def product_co_purchase(spark: SparkSession, source: str | ShopTables, min_order
     """Pairs of products found together in at least ``min_orders`` orders.
 
     A pair can only reach the threshold when both products do, so lines are
-    first cut to products bought in at least ``min_orders`` orders (one
-    aggregate); pairs are then formed inside each order from its distinct
-    remaining products, and counted with partial aggregation."""
+    first cut to products with at least ``min_orders`` lines. What is left is
+    dealt to its orders once; pairs are formed inside each order from its
+    distinct products, and counted with partial aggregation."""
     t = shop_tables(spark, source)
-    baskets = (t.order_items.filter(F.col("order_num").isNotNull() & F.col("product_code").isNotNull())
-               .select("order_num", "product_code").distinct())
-    frequent = baskets.groupBy("product_code").agg(rows().alias("n")).filter(F.col("n") >= min_orders)
-    kept = baskets.join(frequent.select("product_code"), "product_code", "left_semi")
-    a = kept.select("order_num", F.col("product_code").alias("product_a"))
-    b = kept.select(F.col("order_num").alias("_o"), F.col("product_code").alias("product_b"))
-    return (a.join(b, (F.col("order_num") == F.col("_o")) & (F.col("product_a") < F.col("product_b")))
+    lines = (t.order_items.filter(F.col("order_num").isNotNull() & F.col("product_code").isNotNull())
+             .select("order_num", "product_code"))
+    frequent = lines.groupBy("product_code").agg(rows().alias("n")).filter(F.col("n") >= min_orders)
+    kept = lines.join(frequent.select("product_code"), "product_code", "left_semi")
+    baskets = kept.repartition("order_num").groupBy("order_num").agg(F.collect_set("product_code").alias("products"))
+    return (baskets.select("products", F.explode("products").alias("product_a"))
+            .select("product_a", F.explode("products").alias("product_b"))
+            .filter(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b").agg(rows().alias("orders"))
             .filter(F.col("orders") >= min_orders))
 

@@ -3,6 +3,7 @@ import math
 import pytest
 
 from stallwise.plans import analytics
+from stallwise.sources.schemas import schema_of
 from stallwise.sources.tables import shop_tables
 from tests.oracle import assert_same, duck_rows
 
@@ -32,6 +33,17 @@ def test_matches_sql(spark, sf001, odd, fn, sql):
         assert_same(fn(spark, folder), folder, sql)
 
 
+def test_co_purchase_counts_orders_not_lines(spark, scratch):
+    """Made-up lines: repeated ones count once, those without order or product not at all."""
+    lines = [("1", "a"), ("1", "b"), ("1", "b"), ("2", "b"), ("2", "a"), ("2", "c"), ("3", "c"), ("3", "c"), ("3", "a"), ("3", None),
+             (None, "a"), (None, "b"), (None, "c"), ("4", "a"), ("5", "d"), ("5", "d"), ("5", "a"), ("", "b"), ("", "")]
+    (spark.createDataFrame([], schema_of("order_items"))
+     .unionByName(spark.createDataFrame(lines, "order_num string, product_code string"), allowMissingColumns=True)
+     .write.parquet(f"{scratch}/order_items.parquet"))
+    pairs = {n: sorted(tuple(r) for r in analytics.product_co_purchase(spark, scratch, n).collect()) for n in (1, 2, 3)}
+    assert pairs == {1: [("", "b", 1), ("a", "b", 2), ("a", "c", 2), ("a", "d", 1), ("b", "c", 1)], 2: [("a", "b", 2), ("a", "c", 2)], 3: []}
+
+
 def test_registration_outcomes(spark, sf001, odd):
     for folder in (sf001, odd):
         df = analytics.registration_outcomes(shop_tables(spark, folder)).drop("confirmed")

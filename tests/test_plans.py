@@ -52,3 +52,9 @@ def test_order_lines_reach_their_orders_as_plain_rows(spark, sf001):
     lines = _plan(orders.store_orders(spark, sf001)).split("\n")
     below = [lines[i + 1] for i, line in enumerate(lines) if "partial_collect_list" in line]
     assert len(below) == 1 and "Exchange hashpartitioning(order_num" in below[0], below
+
+
+def test_co_purchase_moves_order_lines_once_by_product_and_once_by_order(spark, sf001):
+    plan = _plan(analytics.product_co_purchase(spark, sf001))
+    assert plan.count("FileScan") == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(order_num", plan)) == 1
